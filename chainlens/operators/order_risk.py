@@ -85,18 +85,13 @@ def order_payment_totals(order_payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(exact_sum("payment_value").alias("payment_value"))
 
 
-def flag_orders(
-    orders: DataFrame,
-    reviews: DataFrame,
-    payments: DataFrame,
+def with_risk_flags(
+    df: DataFrame,
     low_review: int = 2,
     canceled: tuple[str, ...] = CANCELED_STATUSES,
 ) -> DataFrame:
-    """Risk reason, flag and exposure per order.
-
-    ``orders`` has one row per order, ``reviews`` and ``payments`` are the
-    per-order frames of ``worst_review`` and ``order_payment_totals``.
-    """
+    """Adds risk_reason, is_risk_flag and exposure_usd to rows carrying
+    order_status, review_score and payment_value (NULL payment -> 0)."""
     status = F.col("order_status")
     reason = (
         F.when(status.isin(*canceled), "canceled")
@@ -104,9 +99,7 @@ def flag_orders(
         .otherwise("none")
     )
     return (
-        orders.join(reviews, "order_id", "left")
-        .join(payments, "order_id", "left")
-        .withColumn("payment_value", F.coalesce(F.col("payment_value"), F.lit(0.0)))
+        df.withColumn("payment_value", F.coalesce(F.col("payment_value"), F.lit(0.0)))
         .withColumn("risk_reason", reason)
         .withColumn("is_risk_flag", F.col("risk_reason") != "none")
         .withColumn(
@@ -117,6 +110,22 @@ def flag_orders(
     )
 
 
+def flag_orders(
+    orders: DataFrame,
+    reviews: DataFrame,
+    payments: DataFrame,
+    low_review: int = 2,
+    canceled: tuple[str, ...] = CANCELED_STATUSES,
+) -> DataFrame:
+    """Risk reason, flag and exposure per order.
+
+    ``orders`` has one row per order, ``reviews`` and ``payments`` are the
+    per-order frames of ``worst_review`` and ``order_payment_totals``.
+    """
+    joined = orders.join(reviews, "order_id", "left").join(payments, "order_id", "left")
+    return with_risk_flags(joined, low_review, canceled)
+
+
 def order_risk_flags(
     orders: DataFrame, order_reviews: DataFrame, order_payments: DataFrame
 ) -> DataFrame:

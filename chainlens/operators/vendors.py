@@ -93,19 +93,14 @@ def distinct_order_times(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDER_TIME_COLUMNS).dropDuplicates(["order_id"])
 
 
-def delivery_lead_times(
-    items: DataFrame, orders: DataFrame, max_days: float = 200.0
-) -> DataFrame:
-    """Item-level lead time in fractional days and an on-time flag.
-
-    ``items`` and ``orders`` are the deduplicated frames above.  Orders
-    without a purchase or delivery time drop, as do lead times outside
-    [0, max_days]; the filter is applied on the order side before the join.
-    """
+def with_lead_time(orders: DataFrame, max_days: float = 200.0) -> DataFrame:
+    """Keeps orders with a purchase and a delivery time and a lead time in
+    [0, max_days]; adds ``vlt_days`` (fractional) and ``on_time`` (delivered
+    by the estimate; false without an estimate, never NULL)."""
     purchased = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
-    timed = (
+    return (
         orders.filter(purchased.isNotNull() & delivered.isNotNull())
         .withColumn(
             "vlt_days",
@@ -114,18 +109,33 @@ def delivery_lead_times(
         .filter(F.col("vlt_days").between(0.0, max_days))
         .withColumn("on_time", F.coalesce(delivered <= estimated, F.lit(False)))
     )
-    return items.join(timed, "order_id", "inner").select(
-        "order_id",
-        "order_item_id",
-        "seller_id",
-        "product_id",
-        "price",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-        "vlt_days",
-        "on_time",
-    )
+
+
+LEAD_TIME_COLUMNS = (
+    "order_id",
+    "order_item_id",
+    "seller_id",
+    "product_id",
+    "price",
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+    "vlt_days",
+    "on_time",
+)
+
+
+def delivery_lead_times(
+    items: DataFrame, orders: DataFrame, max_days: float = 200.0
+) -> DataFrame:
+    """Item-level lead time in fractional days and an on-time flag.
+
+    ``items`` and ``orders`` are the deduplicated frames above.  Orders
+    without a purchase or delivery time drop, as do lead times outside
+    [0, max_days]; the filter is applied on the order side before the join.
+    """
+    timed = with_lead_time(orders, max_days)
+    return items.join(timed, "order_id", "inner").select(*LEAD_TIME_COLUMNS)
 
 
 def lead_time_stats(lead_times: DataFrame, key: str) -> DataFrame:
