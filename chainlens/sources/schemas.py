@@ -7,7 +7,29 @@ columns an operator actually uses.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    BooleanType,
+)
+
+# The column types used by the declared schemas, by their DDL names.
+_TYPES: dict[str, type[DataType]] = {
+    "STRING": StringType,
+    "BIGINT": LongType,
+    "INT": IntegerType,
+    "DOUBLE": DoubleType,
+    "DATE": DateType,
+    "TIMESTAMP_NTZ": TimestampNTZType,
+    "BOOLEAN": BooleanType,
+}
 
 _DDL = {
     "shop_orders": (
@@ -74,10 +96,22 @@ _DDL = {
 TABLES = tuple(_DDL)
 
 
+def struct_of(ddl: str) -> StructType:
+    """A ``StructType`` from a flat "name TYPE, ..." column list.
+
+    Built without a Spark session, so schemas can be module constants.
+    """
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name.upper()](), True))
+    return StructType(fields)
+
+
 def schema_of(table: str) -> StructType:
     """The declared ``StructType`` of a source table."""
     try:
-        return StructType.fromDDL(_DDL[table])
+        return struct_of(_DDL[table])
     except KeyError:
         raise KeyError(f"unknown source table {table!r}; known: {', '.join(TABLES)}") from None
 

@@ -24,10 +24,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chainlens.functions.numeric import ratio
 from chainlens.operators import vendors as v
+from chainlens.sources.schemas import struct_of
 from chainlens.sources.stages import new_run_dir
 from chainlens.sources.tables import table_path
 from chainlens.streaming.sinks import (
@@ -38,7 +38,7 @@ from chainlens.streaming.sinks import (
     run_available,
 )
 
-MOMENTS = StructType.fromDDL(
+MOMENTS = struct_of(
     "seller_id STRING, n BIGINT, mean DOUBLE, m2 DOUBLE, on_time BIGINT, orders BIGINT"
 )
 
