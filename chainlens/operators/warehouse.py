@@ -521,6 +521,18 @@ WITH v AS (
 SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY product_id, location_id ORDER BY inventory_id) = 1
 """
 
+INVENTORY_LOAD_REJECTS_SQL = """
+WITH c AS (
+  SELECT *, CASE WHEN product_id IS NULL OR location_id IS NULL THEN 'null_key'
+                 WHEN coalesce(qty_on_hand < 0 OR qty_allocated < 0, false) THEN 'negative_quantity' END AS rule
+  FROM inventory_levels),
+v AS (SELECT *, row_number() OVER (PARTITION BY product_id, location_id ORDER BY inventory_id) AS rn
+      FROM c WHERE rule IS NULL)
+SELECT inventory_id, product_id, location_id, qty_on_hand, qty_allocated, last_updated, rule FROM c WHERE rule IS NOT NULL
+UNION ALL
+SELECT inventory_id, product_id, location_id, qty_on_hand, qty_allocated, last_updated, 'duplicate_key' FROM v WHERE rn > 1
+"""
+
 INVENTORY_CONSTRAINT_VIOLATIONS_SQL = """
 SELECT inventory_id, 'duplicate_product_location' AS rule FROM inventory_levels
 WHERE (product_id, location_id) IN (

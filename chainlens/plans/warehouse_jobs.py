@@ -102,6 +102,16 @@ def inventory_load_job(
     return _table(spark, out_dir, BALANCES, "inventory_load_job")
 
 
+def inventory_load_rejects_report(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Runs the balance load and returns the rows it skipped, with the rule
+    each broke (null_key, negative_quantity, duplicate_key, existing_key)."""
+    out_dir = out_dir or new_run_dir(spark, "warehouse")
+    inventory_load_job(spark, source_dir, out_dir)
+    return read_stage(spark, f"{out_dir}/{REJECTS}", "inventory_load_job")
+
+
 def receiving_log_job(
     spark: SparkSession,
     source_dir: str,

@@ -73,6 +73,7 @@ CASES = [
     (warehouse_jobs.stock_ledger_reconciliation_report, warehouse.STOCK_LEDGER_RECONCILIATION_SQL),
     (warehouse_jobs.movement_daily_summary_report, warehouse.MOVEMENT_DAILY_SUMMARY_SQL),
     (warehouse_jobs.stock_movement_report, warehouse.STOCK_MOVEMENT_SQL),
+    (warehouse_jobs.inventory_load_rejects_report, warehouse.INVENTORY_LOAD_REJECTS_SQL),
     (quality_jobs.order_data_quality_report_job, quality.ORDER_DATA_QUALITY_REPORT_SQL),
 ]
 
