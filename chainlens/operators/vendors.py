@@ -93,22 +93,27 @@ def distinct_order_times(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDER_TIME_COLUMNS).dropDuplicates(["order_id"])
 
 
+def lead_time_columns(orders: DataFrame, max_days: float = 200.0) -> DataFrame:
+    """Adds ``vlt_days`` (fractional days from purchase to delivery; NULL
+    unless both times exist and it lies in [0, max_days]) and ``on_time``
+    (delivered by the estimate; false without an estimate, never NULL)."""
+    purchased = F.col("order_purchase_timestamp")
+    delivered = F.col("order_delivered_customer_date")
+    estimated = F.col("order_estimated_delivery_date")
+    days = F.timestamp_diff("MICROSECOND", purchased, delivered) / F.lit(MICROS_PER_DAY)
+    return orders.withColumn(
+        "vlt_days", F.when(days.between(0.0, max_days), days)
+    ).withColumn("on_time", F.coalesce(delivered <= estimated, F.lit(False)))
+
+
 def with_lead_time(orders: DataFrame, max_days: float = 200.0) -> DataFrame:
     """Keeps orders with a purchase and a delivery time and a lead time in
-    [0, max_days]; adds ``vlt_days`` (fractional) and ``on_time`` (delivered
-    by the estimate; false without an estimate, never NULL)."""
+    [0, max_days], with ``vlt_days`` and ``on_time``."""
     purchased = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
-    estimated = F.col("order_estimated_delivery_date")
-    return (
-        orders.filter(purchased.isNotNull() & delivered.isNotNull())
-        .withColumn(
-            "vlt_days",
-            F.timestamp_diff("MICROSECOND", purchased, delivered) / F.lit(MICROS_PER_DAY),
-        )
-        .filter(F.col("vlt_days").between(0.0, max_days))
-        .withColumn("on_time", F.coalesce(delivered <= estimated, F.lit(False)))
-    )
+    return lead_time_columns(
+        orders.filter(purchased.isNotNull() & delivered.isNotNull()), max_days
+    ).filter(F.col("vlt_days").isNotNull())
 
 
 LEAD_TIME_COLUMNS = (
@@ -205,25 +210,32 @@ def safety_stock(stats: DataFrame, demand: DataFrame, z: float = 1.65) -> DataFr
     )
 
 
-def reorder_points(safety: DataFrame) -> DataFrame:
-    """Demand during lead time, reorder point and maximum stock level.
+def add_reorder_columns(safety: DataFrame) -> DataFrame:
+    """Adds demand during lead time (unrounded), the reorder point and the
+    maximum stock level, keeping every input column.
 
     The maximum adds demand during lead time to the already rounded
     reorder point, then rounds again.
     """
     dlt = F.col("avg_daily_demand") * F.col("avg_vlt_days")
-    rop = round_half_even(dlt + F.col("safety_stock_units"), 0)
     return (
         safety.withColumn("demand_during_lead_time", dlt)
-        .withColumn("reorder_point_units", rop)
+        .withColumn(
+            "reorder_point_units",
+            round_half_even(F.col("demand_during_lead_time") + F.col("safety_stock_units"), 0),
+        )
         .withColumn(
             "max_stock_level_units",
             round_half_even(F.col("reorder_point_units") + F.col("demand_during_lead_time"), 0),
         )
-        .select(*REORDER_COLUMNS)
     )
 
 
+def reorder_points(safety: DataFrame) -> DataFrame:
+    """Demand during lead time, reorder point and maximum stock level."""
+    return add_reorder_columns(safety).select(*REORDER_COLUMNS)
+
+
 def vendor_selling_price(items: DataFrame) -> DataFrame:
     """Mean non-NULL item price per seller over all item rows."""
     return (
@@ -273,12 +285,95 @@ def vendor_risk_summary(
     orders: DataFrame, order_items: DataFrame, z: float = 1.65, margin: float = 0.30
 ) -> DataFrame:
     """The whole chain as one lazy plan, from raw orders and items."""
-    items = distinct_items(order_items)
-    times = distinct_order_times(orders)
-    stats = eligible_vendors(vendor_lead_time_stats(delivery_lead_times(items, times)))
-    safety = safety_stock(stats, vendor_daily_demand(items, times), z)
-    return vendor_risk_tiers(
-        stockout_exposure(reorder_points(safety), vendor_selling_price(items), margin)
+    profile = vendor_profile(distinct_items(order_items), distinct_order_times(orders))
+    return summary_from_profile(profile, z, margin)
+
+
+def vendor_profile(items: DataFrame, orders: DataFrame, max_days: float = 200.0) -> DataFrame:
+    """Everything the per-seller summary needs, in one aggregate.
+
+    Items are left-joined once to their orders; conditional aggregates then
+    give the lead-time statistics (rows with a lead time in range), the
+    demand rate (rows whose order is known) and the mean selling price (all
+    rows).  One join and one aggregation replace three aggregates and their
+    joins; the single distinct count is planned by Spark per (seller, order)
+    first, so a very large seller is still spread over many tasks.  Grouping
+    keeps the NULL seller, whose lead-time rows count in ``vendor_totals``.
+    """
+    timed = lead_time_columns(orders, max_days).select(
+        "order_id", "order_purchase_timestamp", "vlt_days", "on_time", F.lit(True).alias("_known")
+    )
+    joined = items.join(timed, "order_id", "left")
+    valid = F.col("vlt_days").isNotNull()
+    known = F.coalesce(F.col("_known"), F.lit(False))
+    day = F.to_date("order_purchase_timestamp")
+    agg = joined.groupBy("seller_id").agg(
+        F.count_if(valid).alias("lead_time_rows"),
+        F.countDistinct(F.when(valid, F.col("order_id"))).alias("order_count"),
+        F.avg(F.when(valid, F.col("vlt_days"))).alias("avg_vlt_days"),
+        F.coalesce(F.stddev_samp(F.when(valid, F.col("vlt_days"))), F.lit(0.0)).alias("vlt_std_dev"),
+        F.avg(F.when(valid, F.col("on_time").cast("double"))).alias("on_time_rate"),
+        F.count(F.when(known, F.col("order_item_id"))).alias("total_units"),
+        F.min(F.when(known, day)).alias("_first"),
+        F.max(F.when(known, day)).alias("_last"),
+        exact_mean("price").alias("avg_selling_price"),
+    )
+    active = (F.datediff("_last", "_first") + 1).cast("bigint")
+    return (
+        agg.withColumn("vlt_cv", F.coalesce(ratio("vlt_std_dev", "avg_vlt_days"), F.lit(0.0)))
+        .withColumn("active_days", active)
+        .withColumn("avg_daily_demand", ratio("total_units", active))
+        .drop("_first", "_last")
+    )
+
+
+def summary_from_profile(
+    profile: DataFrame, z: float = 1.65, margin: float = 0.30, min_orders: int = 3
+) -> DataFrame:
+    """The per-seller risk summary of eligible sellers from ``vendor_profile``."""
+    eligible = profile.filter(
+        F.col("seller_id").isNotNull()
+        & (F.col("order_count") >= min_orders)
+        & F.col("active_days").isNotNull()
+    )
+    safety = eligible.withColumn(
+        "safety_stock_units",
+        round_half_even(F.lit(z) * F.col("vlt_std_dev") * F.col("avg_daily_demand"), 0),
+    )
+    reorder = add_reorder_columns(safety)
+    units = F.greatest(
+        F.col("demand_during_lead_time") - F.col("safety_stock_units"), F.lit(0.0)
+    )
+    exposure = reorder.withColumn("stockout_risk_units", units).withColumn(
+        "stockout_exposure_usd",
+        round_half_even(F.col("stockout_risk_units") * F.col("avg_selling_price"), 2),
+    ).withColumn(
+        "margin_at_risk_usd",
+        round_half_even(F.col("stockout_exposure_usd") * F.lit(margin), 2),
+    )
+    return vendor_risk_tiers(exposure)
+
+
+def totals_from_profile(profile: DataFrame, summary: DataFrame, min_orders: int = 3) -> DataFrame:
+    """``vendor_totals`` from the profile and the summary."""
+    rows = profile.agg(
+        F.coalesce(F.sum("lead_time_rows"), F.lit(0)).cast("bigint").alias("lead_time_rows"),
+        count_where(
+            F.col("seller_id").isNotNull()
+            & (F.col("order_count") > 0)
+            & (F.col("order_count") < min_orders)
+        ).alias("excluded_sellers"),
+    )
+    scored = summary.agg(
+        F.count(F.lit(1)).alias("scored_sellers"),
+        round_half_even(
+            F.coalesce(exact_sum("stockout_exposure_usd"), F.lit(0.0)), 2
+        ).alias("total_exposure_usd"),
+        count_where(F.col("risk_tier") == "High Risk").alias("high_risk_sellers"),
+    )
+    return rows.crossJoin(scored).select(
+        "lead_time_rows", "excluded_sellers", "scored_sellers",
+        "total_exposure_usd", "high_risk_sellers",
     )
 
 

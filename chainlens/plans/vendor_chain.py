@@ -123,13 +123,14 @@ def delivery_lead_times_report(spark: SparkSession, source_dir: str) -> DataFram
     return v.delivery_lead_times(items, orders)
 
 
-def vendor_risk_summary_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+def _profile(spark: SparkSession, source_dir: str) -> DataFrame:
     items, orders = _inputs(spark, source_dir)
-    stats = v.eligible_vendors(v.vendor_lead_time_stats(v.delivery_lead_times(items, orders)))
-    safety = v.safety_stock(stats, v.vendor_daily_demand(items, orders))
-    return v.vendor_risk_tiers(
-        v.stockout_exposure(v.reorder_points(safety), v.vendor_selling_price(items))
-    )
+    return v.vendor_profile(items, orders)
+
+
+def vendor_risk_summary_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vendor risk summary as one lazy plan (no stage tables)."""
+    return v.summary_from_profile(_profile(spark, source_dir))
 
 
 def top_vendors_by_exposure_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,21 +138,12 @@ def top_vendors_by_exposure_report(spark: SparkSession, source_dir: str) -> Data
 
 
 def top_vendors_by_reorder_point_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    items, orders = _inputs(spark, source_dir)
-    stats = v.eligible_vendors(v.vendor_lead_time_stats(v.delivery_lead_times(items, orders)))
-    reorder = v.reorder_points(v.safety_stock(stats, v.vendor_daily_demand(items, orders)))
-    return v.top_vendors_by_reorder_point(reorder)
+    return v.top_vendors_by_reorder_point(vendor_risk_summary_frame(spark, source_dir))
 
 
 def vendor_totals_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    items, orders = _inputs(spark, source_dir)
-    lead_times = v.delivery_lead_times(items, orders)
-    stats = v.vendor_lead_time_stats(lead_times)
-    safety = v.safety_stock(v.eligible_vendors(stats), v.vendor_daily_demand(items, orders))
-    summary = v.vendor_risk_tiers(
-        v.stockout_exposure(v.reorder_points(safety), v.vendor_selling_price(items))
-    )
-    return v.vendor_totals(lead_times, stats, summary)
+    profile = _profile(spark, source_dir)
+    return v.totals_from_profile(profile, v.summary_from_profile(profile))
 
 
 def vendor_segment_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:
