@@ -147,12 +147,16 @@ def items_with_category(items: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def allocate_exposure(flagged: DataFrame, items: DataFrame) -> DataFrame:
+def allocate_exposure(
+    flagged: DataFrame, items: DataFrame, catalog: DataFrame | None = None
+) -> DataFrame:
     """Spreads each order's exposure over its items in proportion to price.
 
-    ``items`` are distinct item rows with their category.  The order's price
-    total is an aggregate joined back (not a window), so one order with very
-    many items is still summed in parallel.
+    ``items`` are distinct item rows; their category comes from ``catalog``
+    (joined last, so the per-order totals and the items share one
+    deduplicated scan) or, without a catalog, from the items themselves.
+    The order's price total is an aggregate joined back (not a window), so
+    one order with very many items is still summed in parallel.
     """
     totals = items.groupBy("order_id").agg(F.sum("price").alias("_order_price"))
     order_level = totals.join(
@@ -161,15 +165,17 @@ def allocate_exposure(flagged: DataFrame, items: DataFrame) -> DataFrame:
         "left",
     )
     share = F.coalesce(ratio("price", "_order_price"), F.lit(0.0))
-    return (
+    allocated = (
         items.join(order_level, "order_id", "left")
         .withColumn("item_share", share)
         .withColumn(
             "allocated_exposure_usd",
             round_half_even(F.col("item_share") * F.col("exposure_usd"), 2),
         )
-        .select(*ALLOCATED_COLUMNS)
     )
+    if catalog is not None:
+        allocated = items_with_category(allocated, catalog)
+    return allocated.select(*ALLOCATED_COLUMNS)
 
 
 def risk_tier(rate: F.Column, high: float = 0.20, medium: float = 0.10) -> F.Column:

@@ -46,11 +46,13 @@ def _flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _items(spark: SparkSession, source_dir: str) -> DataFrame:
-    items = r.distinct_items(read_source(spark, source_dir, "order_items", r.ITEM_COLUMNS))
-    catalog = read_source(
+    return r.distinct_items(read_source(spark, source_dir, "order_items", r.ITEM_COLUMNS))
+
+
+def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(
         spark, source_dir, "product_catalog", ["product_id", "product_category_name"]
     )
-    return r.items_with_category(items, catalog)
 
 
 def order_risk_flag_job(
@@ -69,7 +71,9 @@ def _allocate(spark: SparkSession, source_dir: str, out_dir: str | None) -> tupl
         order_risk_flag_job(spark, source_dir, out_dir)
     flagged = read_stage(spark, f"{out_dir}/{FLAGGED}", "order_risk_flag_job")
     path = f"{out_dir}/{ALLOCATED}"
-    write_stage(r.allocate_exposure(flagged, _items(spark, source_dir)), path)
+    write_stage(
+        r.allocate_exposure(flagged, _items(spark, source_dir), _catalog(spark, source_dir)), path
+    )
     return out_dir, read_stage(spark, path, "seller_exposure_summary_job")
 
 
@@ -103,7 +107,9 @@ def order_risk_flags_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def item_exposure_allocation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.allocate_exposure(_flags(spark, source_dir), _items(spark, source_dir))
+    return r.allocate_exposure(
+        _flags(spark, source_dir), _items(spark, source_dir), _catalog(spark, source_dir)
+    )
 
 
 def seller_risk_summary_frame(spark: SparkSession, source_dir: str) -> DataFrame:
