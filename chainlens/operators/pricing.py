@@ -26,7 +26,7 @@ step, so one very large category is combined in pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.numeric import (
@@ -38,6 +38,7 @@ from chainlens.functions.numeric import (
     round_half_even,
     row_mean,
 )
+from chainlens.functions.ordering import number_rows
 from chainlens.operators.vendors import ranked
 
 PRICE_COMPETITORS = ("comp_1", "comp_2", "comp_3")
@@ -94,10 +95,22 @@ def freight_position(
     )
 
 
-def enrich_prices(retail_prices: DataFrame) -> DataFrame:
+# Panel columns the summaries read.  (product_id, month_year) is the panel
+# key: rows equal on it are copies, so deduplicating this projection is exact
+# and lets the scan skip the other columns.
+SUMMARY_INPUT_COLUMNS = (
+    "product_id", "month_year", "product_category_name", "qty", "total_price",
+    "freight_price", "unit_price", "product_score", "customers", "holiday", "month",
+    "year", "comp_1", "comp_2", "comp_3", "fp1", "fp2", "fp3",
+)
+
+
+def enrich_prices(retail_prices: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Distinct panel rows with price and freight position and revenue
-    (the stated total price, not recomputed).  Input columns are kept."""
-    return freight_position(price_position(retail_prices.distinct())).withColumn(
+    (the stated total price, not recomputed).  Input columns are kept, or
+    only ``columns`` (which must include the panel key) when given."""
+    panel = retail_prices.select(*columns) if columns is not None else retail_prices
+    return freight_position(price_position(panel.distinct())).withColumn(
         "revenue", F.col("total_price")
     )
 
@@ -199,18 +212,14 @@ def price_position_by_category(category_summary: DataFrame) -> DataFrame:
 
 
 def correlation_ranking(category_summary: DataFrame) -> DataFrame:
-    """Every category ranked by correlation, most positive first, NULL last.
-
-    The ranking window sees one row per category.
-    """
-    w = Window.orderBy(
-        F.col("price_volume_correlation").desc_nulls_last(), F.col("product_category_name").asc()
-    )
-    return category_summary.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "product_category_name",
-        "price_volume_correlation",
-        "record_count",
+    """Every category ranked by correlation, most positive first, NULL last
+    (a distributed running count, not a single-partition window)."""
+    order = [
+        F.col("price_volume_correlation").desc_nulls_last(),
+        F.col("product_category_name").asc(),
+    ]
+    return number_rows(category_summary, order, "rank").select(
+        "rank", "product_category_name", "price_volume_correlation", "record_count"
     )
 
 

@@ -21,8 +21,13 @@ CATEGORY_SUMMARY = "category_price_summary"
 PRODUCT_SUMMARY = "product_price_summary"
 
 
-def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return p.enrich_prices(read_source(spark, source_dir, "retail_prices"))
+def _enriched(spark: SparkSession, source_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return p.enrich_prices(read_source(spark, source_dir, "retail_prices"), columns)
+
+
+def _summary_input(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched panel with only the columns the summaries read."""
+    return _enriched(spark, source_dir, p.SUMMARY_INPUT_COLUMNS)
 
 
 def price_metrics_job(
@@ -67,25 +72,25 @@ def product_price_summary_job(
 
 
 def price_gap_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return p.price_gap_profile(_enriched(spark, source_dir))
+    return p.price_gap_profile(_summary_input(spark, source_dir))
 
 
 def price_position_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return p.price_position_counts(_enriched(spark, source_dir))
+    return p.price_position_counts(_summary_input(spark, source_dir))
 
 
 def pricing_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    enriched = _enriched(spark, source_dir)
+    enriched = _summary_input(spark, source_dir)
     return p.pricing_kpis(p.category_price_summary(enriched), p.product_price_summary(enriched))
 
 
 def price_position_by_category_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return p.price_position_by_category(p.category_price_summary(_enriched(spark, source_dir)))
+    return p.price_position_by_category(p.category_price_summary(_summary_input(spark, source_dir)))
 
 
 def correlation_ranking_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return p.correlation_ranking(p.category_price_summary(_enriched(spark, source_dir)))
+    return p.correlation_ranking(p.category_price_summary(_summary_input(spark, source_dir)))
 
 
 def top_products_by_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return p.top_products(p.product_price_summary(_enriched(spark, source_dir)))
+    return p.top_products(p.product_price_summary(_summary_input(spark, source_dir)))
