@@ -388,6 +388,17 @@ def ranked(df: DataFrame, order_cols: list, n: int, columns: list[str], rank_nam
     return top.select(F.row_number().over(w).cast("int").alias(rank_name), *columns)
 
 
+def top_vendors(summary: DataFrame, by: str, n: int = 5) -> DataFrame:
+    """The ``n`` sellers with the highest ``by`` (NULL last, ties by
+    seller_id), numbered from 1, with all summary columns."""
+    return ranked(
+        summary,
+        [F.col(by).desc_nulls_last(), F.col("seller_id").asc()],
+        n,
+        list(summary.columns),
+    )
+
+
 def top_vendors_by_exposure(summary: DataFrame, n: int = 10) -> DataFrame:
     return ranked(
         summary,

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.numeric import count_where, round_half_up
 from chainlens.functions.ordering import assign_ids, number_rows, running_total
+from chainlens.sources.schemas import schema_of
 
 INVENTORY_COLUMNS = (
     "inventory_id",
@@ -117,13 +118,76 @@ def location_hierarchy(layout: DataFrame) -> DataFrame:
     )
 
 
+def insert_ignore(
+    existing: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    valid: Column | None = None,
+) -> DataFrame:
+    """Rows to append for an insert that ignores conflicts.
+
+    Rows failing ``valid`` are skipped; among the rest the first row per key
+    in ``order_by`` order wins; keys already in ``existing`` win over all
+    incoming rows.  NULL keys never conflict.  The winner per key is a
+    ``min_by`` aggregate over a struct of the row, which combines map-side,
+    so a key repeated very many times is still reduced in parallel.
+    """
+    rows = incoming.filter(valid) if valid is not None else incoming
+    columns = rows.columns
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    keyed = rows.filter(~null_key)
+    order = F.struct(*[F.col(c) for c in order_by])
+    firsts = keyed.groupBy(*keys).agg(
+        F.min_by(F.struct(*[F.col(c) for c in columns]), order).alias("_row")
+    ).select("_row.*")
+    fresh = new_rows_only(existing, firsts, keys)
+    return fresh.unionByName(rows.filter(null_key)).select(*columns)
+
+
+# Defaults of the warehouse tables, filled in for absent columns.
+TABLE_DEFAULTS = {
+    "warehouse_locations": {"is_active": 1},
+    "product_catalog": {"reorder_point": 50, "safety_stock": 20, "max_stock": 500},
+    "inventory_levels": {"qty_on_hand": 0, "qty_allocated": 0, "last_updated": "as_of"},
+    "inventory_transactions": {"transaction_timestamp": "as_of"},
+}
+TABLE_IDS = {"inventory_levels": "inventory_id", "inventory_transactions": "transaction_id"}
+
+
+def apply_defaults(df: DataFrame, table: str, as_of, id_start: int = 1) -> DataFrame:
+    """Fills the table's absent columns with their defaults (explicit NULLs
+    stay NULL) and, for tables with a generated id, numbers rows from
+    ``id_start`` in the order of the other columns.  ``as_of`` is the
+    timestamp used for "now" defaults, fixed by the caller."""
+    schema = schema_of(table)
+    out = df
+    for name, value in TABLE_DEFAULTS.get(table, {}).items():
+        if name not in out.columns:
+            lit = F.lit(as_of) if value == "as_of" else F.lit(value)
+            out = out.withColumn(name, lit.cast(schema[name].dataType))
+    id_col = TABLE_IDS.get(table)
+    if id_col is not None and id_col not in out.columns:
+        order = [F.col(c).asc() for c in out.columns]
+        start = out.sparkSession.range(1).select(F.lit(id_start - 1).cast("bigint").alias("_start"))
+        out = assign_ids(out.crossJoin(start), order, id_col, F.col("_start")).drop("_start")
+    missing = [f.name for f in schema.fields if f.name not in out.columns]
+    for name in missing:
+        out = out.withColumn(name, F.lit(None).cast(schema[name].dataType))
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def new_rows_only(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows whose key is not present yet (existing keys win).
     NULL keys never match, so they always count as new."""
     return incoming.join(existing.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def assign_bins(catalog: DataFrame, locations: DataFrame, seed: int = 0) -> DataFrame:
+def assign_bins(
+    catalog: DataFrame, locations: DataFrame, seed: int = 0, limit: int | None = None
+) -> DataFrame:
     """One bin per SKU, chosen by a seeded hash of the product id.
 
     Bins are numbered 1..n in location_id order (range-partitioned, not in
@@ -137,11 +201,12 @@ def assign_bins(catalog: DataFrame, locations: DataFrame, seed: int = 0) -> Data
     n_bins = locations.select("location_id").distinct().agg(F.count(F.lit(1)).alias("_n"))
     skus = catalog.select("product_id").filter(F.col("product_id").isNotNull()).crossJoin(n_bins)
     slot = (F.pmod(F.xxhash64("product_id", F.lit(seed)), F.col("_n")) + 1).cast("int")
-    return (
+    assigned = (
         skus.withColumn("_slot", slot)
         .join(numbered, "_slot", "inner")
         .select("product_id", "location_id")
     )
+    return assigned.orderBy("product_id").limit(limit) if limit is not None else assigned
 
 
 # Loading and data quality ---------------------------------------------------------

@@ -78,6 +78,21 @@ def write_report(
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+def load_table(
+    df: DataFrame, name: str, path: str | None = None, mode: str = "ignore"
+) -> None:
+    """Creates a Parquet catalog table from ``df`` (typed by its schema).
+
+    ``mode="ignore"`` leaves an existing table untouched, ``"append"`` adds
+    rows, ``"overwrite"`` replaces it.  With ``path`` the table's files live
+    there (an external table) instead of the session's warehouse folder.
+    """
+    writer = df.write.format("parquet").mode(mode)
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
