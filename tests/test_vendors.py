@@ -174,3 +174,24 @@ def test_summary_resumes_after_a_missing_later_stage(spark, data_root, scratch):
     for a, b in zip(resumed, fresh):
         for x, y in zip(a, b):
             assert x == pytest.approx(y, rel=1e-9, abs=1e-9) if isinstance(x, float) else x == y
+
+
+def test_quantiles_against_brute_force_ranks(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    lead_times = vendor_chain.delivery_lead_times_report(spark, src)
+    got = {r.seller_id: r for r in vendor_chain.vendor_lead_time_quantiles_report(spark, src).collect()}
+    values = {}
+    for row in lead_times.filter(F.col("seller_id").isNotNull()).select("seller_id", "vlt_days").collect():
+        values.setdefault(row.seller_id, []).append(row.vlt_days)
+    eligible = {r.seller_id for r in v.eligible_vendors(v.vendor_lead_time_stats(lead_times)).collect()}
+    assert set(got) == eligible
+    for seller, row in got.items():
+        xs = sorted(values[seller])
+        n = len(xs)
+        assert row.item_rows == n
+        for q, value in ((0.5, row.vlt_p50_days), (0.9, row.vlt_p90_days)):
+            lo, hi = math.floor(q * n - 0.01 * n), math.ceil(q * n + 0.01 * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == value]
+            assert ranks and any(lo <= k <= hi for k in ranks), (seller, q, value)
+            if n <= 100:
+                assert value == xs[math.ceil(q * n) - 1]
