@@ -52,7 +52,24 @@ def read_table(
         raise ValueError(f"unsupported format {fmt!r}")
     if columns is not None:
         df = df.select(*columns)
-    return df
+    return nan_as_null(df)
+
+
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """Turns NaN in floating-point columns into NULL.
+
+    The calculations treat a missing measurement as missing; left as NaN it
+    would compare greater than any number and poison sums and means.
+    """
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    if not doubles:
+        return df
+    return df.select(
+        *[
+            F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in doubles else F.col(c)
+            for c in df.columns
+        ]
+    )
 
 
 def read_source(

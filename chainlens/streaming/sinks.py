@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from chainlens.sources.schemas import schema_of
 from chainlens.sources.stages import path_exists, stage_exists
+from chainlens.sources.tables import nan_as_null
 
 _BATCH_DIR = re.compile(r"batch_id=(\d+)$")
 
@@ -44,8 +45,10 @@ def read_stream(
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-    return reader.parquet(path)
+        return nan_as_null(
+            reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+        )
+    return nan_as_null(reader.parquet(path))
 
 
 def batch_dir(path: str, batch_id: int) -> str:

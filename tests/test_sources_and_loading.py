@@ -100,3 +100,12 @@ def test_bins_used_evenly(spark, seed):
     bins = spark.createDataFrame([(f"L{i}",) for i in range(7)], "location_id string")
     counts = [r[1] for r in w.assign_bins(catalog, bins, seed).groupBy("location_id").count().collect()]
     assert len(counts) == 7 and min(counts) > 800
+
+
+def test_nan_is_read_as_null(spark, scratch):
+    path = os.path.join(scratch, "order_payments.parquet")
+    spark.createDataFrame(
+        [("o1", 1, "card", 1, float("nan")), ("o1", 2, "card", 1, 5.0)], schema_of("order_payments")
+    ).write.parquet(path)
+    values = sorted((r.payment_value is None, r.payment_value) for r in read_table(spark, path, "order_payments").collect())
+    assert values == [(False, 5.0), (True, None)]
