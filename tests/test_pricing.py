@@ -86,3 +86,19 @@ def test_first_category_is_from_earliest_month(spark):
     ]
     out = p.product_price_summary(p.enrich_prices(_panel(spark, rows))).collect()
     assert [(o.product_id, o.product_category_name, o.record_count) for o in out] == [("x", "early", 2)]
+
+
+def test_summary_job_needs_enriched_stage(spark, data_root, scratch):
+    import pytest
+
+    from chainlens.plans import pricing_chain
+    from chainlens.sources.stages import MissingStageError
+
+    src = f"{data_root}/sf0.001"
+    with pytest.raises(MissingStageError, match="price_metrics_job"):
+        pricing_chain.category_price_summary_job(spark, src, scratch)
+    enriched = pricing_chain.price_metrics_job(spark, src, scratch)
+    categories = pricing_chain.category_price_summary_job(spark, src, scratch)
+    products = spark.read.parquet(f"{scratch}/product_price_summary")
+    assert categories.count() > 0 and products.count() > 0
+    assert products.agg(F.sum("record_count")).collect()[0][0] == enriched.count()
