@@ -636,6 +636,21 @@ SELECT seller_id, vlt_cv, order_count, stockout_exposure_usd, risk_tier
 FROM (""" + VENDOR_RISK_SUMMARY_SQL + """)
 """
 
+VENDOR_DAILY_DEMAND_SQL = """
+WITH i AS (SELECT DISTINCT * FROM order_items),
+o AS (SELECT DISTINCT order_id, order_purchase_timestamp FROM shop_orders),
+d AS (
+  SELECT i.seller_id, count(i.order_item_id)::BIGINT AS total_units,
+         (date_diff('day', min(o.order_purchase_timestamp::DATE), max(o.order_purchase_timestamp::DATE)) + 1)::BIGINT AS active_days
+  FROM i JOIN o ON i.order_id = o.order_id WHERE i.seller_id IS NOT NULL GROUP BY i.seller_id)
+SELECT seller_id, total_units, active_days, total_units / active_days AS avg_daily_demand FROM d
+"""
+
+VENDOR_SELLING_PRICE_SQL = """
+SELECT seller_id, sum(price::DECIMAL(28,10))::DOUBLE / count(price) AS avg_selling_price
+FROM (SELECT DISTINCT * FROM order_items) WHERE seller_id IS NOT NULL GROUP BY seller_id
+"""
+
 SELLER_MONTHLY_LEAD_TIME_SQL = """
 SELECT seller_id, strftime(order_purchase_timestamp, '%Y-%m') AS year_month,
        count(*)::BIGINT AS item_rows, count(DISTINCT order_id)::BIGINT AS orders,

@@ -25,6 +25,7 @@ without writing stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.operators import vendors as v
 from chainlens.sources.stages import (
@@ -159,6 +160,45 @@ def vendor_risk_quadrant_report(spark: SparkSession, source_dir: str) -> DataFra
     return v.vendor_risk_quadrant(vendor_risk_summary_frame(spark, source_dir))
 
 
+def vendor_daily_demand_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-seller units, active calendar days and units per day."""
+    items, orders = _inputs(spark, source_dir)
+    return v.vendor_daily_demand(items, orders)
+
+
+def vendor_selling_price_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-seller mean item price over every item row."""
+    items, _ = _inputs(spark, source_dir)
+    return v.vendor_selling_price(items)
+
+
+# Stage tables exported as headered CSV reports, each in its own order.
+REPORT_ORDER = {
+    LEAD_TIME: ("order_count", "seller_id"),
+    SAFETY: ("safety_stock_units", "seller_id"),
+    REORDER: ("reorder_point_units", "seller_id"),
+    SUMMARY: ("stockout_exposure_usd", "seller_id"),
+}
+
+
+def export_vendor_reports(spark: SparkSession, out_dir: str, report_dir: str) -> list[str]:
+    """Writes every committed vendor stage of ``out_dir`` as a CSV report
+    under ``report_dir`` (largest first on the stage's measure, ties by
+    seller) and returns the report folders written."""
+    written = []
+    for stage, (measure, key) in REPORT_ORDER.items():
+        path = _stage(out_dir, stage)
+        if not stage_exists(spark, path):
+            continue
+        target = f"{report_dir}/{stage}"
+        table = spark.read.parquet(path)
+        table.orderBy(F.col(measure).desc_nulls_last(), F.col(key)).write.mode(
+            "overwrite"
+        ).option("header", True).csv(target)
+        written.append(target)
+    return written
+
+
 def seller_monthly_lead_time_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return v.seller_monthly_lead_time(delivery_lead_times_report(spark, source_dir))
 

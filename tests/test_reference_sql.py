@@ -36,6 +36,8 @@ CASES = [
     (vendor_chain.exposure_by_state_report, vendors.EXPOSURE_BY_STATE_SQL),
     (vendor_chain.vendor_risk_quadrant_report, vendors.VENDOR_RISK_QUADRANT_SQL),
     (vendor_chain.seller_monthly_lead_time_report, vendors.SELLER_MONTHLY_LEAD_TIME_SQL),
+    (vendor_chain.vendor_daily_demand_report, vendors.VENDOR_DAILY_DEMAND_SQL),
+    (vendor_chain.vendor_selling_price_report, vendors.VENDOR_SELLING_PRICE_SQL),
     (vendor_chain.category_lead_time_risk_report, vendors.CATEGORY_LEAD_TIME_RISK_SQL),
     (order_risk_chain.order_risk_flag_job, order_risk.ORDER_RISK_FLAGS_SQL),
     (order_risk_chain.item_exposure_allocation_report, order_risk.ITEM_EXPOSURE_ALLOCATION_SQL),

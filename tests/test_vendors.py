@@ -195,3 +195,17 @@ def test_quantiles_against_brute_force_ranks(spark, data_root):
             assert ranks and any(lo <= k <= hi for k in ranks), (seller, q, value)
             if n <= 100:
                 assert value == xs[math.ceil(q * n) - 1]
+
+
+def test_stage_reports_round_trip(spark, data_root, scratch):
+    import os
+
+    src = f"{data_root}/sf0.001"
+    run = os.path.join(scratch, "run")
+    summary = vendor_chain.vendor_risk_summary_job(spark, src, run)
+    written = vendor_chain.export_vendor_reports(spark, run, os.path.join(scratch, "reports"))
+    assert len(written) == 4
+    back = spark.read.option("header", True).option("inferSchema", True).csv(written[-1])
+    assert back.count() == summary.count()
+    top = back.first()
+    assert top.stockout_exposure_usd == summary.agg(F.max("stockout_exposure_usd")).collect()[0][0]
