@@ -157,8 +157,14 @@ def test_receiving_log_appends_new_ids(spark, data_root, scratch):
     ids = [r.transaction_id for r in first.collect()]
     assert len(ids) == len(set(ids)) and min(ids) == existing_max + 1
     assert first.filter(F.col("transaction_timestamp") != F.lit(stamp)).count() == 0
-    loaded = spark.read.parquet(f"{scratch}/inventory_levels").filter(F.col("qty_on_hand").isNotNull()).count()
-    assert len(ids) == loaded
+    loaded = spark.read.parquet(f"{scratch}/inventory_levels").filter(F.col("qty_on_hand").isNotNull())
+    assert len(ids) == loaded.count()
+    receipts = first.select(
+        "product_id", F.col("to_location_id").alias("location_id"), F.col("qty_changed").alias("qty_on_hand")
+    )
+    assert receipts.exceptAll(loaded.select("product_id", "location_id", "qty_on_hand")).count() == 0
+    assert loaded.select("product_id", "location_id", "qty_on_hand").exceptAll(receipts).count() == 0
+    assert {(r.from_location_id, r.transaction_type) for r in first.collect()} == {("SUPPLIER_DOCK", "RECEIVING")}
     second = warehouse_jobs.receiving_log_job(spark, src, scratch, as_of=stamp)
     assert second.agg(F.min("transaction_id")).collect()[0][0] == max(ids) + 1
     log = spark.read.parquet(f"{scratch}/inventory_transactions")
