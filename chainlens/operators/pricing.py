@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import (
     count_where,
     exact_mean,
@@ -190,7 +191,7 @@ def pricing_kpis(category_summary: DataFrame, product_summary: DataFrame) -> Dat
         round_half_even(exact_mean("avg_price_vs_competitor"), 2).alias("mean_category_gap"),
     )
     prods = product_summary.agg(F.count(F.lit(1)).alias("product_count"))
-    return cats.crossJoin(prods).select(
+    return with_totals(cats, prods).select(
         "total_revenue", "category_count", "product_count", "mean_category_gap"
     )
 

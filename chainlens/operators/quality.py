@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import count_where
 
 MICROS_PER_DAY = 86_400_000_000.0
@@ -52,7 +53,7 @@ def order_data_quality_report(
     def repeated(df: DataFrame) -> DataFrame:
         total = df.agg(F.count(F.lit(1)).alias("_all"))
         distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-        return total.crossJoin(distinct).select(
+        return with_totals(total, distinct).select(
             (F.col("_all") - F.col("_distinct")).alias("repeated_row")
         )
 

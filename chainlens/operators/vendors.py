@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import (
     count_where,
     exact_mean,
@@ -371,7 +372,7 @@ def totals_from_profile(profile: DataFrame, summary: DataFrame, min_orders: int
         ).alias("total_exposure_usd"),
         count_where(F.col("risk_tier") == "High Risk").alias("high_risk_sellers"),
     )
-    return rows.crossJoin(scored).select(
+    return with_totals(rows, scored).select(
         "lead_time_rows", "excluded_sellers", "scored_sellers",
         "total_exposure_usd", "high_risk_sellers",
     )
@@ -431,7 +432,7 @@ def vendor_totals(lead_times: DataFrame, stats: DataFrame, summary: DataFrame, m
         ).alias("total_exposure_usd"),
         count_where(F.col("risk_tier") == "High Risk").alias("high_risk_sellers"),
     )
-    return rows.crossJoin(excluded).crossJoin(scored).select(
+    return with_totals(rows, excluded, scored).select(
         "lead_time_rows", "excluded_sellers", "scored_sellers",
         "total_exposure_usd", "high_risk_sellers",
     )

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import count_where, round_half_up
 from chainlens.functions.ordering import assign_ids, number_rows, running_total
 from chainlens.sources.schemas import schema_of
@@ -172,7 +173,7 @@ def apply_defaults(df: DataFrame, table: str, as_of, id_start: int = 1) -> DataF
     if id_col is not None and id_col not in out.columns:
         order = [F.col(c).asc() for c in out.columns]
         start = out.sparkSession.range(1).select(F.lit(id_start - 1).cast("bigint").alias("_start"))
-        out = assign_ids(out.crossJoin(start), order, id_col, F.col("_start")).drop("_start")
+        out = assign_ids(with_totals(out, start), order, id_col, F.col("_start")).drop("_start")
     missing = [f.name for f in schema.fields if f.name not in out.columns]
     for name in missing:
         out = out.withColumn(name, F.lit(None).cast(schema[name].dataType))
@@ -199,7 +200,7 @@ def assign_bins(
         locations.select("location_id").distinct(), [F.col("location_id").asc()], "_slot"
     )
     n_bins = locations.select("location_id").distinct().agg(F.count(F.lit(1)).alias("_n"))
-    skus = catalog.select("product_id").filter(F.col("product_id").isNotNull()).crossJoin(n_bins)
+    skus = with_totals(catalog.select("product_id").filter(F.col("product_id").isNotNull()), n_bins)
     slot = (F.pmod(F.xxhash64("product_id", F.lit(seed)), F.col("_n")) + 1).cast("int")
     assigned = (
         skus.withColumn("_slot", slot)
@@ -288,7 +289,7 @@ def receiving_movements(
     start = movement_log.agg(
         F.coalesce(F.max("transaction_id"), F.lit(0)).cast("bigint").alias("_start")
     )
-    rows = balances.filter(F.col("qty_on_hand").isNotNull()).crossJoin(start)
+    rows = with_totals(balances.filter(F.col("qty_on_hand").isNotNull()), start)
     numbered = assign_ids(
         rows,
         [F.col("product_id").asc(), F.col("location_id").asc(), F.col("inventory_id").asc()],
@@ -458,8 +459,7 @@ def abc_classification(
     label = F.when(F.col("_p") <= a, labels[0]).when(F.col("_p") <= b, labels[1]).otherwise(labels[2])
     weight = F.coalesce(F.col("product_weight_g"), F.lit(default_weight))
     return (
-        skus.join(at_least, "total_units", "left")
-        .crossJoin(n_skus)
+        with_totals(skus.join(at_least, "total_units", "left"), n_skus)
         .withColumn("_p", p)
         .select(
             "product_id",
@@ -483,7 +483,7 @@ def warehouse_kpis(catalog: DataFrame, inventory: DataFrame, alerts: DataFrame)
     critical = alerts.agg(
         count_where(F.col("inventory_health_status").startswith("CRITICAL")).alias("critical_alerts")
     )
-    return skus.crossJoin(on_hand).crossJoin(critical)
+    return with_totals(skus, on_hand, critical)
 
 
 def catalog_preview(catalog: DataFrame, n: int = 10) -> DataFrame:
