@@ -310,12 +310,16 @@ def receiving_movements(
 # Balances, picking and replenishment ------------------------------------------------
 
 
-def inventory_balances(inventory: DataFrame, catalog: DataFrame, locations: DataFrame) -> DataFrame:
+def inventory_balances(
+    inventory: DataFrame, catalog: DataFrame, locations: DataFrame, limit: int | None = None
+) -> DataFrame:
     """Balance rows whose SKU and bin both exist, with category, zone,
-    reorder point and available quantity (may be negative)."""
+    reorder point and available quantity (may be negative).  ``limit``
+    gives a preview of the first rows by inventory_id; by default the whole
+    table is returned."""
     cat = catalog.select("product_id", "product_category_name", "reorder_point")
     loc = locations.select("location_id", "zone")
-    return (
+    balances = (
         inventory.select(*INVENTORY_COLUMNS)
         .join(cat, "product_id", "inner")
         .join(loc, "location_id", "inner")
@@ -331,6 +335,7 @@ def inventory_balances(inventory: DataFrame, catalog: DataFrame, locations: Data
             "reorder_point",
         )
     )
+    return balances.orderBy("inventory_id").limit(limit) if limit is not None else balances
 
 
 PICK_ORDER = ("zone", "aisle", "rack", "shelf", "bin", "location_id", "product_id", "inventory_id")
@@ -342,13 +347,15 @@ def pick_list(
     locations: DataFrame,
     max_pick: int = 5,
     order_reference: str = "PICK_ORDER_9901",
+    limit: int | None = None,
 ) -> DataFrame:
     """Every balance with stock available, up to ``max_pick`` units each, in
-    walking order (a distributed range sort)."""
+    walking order (a distributed range sort).  ``limit`` keeps only the
+    first stops of the route, for a preview."""
     cat = catalog.select("product_id", "product_category_name")
     loc = locations.select("location_id", "zone", "aisle", "rack", "shelf", "bin")
     available = F.col("qty_on_hand") - F.col("qty_allocated")
-    return (
+    route = (
         inventory.select(*INVENTORY_COLUMNS)
         .join(cat, "product_id", "inner")
         .join(loc, "location_id", "inner")
@@ -363,6 +370,7 @@ def pick_list(
         )
         .orderBy(*PICK_ORDER)
     )
+    return route.limit(limit) if limit is not None else route
 
 
 def stock_by_sku(inventory: DataFrame) -> DataFrame:

@@ -184,3 +184,14 @@ def test_ledger_counts_cycle_counts_and_skips_docks(spark):
     got = {r.location_id: (r.on_hand, r.net_movement, r.difference)
            for r in w.stock_ledger_reconciliation(inv, t).collect()}
     assert got == {"B1": (5, 5, 0), "B2": (0, 1, -1), "B3": (0, 4, -4), "B9": (7, 0, 7)}
+
+
+def test_previews_are_heads_of_the_full_results(spark, data_root):
+    from chainlens.sources.tables import read_source
+
+    src = f"{data_root}/sf0.01"
+    inv, cat, loc = (read_source(spark, src, t) for t in ("inventory_levels", "product_catalog", "warehouse_locations"))
+    full_route = [r.inventory_id for r in w.pick_list(inv, cat, loc).collect()]
+    assert [r.inventory_id for r in w.pick_list(inv, cat, loc, limit=50).collect()] == full_route[:50]
+    ids = sorted(r.inventory_id for r in w.inventory_balances(inv, cat, loc).collect())
+    assert [r.inventory_id for r in w.inventory_balances(inv, cat, loc, limit=10).collect()] == ids[:10]
