@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlens.operators import demand as d
 from chainlens.sources.stages import new_run_dir
 from chainlens.sources.tables import table_path
-from chainlens.streaming.sinks import changelog_writer, latest_by_key, read_stream, run_available
+from chainlens.streaming.sinks import (
+    changelog_writer,
+    latest_by_key,
+    read_stream,
+    run_available,
+    state_partitions,
+)
 
 KEYS = ("year_month", "category")
 PANEL_KEY = ("date", "store_id", "product_id")
@@ -43,6 +49,8 @@ def monthly_demand_stream(
     run_available(
         monthly.writeStream.outputMode("update").foreachBatch(changelog_writer(table)),
         f"{out_dir}/_checkpoint/monthly_category_demand",
+        spark,
+        state_partitions(spark, [source_path]),
     )
     return latest_by_key(spark, table, KEYS, schema)
 

@@ -22,7 +22,13 @@ from chainlens.functions.numeric import exact_sum
 from chainlens.operators import order_risk as r
 from chainlens.sources.stages import new_run_dir
 from chainlens.sources.tables import table_path
-from chainlens.streaming.sinks import changelog_writer, latest_by_key, read_stream, run_available
+from chainlens.streaming.sinks import (
+    changelog_writer,
+    latest_by_key,
+    read_stream,
+    run_available,
+    state_partitions,
+)
 
 
 def _one_shape(orders: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
@@ -94,6 +100,8 @@ def order_flag_stream(
             changelog_writer(table, _flags_of_known_orders)
         ),
         f"{out_dir}/_checkpoint/flagged_orders",
+        spark,
+        state_partitions(spark, [orders_path, reviews_path, payments_path]),
     )
     return latest_by_key(spark, table, ["order_id"], schema)
 

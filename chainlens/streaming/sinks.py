@@ -114,13 +114,48 @@ def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(batch_dir(path, ids[-1]))
 
 
-def run_available(query_builder, checkpoint: str):
+BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+
+
+def state_partitions(spark: SparkSession, paths: Sequence[str]) -> int:
+    """State partitions for a new stream: one per 64 MB of input present at
+    the first start, at least 1 and at most the session's shuffle
+    partitions.  Small streams then do not open hundreds of tiny state
+    stores per stateful operator, and large ones keep full parallelism."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-total // BYTES_PER_STATE_PARTITION)))
+
+
+def run_available(
+    query_builder, checkpoint: str, spark: SparkSession | None = None, partitions: int | None = None
+):
     """Starts a streaming write that processes all input available now, then
-    stops; progress is kept in ``checkpoint`` so a later run continues."""
-    query = (
-        query_builder.option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    stops; progress is kept in ``checkpoint`` so a later run continues.
+
+    ``partitions`` sets the shuffle (and state) partitions of a new query;
+    a restarted query keeps the number recorded in its checkpoint.  The
+    session setting is restored afterwards.
+    """
+    previous = None
+    if spark is not None and partitions is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = (
+            query_builder.option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return query

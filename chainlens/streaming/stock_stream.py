@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlens.operators.warehouse import bin_movements
 from chainlens.sources.stages import new_run_dir
 from chainlens.sources.tables import table_path
-from chainlens.streaming.sinks import changelog_writer, latest_by_key, read_stream, run_available
+from chainlens.streaming.sinks import (
+    changelog_writer,
+    latest_by_key,
+    read_stream,
+    run_available,
+    state_partitions,
+)
 
 KEYS = ("product_id", "location_id")
 
@@ -37,6 +43,8 @@ def stock_movement_stream(
     run_available(
         moves.writeStream.outputMode("update").foreachBatch(changelog_writer(table)),
         f"{out_dir}/_checkpoint/bin_movements",
+        spark,
+        state_partitions(spark, [source_path]),
     )
     return latest_by_key(spark, table, KEYS, schema)
 

@@ -36,6 +36,7 @@ from chainlens.streaming.sinks import (
     previous_snapshot,
     read_stream,
     run_available,
+    state_partitions,
 )
 
 MOMENTS = struct_of(
@@ -164,6 +165,8 @@ def vendor_lead_time_stream(
     run_available(
         events.writeStream.outputMode("append").foreachBatch(_snapshot_writer(spark, path)),
         f"{out_dir}/_checkpoint/seller_moments",
+        spark,
+        state_partitions(spark, [orders_path, items_path]),
     )
     return stats_from_moments(latest_snapshot(spark, path, MOMENTS))
 
