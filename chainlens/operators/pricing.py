@@ -44,7 +44,6 @@ from chainlens.operators.vendors import ranked
 
 PRICE_COMPETITORS = ("comp_1", "comp_2", "comp_3")
 FREIGHT_COMPETITORS = ("fp1", "fp2", "fp3")
-POSITIONS = ("Above Market", "At Market", "Below Market")
 
 SUMMARY_MEASURES = (
     "total_qty",

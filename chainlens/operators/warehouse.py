@@ -41,15 +41,6 @@ INVENTORY_COLUMNS = (
     "last_updated",
 )
 LOCATION_COLUMNS = ("location_id", "zone", "aisle", "rack", "shelf", "bin", "is_active")
-MOVEMENT_COLUMNS = (
-    "transaction_id",
-    "product_id",
-    "from_location_id",
-    "to_location_id",
-    "qty_changed",
-    "transaction_type",
-    "transaction_timestamp",
-)
 
 # Location names that are docks, not storage bins.
 DOCKS = ("SUPPLIER_DOCK", "RECEIVING_DOCK")

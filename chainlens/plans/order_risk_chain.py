@@ -102,10 +102,6 @@ def category_exposure_summary_job(
 # Reports composed lazily over the source tables.
 
 
-def order_risk_flags_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flags(spark, source_dir)
-
-
 def item_exposure_allocation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.allocate_exposure(
         _flags(spark, source_dir), _items(spark, source_dir), _catalog(spark, source_dir)

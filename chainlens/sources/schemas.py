@@ -114,7 +114,3 @@ def schema_of(table: str) -> StructType:
         return struct_of(_DDL[table])
     except KeyError:
         raise KeyError(f"unknown source table {table!r}; known: {', '.join(TABLES)}") from None
-
-
-def ddl_of(table: str) -> str:
-    return _DDL[table]

@@ -209,3 +209,13 @@ def test_stage_reports_round_trip(spark, data_root, scratch):
     assert back.count() == summary.count()
     top = back.first()
     assert top.stockout_exposure_usd == summary.agg(F.max("stockout_exposure_usd")).collect()[0][0]
+
+
+def test_staged_totals_agree_with_single_pass_totals(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    items, orders = vendor_chain._inputs(spark, src)
+    lead_times = v.delivery_lead_times(items, orders)
+    stats = v.vendor_lead_time_stats(lead_times)
+    staged = v.vendor_totals(lead_times, stats, vendor_chain.vendor_risk_summary_frame(spark, src)).collect()
+    single = vendor_chain.vendor_totals_report(spark, src).collect()
+    assert staged == single
