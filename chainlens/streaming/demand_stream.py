@@ -47,7 +47,7 @@ def monthly_demand_stream(
     schema = monthly.schema
     table = f"{out_dir}/monthly_category_demand"
     run_available(
-        monthly.writeStream.outputMode("update").foreachBatch(changelog_writer(table)),
+        monthly.writeStream.outputMode("update").foreachBatch(changelog_writer(table, keys=KEYS)),
         f"{out_dir}/_checkpoint/monthly_category_demand",
         spark,
         state_partitions(spark, [source_path]),

@@ -97,7 +97,7 @@ def order_flag_stream(
     schema = _flags_of_known_orders(state).schema
     run_available(
         state.writeStream.outputMode("update").foreachBatch(
-            changelog_writer(table, _flags_of_known_orders)
+            changelog_writer(table, _flags_of_known_orders, keys=["order_id"])
         ),
         f"{out_dir}/_checkpoint/flagged_orders",
         spark,

@@ -8,6 +8,11 @@ written with overwrite, so a batch replayed after a failure (Spark replays
 the same batch id with the same data) replaces its own output: results are
 exactly-once together with the query checkpoint.
 
+Every ``COMPACT_EVERY`` batches the current table is also written as a base
+``<path>_base/upto=<n>``; reading the current table then takes the newest
+base plus the batch folders after it, so reads stay proportional to the
+table and the recent changes rather than to the whole history.
+
 Small per-key summaries that must be merged with their previous value are
 instead written whole per batch; the next batch reads the newest committed
 snapshot before its own id (``previous_snapshot``).
@@ -27,6 +32,9 @@ from chainlens.sources.stages import path_exists, stage_exists
 from chainlens.sources.tables import nan_as_null
 
 _BATCH_DIR = re.compile(r"batch_id=(\d+)$")
+_BASE_DIR = re.compile(r"upto=(\d+)$")
+
+COMPACT_EVERY = 50
 
 
 def read_stream(
@@ -55,41 +63,74 @@ def batch_dir(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
+def base_dir(path: str, upto: int) -> str:
+    return f"{path.rstrip('/')}_base/upto={upto}"
+
+
 def changelog_writer(
-    path: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+    path: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    keys: Sequence[str] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's changed rows."""
+    """A ``foreachBatch`` function writing each batch's changed rows; with
+    ``keys``, every ``compact_every`` batches it also writes a base."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = prepare(batch) if prepare is not None else batch
         out.write.mode("overwrite").parquet(batch_dir(path, batch_id))
+        if keys is not None and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            current = latest_by_key(spark, path, keys, out.schema)
+            current.write.mode("overwrite").parquet(base_dir(path, batch_id))
 
     return write
 
 
-def committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the batch folders under ``path`` whose write committed."""
-    if not path_exists(spark, path):
+def _committed(spark: SparkSession, root_path: str, pattern: re.Pattern) -> list[int]:
+    if not path_exists(spark, root_path):
         return []
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
+    root = jvm.org.apache.hadoop.fs.Path(root_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     ids = []
     for status in fs.listStatus(root):
-        m = _BATCH_DIR.search(status.getPath().getName())
+        m = pattern.search(status.getPath().getName())
         if m and stage_exists(spark, status.getPath().toString()):
             ids.append(int(m.group(1)))
     return sorted(ids)
 
 
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batch folders under ``path`` whose write committed."""
+    return _committed(spark, path, _BATCH_DIR)
+
+
 def latest_by_key(
     spark: SparkSession, path: str, keys: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """The current table of a change log: the newest row of each key."""
-    if not committed_batches(spark, path):
-        return spark.createDataFrame([], schema)
+    """The current table of a change log: the newest row of each key, from
+    the newest committed base and the batches written after it."""
+    bases = _committed(spark, f"{path.rstrip('/')}_base", _BASE_DIR)
+    upto = bases[-1] if bases else -1
+    batches = [b for b in committed_batches(spark, path) if b > upto]
     with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
-    log = spark.read.schema(with_batch).parquet(path)
+    parts = []
+    if bases:
+        base = spark.read.schema(schema).parquet(base_dir(path, upto))
+        parts.append(base.withColumn("batch_id", F.lit(upto).cast("bigint")))
+    if batches:
+        log = (
+            spark.read.schema(with_batch)
+            .option("basePath", path)
+            .parquet(*[batch_dir(path, b) for b in batches])
+        )
+        parts.append(log.select(*with_batch.fieldNames()))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
     values = [c for c in schema.fieldNames() if c not in keys]
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_row")

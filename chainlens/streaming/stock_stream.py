@@ -41,7 +41,7 @@ def stock_movement_stream(
     table = f"{out_dir}/bin_movements"
     schema = moves.schema
     run_available(
-        moves.writeStream.outputMode("update").foreachBatch(changelog_writer(table)),
+        moves.writeStream.outputMode("update").foreachBatch(changelog_writer(table, keys=KEYS)),
         f"{out_dir}/_checkpoint/bin_movements",
         spark,
         state_partitions(spark, [source_path]),

@@ -120,3 +120,29 @@ def test_stock_movement_stream_counts_replays(spark, sf, scratch):
     got = stock_movement_stream(spark, folder, out, max_files_per_trigger=1)
     expected = bin_movements(_batch(spark, folder, "inventory_transactions"))
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_changelog_compaction_keeps_the_newest_row_per_key(spark, scratch):
+    import os
+
+    from chainlens.streaming.sinks import changelog_writer, latest_by_key
+
+    path = f"{scratch}/log"
+    schema = "k string, v long"
+    write = changelog_writer(path, keys=["k"], compact_every=2)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 3), (None, 9)],
+        [("b", 4)],
+        [("a", 5), (None, 10)],
+    ]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), i)
+    assert sorted(os.listdir(f"{path}_base")) == ["upto=2", "upto=4"]
+    current = latest_by_key(spark, path, ["k"], spark.createDataFrame([], schema).schema)
+    got = sorted(current.collect(), key=lambda r: (r.k is None, r.k or ""))
+    assert [tuple(r) for r in got] == [("a", 5), ("b", 4), ("c", 3), (None, 10)]
+    write(spark.createDataFrame(batches[4], schema), 4)
+    again = latest_by_key(spark, path, ["k"], spark.createDataFrame([], schema).schema)
+    assert sorted(again.collect(), key=lambda r: (r.k is None, r.k or "")) == got
