@@ -3,12 +3,13 @@
 Items may arrive before or after their order, and rows late or twice.
 Both streams are deduplicated in Spark's state store (items on
 (order_id, order_item_id), orders on order_id); orders are reduced to the
-delivered ones with a lead time in range; then two inner stream-stream
-joins on order_id emit, exactly once each,
+delivered ones with a lead time in range; then one inner stream-stream join
+on order_id emits, exactly once each,
 
 * every lead-time row (an item joined to its timed order), and
 * every (seller, order) pair, from items deduplicated on (order_id,
-  seller_id) - so a seller's distinct-order count is a plain count.
+  seller_id) and unioned into the item side - so a seller's distinct-order
+  count is a plain count.
 
 A join may not be followed by an aggregation in a streaming query, so each
 micro-batch folds its rows into per-seller mergeable moments - row count,
@@ -45,27 +46,26 @@ MOMENTS = struct_of(
 
 
 def lead_time_events(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Lead-time rows and (seller, order) pairs as one stream of events."""
-    unique_items = items.select(*v.ITEM_COLUMNS).dropDuplicates(["order_id", "order_item_id"])
+    """Lead-time rows and (seller, order) pairs as one stream of events.
+
+    Item rows (deduplicated on order_id, order_item_id) and seller-order
+    pairs (deduplicated on order_id, seller_id) are unioned into one item
+    side, so a single stream-stream join with the timed orders emits both,
+    each exactly once, whichever side arrives first.
+    """
+    rows = items.select(*v.ITEM_COLUMNS).dropDuplicates(["order_id", "order_item_id"]).select(
+        "order_id", "seller_id", F.lit("row").alias("kind")
+    )
+    pairs = items.select("order_id", "seller_id").dropDuplicates(["order_id", "seller_id"]).select(
+        "order_id", "seller_id", F.lit("pair").alias("kind")
+    )
+    item_side = rows.unionByName(pairs).filter(F.col("seller_id").isNotNull())
     timed = v.with_lead_time(
         orders.select(*v.ORDER_TIME_COLUMNS).dropDuplicates(["order_id"])
     ).select("order_id", "vlt_days", "on_time")
-    rows = unique_items.filter(F.col("seller_id").isNotNull()).join(timed, "order_id").select(
-        "seller_id", "order_id", "vlt_days", "on_time", F.lit("row").alias("kind")
-    )
-    pairs = (
-        items.select("order_id", "seller_id")
-        .filter(F.col("seller_id").isNotNull())
-        .dropDuplicates(["order_id", "seller_id"])
-        .join(timed.select("order_id"), "order_id")
-        .select(
-            "seller_id", "order_id",
-            F.lit(None).cast("double").alias("vlt_days"),
-            F.lit(None).cast("boolean").alias("on_time"),
-            F.lit("pair").alias("kind"),
-        )
+    return item_side.join(timed, "order_id").select(
+        "seller_id", "order_id", "vlt_days", "on_time", "kind"
     )
-    return rows.unionByName(pairs)
 
 
 def batch_moments(events: DataFrame) -> DataFrame:
