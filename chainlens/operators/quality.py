@@ -3,9 +3,10 @@
 The report has exactly one row per (table, rule), with the number of
 violating rows (0 if none), so it can be compared run over run.
 
-Scale notes: each table is scanned once for its row-level rules (one
-aggregate with a conditional count per rule over the distinct rows), and
-the "unknown order" rules are anti-joins against the distinct order ids.
+Scale notes: per table, one aggregate over its distinct rows gives the
+distinct count and a conditional count per rule, and a plain count gives
+the total (repeated rows are the difference); the "unknown order" rules are
+anti-joins against the distinct order ids.
 """
 
 from __future__ import annotations
@@ -50,11 +51,17 @@ def order_data_quality_report(
     """
     order_ids = orders.select("order_id").distinct()
 
-    def repeated(df: DataFrame) -> DataFrame:
+    def checked(df: DataFrame, rules: dict) -> DataFrame:
+        """One row: repeated rows (all rows minus distinct rows) and the
+        count of distinct rows breaking each rule, from one aggregate over
+        the distinct rows."""
         total = df.agg(F.count(F.lit(1)).alias("_all"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+        distinct = df.distinct().agg(
+            F.count(F.lit(1)).alias("_distinct"),
+            *[count_where(cond).alias(name) for name, cond in rules.items()],
+        )
         return with_totals(total, distinct).select(
-            (F.col("_all") - F.col("_distinct")).alias("repeated_row")
+            (F.col("_all") - F.col("_distinct")).alias("repeated_row"), *rules
         )
 
     def unknown(df: DataFrame) -> DataFrame:
@@ -65,35 +72,24 @@ def order_data_quality_report(
     purchased = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     lead_days = F.timestamp_diff("MICROSECOND", purchased, delivered) / F.lit(MICROS_PER_DAY)
-    order_checks = orders.distinct().agg(
-        count_where(delivered < purchased).alias("delivered_before_purchase"),
-        count_where(lead_days > max_lead_days).alias("lead_time_over_200_days"),
-        count_where((F.col("order_status") == "delivered") & delivered.isNull()).alias(
-            "delivered_without_time"
-        ),
-    )
-    item_checks = order_items.distinct().agg(
-        count_where(F.col("price").isNull()).alias("null_price"),
-        count_where(F.col("seller_id").isNull()).alias("null_seller"),
-    )
-    review_checks = order_reviews.distinct().agg(
-        count_where(F.col("review_score").isNull()).alias("null_score")
-    )
+    order_rules = {
+        "delivered_before_purchase": delivered < purchased,
+        "lead_time_over_200_days": lead_days > max_lead_days,
+        "delivered_without_time": (F.col("order_status") == "delivered") & delivered.isNull(),
+    }
+    item_rules = {
+        "null_price": F.col("price").isNull(),
+        "null_seller": F.col("seller_id").isNull(),
+    }
+    review_rules = {"null_score": F.col("review_score").isNull()}
 
     parts = [
-        _rows("shop_orders", repeated(orders), ["repeated_row"]),
-        _rows(
-            "shop_orders",
-            order_checks,
-            ["delivered_before_purchase", "lead_time_over_200_days", "delivered_without_time"],
-        ),
-        _rows("order_items", repeated(order_items), ["repeated_row"]),
+        _rows("shop_orders", checked(orders, order_rules), ["repeated_row", *order_rules]),
+        _rows("order_items", checked(order_items, item_rules), ["repeated_row", *item_rules]),
         _rows("order_items", unknown(order_items), ["unknown_order"]),
-        _rows("order_items", item_checks, ["null_price", "null_seller"]),
-        _rows("order_reviews", repeated(order_reviews), ["repeated_row"]),
+        _rows("order_reviews", checked(order_reviews, review_rules), ["repeated_row", *review_rules]),
         _rows("order_reviews", unknown(order_reviews), ["unknown_order"]),
-        _rows("order_reviews", review_checks, ["null_score"]),
-        _rows("order_payments", repeated(order_payments), ["repeated_row"]),
+        _rows("order_payments", checked(order_payments, {}), ["repeated_row"]),
         _rows("order_payments", unknown(order_payments), ["unknown_order"]),
     ]
     out = parts[0]
