@@ -214,10 +214,12 @@ def exposure_summary(
 
 
 def seller_risk_summary(allocated: DataFrame) -> DataFrame:
+    """Exposure summary per seller (NULL sellers left out)."""
     return exposure_summary(allocated, "seller_id")
 
 
 def category_risk_summary(allocated: DataFrame) -> DataFrame:
+    """Exposure summary per product category (items without a category left out)."""
     return exposure_summary(allocated, "product_category_name")
 
 
@@ -278,6 +280,7 @@ def tier_distribution(summary: DataFrame) -> DataFrame:
 
 
 def top_risk_sellers(summary: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` sellers with the most allocated exposure, ties by seller_id."""
     return ranked(
         summary,
         [F.col("total_exposure_usd").desc_nulls_last(), F.col("seller_id").asc()],
@@ -287,6 +290,7 @@ def top_risk_sellers(summary: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_risk_categories(summary: DataFrame, n: int = 15, include=None) -> DataFrame:
+    """The ``n`` categories with the most allocated exposure, optionally among ``include``."""
     if include is not None:
         summary = summary.filter(F.col("product_category_name").isin(list(include)))
     return ranked(
@@ -298,6 +302,7 @@ def top_risk_categories(summary: DataFrame, n: int = 15, include=None) -> DataFr
 
 
 def seller_risk_quadrant(summary: DataFrame) -> DataFrame:
+    """Points for the risk-rate versus volume chart; every seller kept."""
     return summary.select("seller_id", "risk_rate", "total_orders", "total_exposure_usd", "risk_tier")
 
 

@@ -178,6 +178,7 @@ def price_gap_profile(enriched: DataFrame) -> DataFrame:
 
 
 def price_position_counts(enriched: DataFrame) -> DataFrame:
+    """Price records per market position."""
     return enriched.groupBy("price_position").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -224,6 +225,7 @@ def correlation_ranking(category_summary: DataFrame) -> DataFrame:
 
 
 def top_products(product_summary: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest revenue, ties by product_id."""
     return ranked(
         product_summary,
         [F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc()],

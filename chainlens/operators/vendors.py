@@ -401,6 +401,7 @@ def top_vendors(summary: DataFrame, by: str, n: int = 5) -> DataFrame:
 
 
 def top_vendors_by_exposure(summary: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` sellers with the highest stock-out exposure (NULL last)."""
     return ranked(
         summary,
         [F.col("stockout_exposure_usd").desc_nulls_last(), F.col("seller_id").asc()],
@@ -411,6 +412,7 @@ def top_vendors_by_exposure(summary: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_vendors_by_reorder_point(reorder: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` sellers with the highest reorder points."""
     return ranked(
         reorder,
         [F.col("reorder_point_units").desc_nulls_last(), F.col("seller_id").asc()],

@@ -477,6 +477,7 @@ def slotting_recommendations(catalog: DataFrame, inventory: DataFrame) -> DataFr
 
 
 def warehouse_kpis(catalog: DataFrame, inventory: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row: catalog SKUs, units on hand and critical alerts."""
     skus = catalog.agg(F.count(F.lit(1)).alias("total_skus"))
     on_hand = inventory.agg(F.coalesce(F.sum("qty_on_hand"), F.lit(0)).alias("total_on_hand"))
     critical = alerts.agg(
@@ -486,6 +487,7 @@ def warehouse_kpis(catalog: DataFrame, inventory: DataFrame, alerts: DataFrame)
 
 
 def catalog_preview(catalog: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` catalog SKUs with the smallest product_id and their thresholds."""
     return (
         catalog.select("product_id", "product_category_name", "product_weight_g", "reorder_point", "safety_stock")
         .orderBy(F.col("product_id").asc_nulls_last())
@@ -497,6 +499,7 @@ def catalog_preview(catalog: DataFrame, n: int = 10) -> DataFrame:
 
 
 def normalized_type() -> Column:
+    """The movement type trimmed and upper-cased."""
     return F.upper(F.trim(F.col("transaction_type")))
 
 

@@ -103,62 +103,76 @@ def category_exposure_summary_job(
 
 
 def item_exposure_allocation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item rows with their order's exposure allocated by price share."""
     return r.allocate_exposure(
         _flags(spark, source_dir), _items(spark, source_dir), _catalog(spark, source_dir)
     )
 
 
 def seller_risk_summary_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seller exposure summary as one lazy plan."""
     return r.seller_risk_summary(item_exposure_allocation_report(spark, source_dir))
 
 
 def category_risk_summary_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category exposure summary as one lazy plan."""
     return r.category_risk_summary(item_exposure_allocation_report(spark, source_dir))
 
 
 def order_risk_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline order-risk figures over the flagged orders."""
     return r.order_risk_kpis(_flags(spark, source_dir))
 
 
 def risk_reason_breakdown_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flagged orders and exposure for each risk reason."""
     return r.risk_reason_breakdown(_flags(spark, source_dir))
 
 
 def seller_tier_distribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers and exposure per risk tier, with a total row."""
     return r.tier_distribution(seller_risk_summary_frame(spark, source_dir))
 
 
 def category_tier_distribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories and exposure per risk tier, with a total row."""
     return r.tier_distribution(category_risk_summary_frame(spark, source_dir))
 
 
 def top_risk_sellers_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten sellers with the most allocated exposure."""
     return r.top_risk_sellers(seller_risk_summary_frame(spark, source_dir))
 
 
 def top_risk_categories_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen categories with the most allocated exposure."""
     return r.top_risk_categories(category_risk_summary_frame(spark, source_dir))
 
 
 def seller_risk_quadrant_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-seller points for the order-risk scatter chart."""
     return r.seller_risk_quadrant(seller_risk_summary_frame(spark, source_dir))
 
 
 def category_exposure_english_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category summary with English category names."""
     translation = read_source(spark, source_dir, "category_translation")
     return r.translate_categories(category_risk_summary_frame(spark, source_dir), translation)
 
 
 def monthly_order_exposure_trend_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, flagged orders and exposure with its moving average."""
     return r.monthly_order_exposure_trend(_flags(spark, source_dir))
 
 
 def state_order_risk_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller order risk summed by seller state."""
     sellers = read_source(spark, source_dir, "sellers", ["seller_id", "seller_state"])
     return r.state_order_risk(seller_risk_summary_frame(spark, source_dir), sellers)
 
 
 def seller_risk_scorecard_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead-time risk and order risk side by side per seller, with state."""
     sellers = read_source(spark, source_dir, "sellers", ["seller_id", "seller_state"])
     return r.seller_risk_scorecard(
         vendor_risk_summary_frame(spark, source_dir),

@@ -72,25 +72,31 @@ def product_price_summary_job(
 
 
 def price_gap_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row profile of the competitor price gap."""
     return p.price_gap_profile(_summary_input(spark, source_dir))
 
 
 def price_position_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price records per market position."""
     return p.price_position_counts(_summary_input(spark, source_dir))
 
 
 def pricing_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline pricing figures."""
     enriched = _summary_input(spark, source_dir)
     return p.pricing_kpis(p.category_price_summary(enriched), p.product_price_summary(enriched))
 
 
 def price_position_by_category_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market position counts per category in long form."""
     return p.price_position_by_category(p.category_price_summary(_summary_input(spark, source_dir)))
 
 
 def correlation_ranking_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories ranked by price-volume correlation."""
     return p.correlation_ranking(p.category_price_summary(_summary_input(spark, source_dir)))
 
 
 def top_products_by_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue."""
     return p.top_products(p.product_price_summary(_summary_input(spark, source_dir)))

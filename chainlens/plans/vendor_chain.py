@@ -120,6 +120,7 @@ def vendor_risk_summary_job(
 
 
 def delivery_lead_times_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item-level lead times and on-time flags of delivered units."""
     items, orders = _inputs(spark, source_dir)
     return v.delivery_lead_times(items, orders)
 
@@ -135,28 +136,34 @@ def vendor_risk_summary_frame(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def top_vendors_by_exposure_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten sellers with the highest stock-out exposure."""
     return v.top_vendors_by_exposure(vendor_risk_summary_frame(spark, source_dir))
 
 
 def top_vendors_by_reorder_point_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five sellers with the highest reorder points."""
     return v.top_vendors_by_reorder_point(vendor_risk_summary_frame(spark, source_dir))
 
 
 def vendor_totals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row run summary of the vendor chain."""
     profile = _profile(spark, source_dir)
     return v.totals_from_profile(profile, v.summary_from_profile(profile))
 
 
 def vendor_segment_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline vendor figures per risk tier."""
     return v.vendor_segment_kpis(vendor_risk_summary_frame(spark, source_dir))
 
 
 def exposure_by_state_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock-out exposure summed by seller state."""
     sellers = read_source(spark, source_dir, "sellers", ["seller_id", "seller_state"])
     return v.exposure_by_state(vendor_risk_summary_frame(spark, source_dir), sellers)
 
 
 def vendor_risk_quadrant_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-seller points for the variability-versus-volume chart."""
     return v.vendor_risk_quadrant(vendor_risk_summary_frame(spark, source_dir))
 
 
@@ -200,15 +207,18 @@ def export_vendor_reports(spark: SparkSession, out_dir: str, report_dir: str) ->
 
 
 def seller_monthly_lead_time_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly lead time and on-time rate per seller."""
     return v.seller_monthly_lead_time(delivery_lead_times_report(spark, source_dir))
 
 
 def category_lead_time_risk_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead-time statistics per product category."""
     catalog = read_source(spark, source_dir, "product_catalog", ["product_id", "product_category_name"])
     return v.category_lead_time_risk(delivery_lead_times_report(spark, source_dir), catalog)
 
 
 def vendor_lead_time_quantiles_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th-percentile lead time per eligible seller."""
     lead_times = delivery_lead_times_report(spark, source_dir)
     eligible = v.eligible_vendors(v.vendor_lead_time_stats(lead_times))
     return v.vendor_lead_time_quantiles(lead_times, eligible)

@@ -150,11 +150,13 @@ def _wh(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, Dat
 
 
 def inventory_constraint_violations_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock balance rows breaking key, quantity or reference rules."""
     inventory, catalog, locations = _wh(spark, source_dir)
     return w.inventory_constraint_violations(inventory, catalog, locations)
 
 
 def inventory_balances_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live stock balances of known SKUs in known bins."""
     inventory, catalog, locations = _wh(spark, source_dir)
     return w.inventory_balances(inventory, catalog, locations)
 
@@ -179,6 +181,7 @@ def replenishment_alerts_job(
 
 
 def replenishment_worklist_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKUs needing replenishment, most depleted first."""
     inventory, catalog, _ = _wh(spark, source_dir)
     return w.replenishment_worklist(w.replenishment_alerts(catalog, inventory))
 
@@ -192,20 +195,24 @@ def abc_classification_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def slotting_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ABC classes with slotting advice per stocked SKU."""
     inventory, catalog, _ = _wh(spark, source_dir)
     return w.slotting_recommendations(catalog, inventory)
 
 
 def warehouse_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse overview figures."""
     inventory, catalog, _ = _wh(spark, source_dir)
     return w.warehouse_kpis(catalog, inventory, w.replenishment_alerts(catalog, inventory))
 
 
 def catalog_preview_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten catalog SKUs by product_id."""
     return w.catalog_preview(read_source(spark, source_dir, "product_catalog"))
 
 
 def stock_ledger_reconciliation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recorded stock against the net of logged movements per bin."""
     return w.stock_ledger_reconciliation(
         read_source(spark, source_dir, BALANCES, ["product_id", "location_id", "qty_on_hand"]),
         read_source(spark, source_dir, MOVEMENTS),
@@ -213,6 +220,7 @@ def stock_ledger_reconciliation_report(spark: SparkSession, source_dir: str) ->
 
 
 def movement_daily_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movements and quantity per day and type."""
     return w.movement_daily_summary(read_source(spark, source_dir, MOVEMENTS))
 
 

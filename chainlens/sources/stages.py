@@ -39,6 +39,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (file or folder)."""
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -54,6 +55,7 @@ def write_stage(df: DataFrame, path: str) -> None:
 
 
 def append_stage(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet table at ``path``."""
     df.write.mode("append").parquet(path)
 
 

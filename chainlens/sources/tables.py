@@ -17,6 +17,7 @@ from chainlens.sources.schemas import schema_of
 
 
 def table_path(source_dir: str, table: str) -> str:
+    """The Parquet path of ``table`` under ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 

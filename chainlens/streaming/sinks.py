@@ -60,10 +60,12 @@ def read_stream(
 
 
 def batch_dir(path: str, batch_id: int) -> str:
+    """The folder of one micro-batch's output."""
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
 def base_dir(path: str, upto: int) -> str:
+    """The folder of the base written after batch ``upto``."""
     return f"{path.rstrip('/')}_base/upto={upto}"
 
 
@@ -149,6 +151,7 @@ def previous_snapshot(
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest committed snapshot (empty if none)."""
     ids = committed_batches(spark, path)
     if not ids:
         return spark.createDataFrame([], schema)

@@ -50,6 +50,7 @@ def stock_movement_stream(
 
 
 def stock_movement_stream_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the movement log of ``source_dir`` into a fresh run folder."""
     return stock_movement_stream(
         spark,
         table_path(source_dir, "inventory_transactions"),

@@ -172,6 +172,7 @@ def vendor_lead_time_stream(
 
 
 def vendor_lead_time_stream_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the order and item tables of ``source_dir`` into a fresh run folder."""
     return vendor_lead_time_stream(
         spark,
         table_path(source_dir, "shop_orders"),
