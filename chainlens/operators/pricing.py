@@ -115,12 +115,28 @@ def enrich_prices(retail_prices: DataFrame, columns: tuple[str, ...] | None = No
     )
 
 
-def _summary_aggs() -> list:
-    qty = F.col("qty")
+def correlation_expr(min_rows: int = 5):
+    """Aggregate: Pearson r of unit_price and qty over complete pairs, 3 dp;
+    NULL with under ``min_rows`` rows (all rows count), under 2 distinct
+    prices (tested as min < max) or constant quantity."""
     price = F.col("unit_price")
+    enough = (F.count(F.lit(1)) >= min_rows) & (F.min(price) < F.max(price))
+    return F.when(enough, round_half_even(pearson("qty", "unit_price"), 3))
+
+
+def price_volume_correlation(enriched: DataFrame, by: str, min_rows: int = 5) -> DataFrame:
+    """Price-volume correlation per non-NULL ``by`` value."""
+    return (
+        enriched.filter(F.col(by).isNotNull())
+        .groupBy(by)
+        .agg(correlation_expr(min_rows).alias("price_volume_correlation"))
+    )
+
+
+def _summary_aggs(min_rows: int = 5) -> list:
+    qty = F.col("qty")
     position = F.col("price_position")
     total_qty = F.sum(qty)
-    enough = (F.count(F.lit(1)) >= 5) & (F.min(price) < F.max(price))
     return [
         total_qty.alias("total_qty"),
         round_half_even(exact_sum("revenue"), 2).alias("total_revenue"),
@@ -131,7 +147,7 @@ def _summary_aggs() -> list:
         count_where(position == "Above Market").alias("above_market_count"),
         count_where(position == "At Market").alias("at_market_count"),
         count_where(position == "Below Market").alias("below_market_count"),
-        F.when(enough, round_half_even(pearson(qty, price), 3)).alias("price_volume_correlation"),
+        correlation_expr(min_rows).alias("price_volume_correlation"),
         round_half_even(exact_mean("product_score"), 2).alias("avg_product_score"),
         round_half_even(F.avg("customers"), 2).alias("avg_customers"),
         F.when(
@@ -155,10 +171,12 @@ def category_price_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
-def product_price_summary(enriched: DataFrame) -> DataFrame:
-    """The 14 measures per product, then the category of its earliest
-    (year, month) row."""
-    first_category = F.min_by("product_category_name", F.struct("year", "month"))
+def product_price_summary(
+    enriched: DataFrame, order_by: tuple[str, ...] = ("year", "month")
+) -> DataFrame:
+    """The 14 measures per product, then the category of its first row in
+    ``order_by`` order (by default the earliest year and month)."""
+    first_category = F.min_by("product_category_name", F.struct(*order_by))
     return (
         enriched.filter(F.col("product_id").isNotNull())
         .groupBy("product_id")

@@ -102,3 +102,14 @@ def test_summary_job_needs_enriched_stage(spark, data_root, scratch):
     products = spark.read.parquet(f"{scratch}/product_price_summary")
     assert categories.count() > 0 and products.count() > 0
     assert products.agg(F.sum("record_count")).collect()[0][0] == enriched.count()
+
+
+def test_standalone_correlation_matches_summary(spark, data_root):
+    from chainlens.sources.tables import read_source
+
+    enriched = p.enrich_prices(read_source(spark, f"{data_root}/sf0.01", "retail_prices"))
+    alone = {r[0]: r[1] for r in p.price_volume_correlation(enriched, "product_category_name").collect()}
+    summary = {r.product_category_name: r.price_volume_correlation for r in p.category_price_summary(enriched).collect()}
+    assert alone == summary
+    strict = p.price_volume_correlation(enriched, "product_id", min_rows=1000)
+    assert strict.filter(F.col("price_volume_correlation").isNotNull()).count() == 0
