@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.checks import require_columns
 from chainlens.functions.numeric import (
     count_where,
     exact_mean,
@@ -45,6 +46,7 @@ DAILY_DEMAND_COLUMNS = (
 
 def distinct_daily_demand(sales: DataFrame) -> DataFrame:
     """The panel projected to the demand columns, identical repeats removed."""
+    require_columns(sales, DAILY_DEMAND_COLUMNS, "distinct_daily_demand")
     return sales.select(*DAILY_DEMAND_COLUMNS).distinct()
 
 

@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.checks import require_columns
 from chainlens.functions.numeric import (
     EXACT_SUM_TYPE,
     count_where,
@@ -66,11 +67,13 @@ CANCELED_STATUSES = ("canceled", "unavailable")
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per order (rows equal on order_id are copies)."""
+    require_columns(orders, ORDER_COLUMNS, "distinct_orders")
     return orders.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
 
 
 def worst_review(order_reviews: DataFrame) -> DataFrame:
     """Lowest non-NULL review score per order (repeats do not change a minimum)."""
+    require_columns(order_reviews, ("order_id", "review_score"), "worst_review")
     return order_reviews.groupBy("order_id").agg(
         F.min("review_score").cast("double").alias("review_score")
     )
@@ -79,6 +82,9 @@ def worst_review(order_reviews: DataFrame) -> DataFrame:
 def order_payment_totals(order_payments: DataFrame) -> DataFrame:
     """Sum of non-NULL payment values per order over distinct
     (order_id, payment_sequential) payments; NULL when all are NULL."""
+    require_columns(
+        order_payments, ("order_id", "payment_sequential", "payment_value"), "order_payment_totals"
+    )
     payments = order_payments.select("order_id", "payment_sequential", "payment_value").dropDuplicates(
         ["order_id", "payment_sequential"]
     )
@@ -137,6 +143,7 @@ def order_risk_flags(
 
 def distinct_items(order_items: DataFrame) -> DataFrame:
     """Item rows projected to the allocation columns, copies removed."""
+    require_columns(order_items, ITEM_COLUMNS, "distinct_items")
     return order_items.select(*ITEM_COLUMNS).distinct()
 
 

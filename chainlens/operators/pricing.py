@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.functions.checks import require_columns
 from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import (
     count_where,
@@ -109,6 +110,7 @@ def enrich_prices(retail_prices: DataFrame, columns: tuple[str, ...] | None = No
     """Distinct panel rows with price and freight position and revenue
     (the stated total price, not recomputed).  Input columns are kept, or
     only ``columns`` (which must include the panel key) when given."""
+    require_columns(retail_prices, columns or SUMMARY_INPUT_COLUMNS, "enrich_prices")
     panel = retail_prices.select(*columns) if columns is not None else retail_prices
     return freight_position(price_position(panel.distinct())).withColumn(
         "revenue", F.col("total_price")

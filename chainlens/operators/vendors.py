@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.checks import require_columns
 from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import (
     count_where,
@@ -82,6 +83,7 @@ MICROS_PER_DAY = 86_400_000_000.0
 
 def distinct_items(order_items: DataFrame) -> DataFrame:
     """Item rows projected to the columns the vendor chain uses, copies removed."""
+    require_columns(order_items, ITEM_COLUMNS, "distinct_items")
     return order_items.select(*ITEM_COLUMNS).distinct()
 
 
@@ -91,6 +93,7 @@ def distinct_order_times(orders: DataFrame) -> DataFrame:
     Rows equal on order_id are copies, so keeping one per order_id is exact;
     grouping on order_id also leaves the rows partitioned for the join.
     """
+    require_columns(orders, ORDER_TIME_COLUMNS, "distinct_order_times")
     return orders.select(*ORDER_TIME_COLUMNS).dropDuplicates(["order_id"])
 
 

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.functions.checks import require_columns
 from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import count_where, round_half_up
 from chainlens.functions.ordering import assign_ids, number_rows, running_total
@@ -366,6 +367,7 @@ def pick_list(
 
 def stock_by_sku(inventory: DataFrame) -> DataFrame:
     """Per product: on-hand, allocated and available totals over its rows."""
+    require_columns(inventory, ("product_id", "qty_on_hand", "qty_allocated"), "stock_by_sku")
     both = F.col("qty_on_hand").isNotNull() & F.col("qty_allocated").isNotNull()
     return inventory.groupBy("product_id").agg(
         F.sum("qty_on_hand").alias("_on_hand"),
@@ -509,6 +511,12 @@ def bin_movements(transactions: DataFrame, docks: Sequence[str] = DOCKS) -> Data
     Inbound counts every movement into a bin (a signed CYCLE_COUNT adds its
     quantity); outbound counts PICK and TRANSFER out of a bin.
     """
+    require_columns(
+        transactions,
+        ("product_id", "from_location_id", "to_location_id", "qty_changed", "transaction_type"),
+        "bin_movements",
+    )
+
     def is_bin(c: Column) -> Column:
         return c.isNotNull() & ~c.isin(*docks)
 

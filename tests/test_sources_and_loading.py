@@ -109,3 +109,11 @@ def test_nan_is_read_as_null(spark, scratch):
     ).write.parquet(path)
     values = sorted((r.payment_value is None, r.payment_value) for r in read_table(spark, path, "order_payments").collect())
     assert values == [(False, 5.0), (True, None)]
+
+
+def test_missing_columns_are_named(spark):
+    from chainlens.functions.checks import MissingColumnsError
+
+    items = spark.createDataFrame([("o1", 1, "p", 2.0)], "order_id string, order_item_id long, product_id string, price double")
+    with pytest.raises(MissingColumnsError, match="distinct_items needs column\\(s\\) seller_id"):
+        v.distinct_items(items)
