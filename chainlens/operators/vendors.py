@@ -504,21 +504,26 @@ def category_lead_time_risk(lead_times: DataFrame, catalog: DataFrame) -> DataFr
 
 
 def vendor_lead_time_quantiles(
-    lead_times: DataFrame, eligible: DataFrame, accuracy: int = 10_000
+    lead_times: DataFrame, min_orders: int = 3, accuracy: int = 10_000
 ) -> DataFrame:
     """Median and 90th percentile lead time per eligible seller.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per seller, so
-    a very large seller is summarised in pieces across tasks.  Its rank
+    One aggregate gives each seller's distinct orders (for eligibility), its
+    row count and a ``percentile_approx`` summary.  The summary is mergeable,
+    so a very large seller is summarised in pieces across tasks; its rank
     error is at most n / accuracy rows: exact for sellers with up to
     accuracy / 100 rows and within 1% of n beyond.
     """
     q = F.percentile_approx("vlt_days", [0.5, 0.9], accuracy)
     per_seller = (
         lead_times.filter(F.col("seller_id").isNotNull())
-        .join(eligible.select("seller_id"), "seller_id", "left_semi")
         .groupBy("seller_id")
-        .agg(F.count(F.lit(1)).alias("item_rows"), q.alias("_q"))
+        .agg(
+            F.countDistinct("order_id").alias("_orders"),
+            F.count(F.lit(1)).alias("item_rows"),
+            q.alias("_q"),
+        )
+        .filter(F.col("_orders") >= min_orders)
     )
     return per_seller.select(
         "seller_id",

@@ -219,6 +219,4 @@ def category_lead_time_risk_report(spark: SparkSession, source_dir: str) -> Data
 
 def vendor_lead_time_quantiles_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and 90th-percentile lead time per eligible seller."""
-    lead_times = delivery_lead_times_report(spark, source_dir)
-    eligible = v.eligible_vendors(v.vendor_lead_time_stats(lead_times))
-    return v.vendor_lead_time_quantiles(lead_times, eligible)
+    return v.vendor_lead_time_quantiles(delivery_lead_times_report(spark, source_dir))

@@ -127,9 +127,12 @@ def test_risk_tier_bounds_are_strict(spark):
 
 def test_quantiles_are_exact_for_small_sellers(spark):
     rows = [("s", f"o{i}", float(x)) for i, x in enumerate([5, 1, 9, 3, 7, 2, 8, 4, 6, 10])]
+    rows += [("few", "o1", 1.0), ("few", "o2", 2.0)]
     lt = spark.createDataFrame(rows, "seller_id string, order_id string, vlt_days double")
-    eligible = spark.createDataFrame([("s",)], "seller_id string")
-    row = v.vendor_lead_time_quantiles(lt, eligible).collect()[0]
+    out = v.vendor_lead_time_quantiles(lt).collect()
+    assert [r.seller_id for r in out] == ["s"]
+    row = out[0]
+    rows = rows[:10]
     values = sorted(x for _, _, x in rows)
     n = len(values)
     assert row.item_rows == n
@@ -144,8 +147,7 @@ def test_quantiles_stay_within_rank_bounds_for_large_sellers(spark):
         F.col("id").cast("string").alias("order_id"),
         ((F.col("id") * 7919) % n).cast("double").alias("vlt_days"),
     )
-    eligible = spark.createDataFrame([("big",)], "seller_id string")
-    row = v.vendor_lead_time_quantiles(lt, eligible).collect()[0]
+    row = v.vendor_lead_time_quantiles(lt).collect()[0]
     for q, value in ((0.5, row.vlt_p50_days), (0.9, row.vlt_p90_days)):
         rank = value + 1  # values are 0..n-1, each once
         assert math.floor(q * n - 0.01 * n) <= rank <= math.ceil(q * n + 0.01 * n)
