@@ -277,13 +277,22 @@ def risk_reason_breakdown(flagged: DataFrame) -> DataFrame:
 
 
 def tier_distribution(summary: DataFrame) -> DataFrame:
-    """Members and exposure per tier, plus a total row with a NULL tier."""
-    return summary.rollup("risk_tier").agg(
+    """Members and exposure per tier, plus a total row with a NULL tier.
+
+    The total is a global aggregate, so it is present (0 members) even when
+    the summary is empty.
+    """
+    measures = [
         F.count(F.lit(1)).alias("members"),
         round_half_even(F.coalesce(exact_sum("total_exposure_usd"), F.lit(0.0)), 2).alias(
             "total_exposure_usd"
         ),
+    ]
+    per_tier = summary.filter(F.col("risk_tier").isNotNull()).groupBy("risk_tier").agg(*measures)
+    total = summary.agg(*measures).select(
+        F.lit(None).cast("string").alias("risk_tier"), "members", "total_exposure_usd"
     )
+    return per_tier.unionByName(total)
 
 
 def top_risk_sellers(summary: DataFrame, n: int = 10) -> DataFrame:
