@@ -135,3 +135,13 @@ def test_summary_job_needs_flag_stage(spark, data_root, scratch):
     sellers = order_risk_chain.seller_exposure_summary_job(spark, f"{data_root}/sf0.001", scratch)
     assert sellers.count() > 0
     assert spark.read.parquet(f"{scratch}/category_risk_summary").count() > 0
+
+
+def test_tier_distribution_has_a_total_row_even_when_empty(spark):
+    empty = spark.createDataFrame([], "risk_tier string, total_exposure_usd double")
+    assert [tuple(r) for r in r.tier_distribution(empty).collect()] == [(None, 0, 0.0)]
+    summary = spark.createDataFrame(
+        [("High Risk", 1.005), ("High Risk", 2.0), ("Low Risk", 0.5)], "risk_tier string, total_exposure_usd double"
+    )
+    got = {x.risk_tier: (x.members, x.total_exposure_usd) for x in r.tier_distribution(summary).collect()}
+    assert got == {"High Risk": (2, 3.0), "Low Risk": (1, 0.5), None: (3, 3.5)}
