@@ -33,8 +33,12 @@ def running_total(
     ``order`` should be unique per row (end it with a key) so the total is
     well defined.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # range partitions; merged partitions stay contiguous, so partition ids
+    # still follow the order.
+    ranged = (
+        df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ).withColumn(_PART, F.spark_partition_id())
     ranged = ranged.withColumn("_rt_value", value)
     local_w = (
         Window.partitionBy(_PART)

@@ -9,7 +9,7 @@ rows = st.lists(st.tuples(st.integers(-5, 5), st.integers(0, 1000)), min_size=0,
 
 
 @settings(max_examples=8, deadline=None)
-@given(data=rows, partitions=st.integers(1, 6))
+@given(data=rows, partitions=st.one_of(st.none(), st.integers(1, 6)))
 def test_running_total_equals_single_partition_window(spark, data, partitions):
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(data)], "id long, k long, v long")
     order = [F.col("k").desc(), F.col("id").asc()]
