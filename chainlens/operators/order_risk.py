@@ -350,9 +350,8 @@ def monthly_order_exposure_trend(flagged: DataFrame, periods: int = 3) -> DataFr
         round_half_even(F.coalesce(exact_sum("exposure_usd"), F.lit(0.0)), 2).alias("exposure_usd"),
     )
     w = Window.orderBy("year_month").rowsBetween(-(periods - 1), Window.currentRow)
-    return monthly.withColumn(
-        "moving_avg_exposure_3mo", round_half_even(F.avg("exposure_usd").over(w), 2)
-    )
+    exact = F.avg(F.col("exposure_usd").cast(EXACT_SUM_TYPE)).over(w).cast("double")
+    return monthly.withColumn("moving_avg_exposure_3mo", round_half_even(exact, 2))
 
 
 def state_order_risk(seller_summary: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -514,7 +513,7 @@ WITH m AS (
          count(DISTINCT CASE WHEN is_risk_flag THEN order_id END)::BIGINT AS flagged_orders,
          round_even(coalesce(sum(exposure_usd), 0) * 100, 0) / 100 + 0.0 AS exposure_usd
   FROM (""" + ORDER_RISK_FLAGS_SQL + """) GROUP BY 1)
-SELECT *, round_even(avg(exposure_usd) OVER (ORDER BY year_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) * 100, 0) / 100 + 0.0
+SELECT *, round_even(avg(exposure_usd::DECIMAL(28,10)) OVER (ORDER BY year_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)::DOUBLE * 100, 0) / 100 + 0.0
           AS moving_avg_exposure_3mo
 FROM m
 """
