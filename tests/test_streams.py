@@ -58,9 +58,9 @@ def _rows(df, cols):
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-@pytest.fixture()
-def sf(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture(params=["sf0.001", "odd"])
+def sf(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def _batch(spark, folder, table):
