@@ -221,3 +221,12 @@ def test_staged_totals_agree_with_single_pass_totals(spark, data_root):
     staged = v.vendor_totals(lead_times, stats, vendor_chain.vendor_risk_summary_frame(spark, src)).collect()
     single = vendor_chain.vendor_totals_report(spark, src).collect()
     assert staged == single
+
+
+def test_reports_cover_only_committed_stages(spark, data_root, scratch):
+    import os
+
+    run = os.path.join(scratch, "run")
+    vendor_chain.vendor_lead_time_job(spark, f"{data_root}/sf0.001", run)
+    written = vendor_chain.export_vendor_reports(spark, run, os.path.join(scratch, "reports"))
+    assert [os.path.basename(p) for p in written] == ["vendor_lead_time"]

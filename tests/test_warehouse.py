@@ -195,3 +195,12 @@ def test_previews_are_heads_of_the_full_results(spark, data_root):
     assert [r.inventory_id for r in w.pick_list(inv, cat, loc, limit=50).collect()] == full_route[:50]
     ids = sorted(r.inventory_id for r in w.inventory_balances(inv, cat, loc).collect())
     assert [r.inventory_id for r in w.inventory_balances(inv, cat, loc, limit=10).collect()] == ids[:10]
+
+
+def test_receiving_needs_the_loaded_balance_table(spark, data_root, scratch):
+    import pytest
+
+    from chainlens.sources.stages import MissingStageError
+
+    with pytest.raises(MissingStageError, match="inventory_load_job"):
+        warehouse_jobs.receiving_log_job(spark, f"{data_root}/sf0.001", scratch)
