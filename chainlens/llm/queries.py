@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import suffix_tree_dedup
+from chainlens.llm import suffix_array_dedup, suffix_tree_dedup
 from chainlens.sources.tables import table_path
 
 
@@ -21,3 +21,9 @@ def passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the words left when 13-word passages of earlier documents are removed."""
     kept = suffix_tree_dedup.remove_repeated_passages(read_corpus(spark, source_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def byte_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the bytes left when 100-byte strings that stand earlier are removed."""
+    kept = suffix_array_dedup.remove_repeated_bytes(read_corpus(spark, source_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

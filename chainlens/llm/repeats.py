@@ -219,21 +219,15 @@ def compared(
 
 
 def copied(now: Lot, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Whole stretches as spans; their length is that of their content."""
+    """Whole stretches as spans."""
     if rows.any():
-        yield spans(now, np.flatnonzero(rows), now.start[rows], now.table["size"].to_numpy()[rows])
-
-
-def spans(now: Lot, rows: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
-    """Removal spans of ``rows``: start and length in units, packed into one number."""
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(now.doc[rows]),
-            pa.array(now.table["row_key"].to_numpy()[rows]),
-            pa.array((start.astype(np.int64) << 32) | length.astype(np.int64)),
-        ],
-        names=["doc", "row_key", "span"],
-    )
+        yield spans(*(now.table[c].to_numpy()[rows] for c in ("doc", "row_key", "start", "size")))
+
+
+def spans(doc: np.ndarray, row_key: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+    """Removal spans; start and length in units are packed into one number."""
+    packed = (start.astype(np.int64) << 32) | length.astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(row_key), pa.array(packed)], names=["doc", "row_key", "span"])
 
 
 def with_spans(rows: DataFrame, found: DataFrame) -> DataFrame:

@@ -62,7 +62,12 @@ def removal_spans(rows: DataFrame, window: int = WINDOW_WORDS, frequent: int = r
             begin = np.flatnonzero(new)
             end = np.r_[begin[1:], len(row)] - 1
             start = lot.start[row[begin]] + suffixes[begin] - unit.offsets[row[begin]]
-            yield repeats.spans(lot, row[begin], start, suffixes[end] - suffixes[begin] + window)
+            yield repeats.spans(
+                lot.doc[row[begin]],
+                lot.table["row_key"].to_numpy()[row[begin]],
+                start,
+                suffixes[end] - suffixes[begin] + window,
+            )
 
     return repeats.compared(repeats.repeated_stretches(rows, windows, frequent), later_copies, settle)
 
