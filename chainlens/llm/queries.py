@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import suffix_array_dedup, suffix_tree_dedup
+from chainlens.llm import piece_encoding, simhash_dedup, suffix_array_dedup, suffix_tree_dedup
 from chainlens.sources.tables import table_path
 
 
@@ -27,3 +28,24 @@ def byte_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the bytes left when 100-byte strings that stand earlier are removed."""
     kept = suffix_array_dedup.remove_repeated_bytes(read_corpus(spark, source_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Per document, the number and digest of its SentencePiece ids and the digest of the text decoded from them.
+
+    ``model_file`` defaults to the BPE model in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = piece_encoding.encode_and_decode(read_corpus(spark, source_dir), model_file)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the least id among its near-duplicates."""
+    grouped = simhash_dedup.group_near_duplicates(read_corpus(spark, source_dir))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
