@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import piece_encoding, simhash_dedup, suffix_array_dedup, suffix_tree_dedup
+from chainlens.llm import piece_encoding, quality_ledger, simhash_dedup, suffix_array_dedup, suffix_tree_dedup
 from chainlens.sources.tables import table_path
 
 
@@ -49,3 +49,19 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the least id among its near-duplicates."""
     grouped = simhash_dedup.group_near_duplicates(read_corpus(spark, source_dir))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its measurements and whether it passes the basic and the full quality policy."""
+    entries = quality_ledger.ledger(read_corpus(spark, source_dir))
+    return entries.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~quality_ledger.passes(F.col("failed"), "base-1")).alias("base_failed"),
+        quality_ledger.passes(F.col("failed"), "web-1").alias("kept"),
+        "failed",
+    )
