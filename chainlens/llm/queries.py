@@ -8,7 +8,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import piece_encoding, quality_ledger, simhash_dedup, suffix_array_dedup, suffix_tree_dedup
+from chainlens.llm import (
+    personal_data,
+    piece_encoding,
+    quality_ledger,
+    simhash_dedup,
+    suffix_array_dedup,
+    suffix_tree_dedup,
+    url_filters,
+)
 from chainlens.sources.tables import table_path
 
 
@@ -65,3 +73,23 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
         quality_ledger.passes(F.col("failed"), "web-1").alias("kept"),
         "failed",
     )
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page, its host, path and whether the URL rules allow it, under this or another address."""
+    return url_filters.judge_pages(read_corpus(spark, source_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, counts and places of its personal data."""
+    found = personal_data.find_personal_data(read_corpus(spark, source_dir))
+    counts = [
+        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+        for k, (name, *_) in enumerate(personal_data.KINDS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+        personal_data.listed(F.array_sort(F.concat("base", "more"))).alias("spans"),
+    )
