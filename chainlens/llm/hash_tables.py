@@ -33,7 +33,11 @@ def split_bits(df: DataFrame, column: str, bytes_per_range: int = 16 << 20) -> i
 
 
 def packed(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Sorted distinct keys and their counts as one row for each range that has any."""
+    """Sorted distinct keys and their counts as one row for each range that has any.
+
+    The keys' first bytes come first, then their second bytes and so on; sorted
+    keys agree in many of them, so the shuffle compresses them well.
+    """
     parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
     cuts = np.r_[0, np.flatnonzero(np.diff(parts)) + 1, len(keys)]
     pairs = [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
@@ -41,7 +45,7 @@ def packed(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             pa.array([int(parts[a]) for a, _ in pairs], pa.int32()),
-            pa.array([keys[a:b].tobytes() for a, b in pairs], pa.binary()),
+            pa.array([keys[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in pairs], pa.binary()),
             pa.array([bytes([small.itemsize]) + small[a:b].tobytes() for a, b in pairs], pa.binary()),
         ],
         names=["part", "keys", "counts"],
@@ -64,7 +68,8 @@ def counted(streams: Iterator[np.ndarray], bits: int) -> Iterator[pa.RecordBatch
 
 def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of one range, sorted, with their total counts."""
-    keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]])
+    planes = (np.frombuffer(k.as_py(), np.uint8).reshape(8, -1) for k in table["keys"])
+    keys = np.concatenate([np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in planes])
     counts = np.concatenate(
         [np.frombuffer(c, np.uint8 if c[0] == 1 else np.uint32, offset=1).astype(np.int64)
          for c in table["counts"].to_pylist()]
@@ -106,48 +111,69 @@ def map_array(folder: str, name: str, dtype: type) -> np.ndarray:
         return np.memmap(copy, dtype, "r") if copy.tell() else np.zeros(0, dtype)
 
 
-def build(
-    df: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], bits: int, least: int = 1
-) -> tuple[str, dict[int, int]]:
-    """Counts the keys that ``keys_of`` draws from ``df``; keeps those counted ``least`` times.
+def smallest(values: np.ndarray) -> np.ndarray:
+    """Counts in as few bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
-    Returns the folder of the arrays and the number of keys kept in each range
-    that has any: one number for each range, some hundred bytes a gigabyte.
+
+def store(rows: DataFrame, bits: int, least: int = 1) -> Lookup:
+    """Adds up packed counts and writes the keys counted ``least`` times or more.
+
+    The driver gets a few numbers for each range of keys, some hundred bytes a
+    gigabyte of text.
     """
-    folder = new_run_dir(df.sparkSession, "hash-table")
+    folder = new_run_dir(rows.sparkSession, "hash-table")
 
     def write(key, table):
         keys, counts = merged(table)
         keep = counts >= least
-        part = key[0].as_py()
-        write_array(folder, f"keys-{part}", keys[keep])
-        write_array(folder, f"counts-{part}", counts[keep].astype(np.uint32))
-        return pa.table({"part": pa.array([part], pa.int32()), "n": [int(keep.sum())]})
-
-    rows = (
-        df.mapInArrow(lambda batches: counted(keys_of(batches), bits), PACKED)
-        .groupBy("part")
-        .applyInArrow(write, "part int, n long")
-        .collect()
-    )
-    return folder, {r.part: r.n for r in rows}
+        keys, counts, part = keys[keep], counts[keep], key[0].as_py()
+        write_array(folder, f"keys-{part}", keys)
+        write_array(folder, f"counts-{part}", smallest(counts))
+        tally = np.bincount(np.minimum(counts, 5), minlength=6)
+        return pa.table(
+            {"part": pa.array([part], pa.int32()), "n": [len(keys)], "total": [int(counts.sum())], "tally": [tally[1:5].tolist()]}
+        )
+
+    found = rows.groupBy("part").applyInArrow(write, "part int, n long, total long, tally array<long>").collect()
+    tally = np.sum([r.tally for r in found], axis=0) if found else np.zeros(4, np.int64)
+    return Lookup(folder, {r.part: r.n for r in found}, bits, sum(r.total for r in found), tally)
+
+
+def build(
+    df: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], bits: int, least: int = 1
+) -> Lookup:
+    """Counts the keys that ``keys_of`` draws from ``df``; keeps those counted ``least`` times."""
+    return store(df.mapInArrow(lambda batches: counted(keys_of(batches), bits), PACKED), bits, least)
 
 
 class Lookup:
-    """Counts of keys from a folder that :func:`build` wrote."""
+    """Counts of keys from a folder that :func:`store` wrote.
 
-    def __init__(self, folder: str, sizes: dict[int, int], bits: int):
-        self.folder, self.sizes, self.bits = folder, sizes, bits
+    ``total`` is the sum of all counts, ``tally`` the number of keys counted
+    one, two, three and four times.
+    """
+
+    def __init__(self, folder: str, sizes: dict[int, int], bits: int, total: int, tally: np.ndarray):
+        self.folder, self.sizes, self.bits, self.total, self.tally = folder, sizes, bits, total, tally
         self.before = {}
-        total = 0
+        self.distinct = 0
         for part in sorted(sizes):
-            self.before[part] = total
-            total += sizes[part]
+            self.before[part] = self.distinct
+            self.distinct += sizes[part]
         self.open: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"open": {}}
 
+    def arrays(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts of one range, mapped into memory."""
+        if part not in self.open:
+            keys = map_array(self.folder, f"keys-{part}", np.uint64)
+            counts = map_array(self.folder, f"counts-{part}", np.uint8)
+            self.open[part] = keys, counts.view(f"u{max(1, len(counts) // max(1, len(keys)))}")
+        return self.open[part]
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For sorted ``keys``: their rank in the whole table (-1 if absent) and their counts."""
         rank, count = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
@@ -157,12 +183,7 @@ class Lookup:
             part = int(parts[a]) if b > a else -1
             if not self.sizes.get(part):
                 continue
-            if part not in self.open:
-                self.open[part] = (
-                    map_array(self.folder, f"keys-{part}", np.uint64),
-                    map_array(self.folder, f"counts-{part}", np.uint32),
-                )
-            have, counts = self.open[part]
+            have, counts = self.arrays(part)
             at = np.minimum(np.searchsorted(have, keys[a:b]), len(have) - 1)
             hit = have[at] == keys[a:b]
             rank[a:b] = np.where(hit, at + self.before[part], -1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
+    ngram_model,
     personal_data,
     piece_encoding,
     quality_ledger,
@@ -93,3 +94,20 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
         personal_data.listed(F.array_sort(F.concat("base", "more"))).alias("spans"),
     )
+
+
+def held_out_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its probability under a model of six sevenths of the corpus, chosen by the id's checksum."""
+    documents = read_corpus(spark, source_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = ngram_model.fit(documents.where(~held_out))
+    scored = ngram_model.score(documents, model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

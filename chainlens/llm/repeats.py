@@ -85,7 +85,7 @@ def repeated_stretches(rows: DataFrame, windows: Windows, frequent: int = FREQUE
             for block in arrow_text.blocks(batch["text"]):
                 yield windows.runs(windows.unit(block.data, block.offsets)).anchor
 
-    table = hash_tables.Lookup(*hash_tables.build(rows.select("text"), anchors, bits, least=2), bits)
+    table = hash_tables.build(rows.select("text"), anchors, bits, least=2)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
