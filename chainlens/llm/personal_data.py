@@ -182,3 +182,19 @@ def listed(spans: Column) -> Column:
     """Spans as text, kind:start:stop joined by commas."""
     names = F.array(*[F.lit(name) for name, *_ in KINDS])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind in angle brackets; spans that overlap give one mark."""
+    names = F.array(*[F.lit(f"<{name}>") for name, *_ in KINDS])
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        marked = F.struct(span["stop"].alias("at"), F.concat(state["out"], before, F.get(names, span["kind"])).alias("out"))
+        inside = F.struct(F.greatest(state["at"], span["stop"]).alias("at"), state["out"].alias("out"))
+        return F.when(span["start"] >= state["at"], marked).otherwise(inside)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(
+        spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    )

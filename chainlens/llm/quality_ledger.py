@@ -16,14 +16,14 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 PHRASE_WORDS = 5
 
-#: Rule name and when a text fails it, over the measurements; the place in the list is the bit.
-RULES: tuple[tuple[str, Callable[[], Column]], ...] = (
-    ("few_words", lambda: F.col("n_words") < 10),
-    ("repeated_phrases", lambda: 100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
-    ("many_symbols", lambda: 10 * F.col("n_symbols") > F.col("n_words")),
-    ("repeated_lines", lambda: 2 * F.col("n_dup_lines") > F.col("n_lines")),
-    ("short_words", lambda: F.col("word_chars") < 2 * F.col("n_words")),
-    ("long_words", lambda: F.col("word_chars") > 15 * F.col("n_words")),
+#: Rule name and when a text fails it, by its measurements; the place in the list is the bit.
+RULES: tuple[tuple[str, Callable[[Column], Column]], ...] = (
+    ("few_words", lambda m: m["n_words"] < 10),
+    ("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"]),
+    ("many_symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
+    ("repeated_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
+    ("short_words", lambda m: m["word_chars"] < 2 * m["n_words"]),
+    ("long_words", lambda m: m["word_chars"] > 15 * m["n_words"]),
 )
 
 #: Policy name with its version, and the rules it applies.
@@ -80,17 +80,25 @@ def measured(text: Column) -> Column:
     """All measurements of a text as one struct."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     words = F.array_remove(F.split(text, BLANKS), "")
-    of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("different")))
-    return let(
-        words,
-        lambda w: F.struct(
+    of_lines = let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).alias("different")))
+
+    def joined(w: Column, x: Column) -> Column:
+        return F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
-            let(of_lines, lambda x: F.struct(x["n"].cast("long").alias("n"), (x["n"] - x["different"]).cast("long").alias("dup"))).alias("lines"),
+            x["n"].alias("n_lines"),
+            (x["n"] - x["different"]).alias("n_dup_lines"),
             repeated_phrase_words(w).alias("n_repeat_words"),
-        ),
-    )
+        )
+
+    return let(words, lambda w: let(of_lines, lambda x: joined(w, x)))
+
+
+def failed_rules(measurements: Column) -> Column:
+    """One bit for each rule that measurements fail."""
+    bit = (F.when(fails(measurements), 1 << k).otherwise(0) for k, (_, fails) in enumerate(RULES))
+    return sum(bit, F.lit(0)).cast("int")
 
 
 def ledger(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,19 +110,15 @@ def ledger(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     characters separate.  Lines without a word are not counted.  A NULL text
     is measured as an empty one.  Other columns are ignored.
     """
-    rows = df.select(
-        F.col(f"`{doc_id}`").alias("doc_id"), measured(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("m")
-    ).select(
-        "doc_id",
-        "m.n_words",
-        "m.word_chars",
-        "m.n_symbols",
-        F.col("m.lines.n").alias("n_lines"),
-        F.col("m.lines.dup").alias("n_dup_lines"),
-        "m.n_repeat_words",
-    )
-    failed = sum((F.when(fails(), 1 << k).otherwise(0) for k, (_, fails) in enumerate(RULES)), F.lit(0))
-    return rows.withColumn("failed", failed.cast("int"))
+    content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    rows = df.select(F.col(f"`{doc_id}`").alias("doc_id"), measured(content).alias("m"))
+    return rows.select("doc_id", "m.*", failed_rules(F.col("m")).alias("failed"))
+
+
+def accepted(df: DataFrame, policy: str, text: str = "text") -> DataFrame:
+    """The rows whose text meets a policy, with all their columns; a NULL text counts as empty."""
+    content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    return df.where(passes(let(measured(content), failed_rules), policy))
 
 
 def passes(failed: Column, policy: str) -> Column:

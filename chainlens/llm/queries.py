@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
+    decontamination,
     ngram_model,
     personal_data,
     piece_encoding,
@@ -111,3 +112,9 @@ def held_out_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the fewest edits for each."""
+    found = decontamination.find_items(read_corpus(spark, source_dir), read_corpus(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "edits", "stop")
