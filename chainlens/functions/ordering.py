@@ -3,12 +3,17 @@
 ``Window.orderBy(...)`` with no partition moves every row into a single
 task.  These helpers give the same result in parallel:
 
-1. range-partition the rows on the ordering (balanced by sampling, so a
-   unique tie-breaker column keeps even one repeated value splittable);
-2. take the running total inside each range partition with a window;
-3. add the totals of all earlier partitions, computed over a table with
-   one row per partition (its size is the partition count, so the
+1. range-partition the rows on the ordering and sort each partition once
+   (ranges are balanced by sampling, so a unique tie-breaker column keeps
+   even one repeated value splittable);
+2. give every row its partition and its place in it, and write the result to
+   the shared folder;
+3. add the totals of all earlier partitions, computed over the written table
+   with one row per partition (its size is the partition count, so the
    broadcast of it has a fixed bound).
+
+Rows and partition totals both come from the written table.  Computed from
+two plans they could be cut into different ranges, which loses rows.
 """
 
 from __future__ import annotations
@@ -18,7 +23,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_range_part"
+from chainlens.sources.stages import new_run_dir, write_stage
+
+_PLACE = "_range_place"
+_VALUE = "_range_value"
+# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+_ROW_BITS = 33
+
+
+def _placed(df: DataFrame, order: Sequence[Column], value: Column, partitions: int | None) -> DataFrame:
+    """``df`` in ``order``, written with each row's place and value."""
+    valued = df.withColumn(_VALUE, value)
+    ranged = (
+        valued.repartitionByRange(partitions, *order) if partitions else valued.repartitionByRange(*order)
+    ).sortWithinPartitions(*order)
+    placed = ranged.withColumn(_PLACE, F.monotonically_increasing_id())
+    path = new_run_dir(df.sparkSession, "ordering")
+    write_stage(placed, path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def _part() -> Column:
+    return F.shiftright(_PLACE, _ROW_BITS)
+
+
+def _with_offsets(placed: DataFrame) -> DataFrame:
+    """Adds ``_offset``: the total value of all earlier partitions."""
+    totals = placed.groupBy(_part().alias("_part")).agg(F.sum(_VALUE).alias("_total"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return placed.withColumn("_part", _part()).join(F.broadcast(offsets), "_part")
 
 
 def running_total(
@@ -33,55 +67,15 @@ def running_total(
     ``order`` should be unique per row (end it with a key) so the total is
     well defined.
     """
-    # Without an explicit count, adaptive execution may merge neighbouring
-    # range partitions; merged partitions stay contiguous, so partition ids
-    # still follow the order.
-    ranged = (
-        df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    ).withColumn(_PART, F.spark_partition_id())
-    ranged = ranged.withColumn("_rt_value", value)
-    local_w = (
-        Window.partitionBy(_PART)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = ranged.withColumn("_rt_local", F.sum("_rt_value").over(local_w))
-    totals = ranged.groupBy(_PART).agg(F.sum("_rt_value").alias("_rt_part_total"))
-    offsets = totals.select(
-        _PART,
-        F.coalesce(
-            F.sum("_rt_part_total").over(
-                Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_rt_offset"),
-    )
-    return (
-        local.join(F.broadcast(offsets), _PART, "inner")
-        .withColumn(name, F.col("_rt_offset") + F.col("_rt_local"))
-        .drop(_PART, "_rt_value", "_rt_local", "_rt_offset")
-    )
+    until = Window.partitionBy("_part").orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    summed = _with_offsets(_placed(df, order, value, partitions))
+    return summed.withColumn(name, F.col("_offset") + F.sum(_VALUE).over(until)).select(*df.columns, name)
 
 
 def number_rows(
     df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None
 ) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order``."""
-    out = running_total(df, order, F.lit(1).cast("bigint"), name, partitions)
-    return out.withColumn(name, F.col(name).cast("int"))
-
-
-def assign_ids(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    start: Column,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Adds ``name`` = ``start`` + position in ``order`` (dense, from start + 1).
-
-    ``start`` is a column of a one-row frame joined in, typically the
-    largest id already in use.
-    """
-    numbered = running_total(df, order, F.lit(1).cast("bigint"), "_pos", partitions)
-    return numbered.withColumn(name, (start + F.col("_pos")).cast("bigint")).drop("_pos")
+    numbered = _with_offsets(_placed(df, order, F.lit(1).cast("bigint"), partitions))
+    place = F.col(_PLACE).bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.col("_offset") + 1
+    return numbered.withColumn(name, place.cast("int")).select(*df.columns, name)

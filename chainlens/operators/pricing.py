@@ -26,7 +26,7 @@ step, so one very large category is combined in pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.checks import require_columns
@@ -40,7 +40,6 @@ from chainlens.functions.numeric import (
     round_half_even,
     row_mean,
 )
-from chainlens.functions.ordering import number_rows
 from chainlens.operators.vendors import ranked
 
 PRICE_COMPETITORS = ("comp_1", "comp_2", "comp_3")
@@ -234,12 +233,13 @@ def price_position_by_category(category_summary: DataFrame) -> DataFrame:
 
 def correlation_ranking(category_summary: DataFrame) -> DataFrame:
     """Every category ranked by correlation, most positive first, NULL last
-    (a distributed running count, not a single-partition window)."""
+    (categories are few, so a plain window numbers them)."""
     order = [
         F.col("price_volume_correlation").desc_nulls_last(),
         F.col("product_category_name").asc(),
     ]
-    return number_rows(category_summary, order, "rank").select(
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return category_summary.withColumn("rank", rank).select(
         "rank", "product_category_name", "price_volume_correlation", "record_count"
     )
 

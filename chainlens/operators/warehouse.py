@@ -24,14 +24,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.checks import require_columns
 from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import count_where, round_half_up
-from chainlens.functions.ordering import assign_ids, number_rows, running_total
-from chainlens.sources.schemas import schema_of
+from chainlens.functions.ordering import number_rows, running_total
 
 INVENTORY_COLUMNS = (
     "inventory_id",
@@ -116,60 +115,34 @@ def insert_ignore(
     incoming: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    valid: Column | None = None,
-) -> DataFrame:
-    """Rows to append for an insert that ignores conflicts.
-
-    Rows failing ``valid`` are skipped; among the rest the first row per key
-    in ``order_by`` order wins; keys already in ``existing`` win over all
-    incoming rows.  NULL keys never conflict.  The winner per key is a
-    ``min_by`` aggregate over a struct of the row, which combines map-side,
-    so a key repeated very many times is still reduced in parallel.
+    broken: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(rows to append, rows skipped with the rule each broke).
+
+    ``broken`` names the rule a row breaks, or is NULL.  Among the other rows
+    one row per key is taken, the first in ``order_by`` order (NULL last), and
+    none whose key ``existing`` already has.  NULL keys never conflict.  Every
+    incoming row is in exactly one of the two results, also if it is repeated.
+    The winner per key is a ``min`` over a struct of the row, which combines
+    map-side, so a key repeated very many times is still reduced in parallel.
     """
-    rows = incoming.filter(valid) if valid is not None else incoming
-    columns = rows.columns
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    keyed = rows.filter(~null_key)
-    order = F.struct(*[F.col(c) for c in order_by])
-    firsts = keyed.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in columns]), order).alias("_row")
-    ).select("_row.*")
-    fresh = new_rows_only(existing, firsts, keys)
-    return fresh.unionByName(rows.filter(null_key)).select(*columns)
-
-
-# Defaults of the warehouse tables, filled in for absent columns.
-TABLE_DEFAULTS = {
-    "warehouse_locations": {"is_active": 1},
-    "product_catalog": {"reorder_point": 50, "safety_stock": 20, "max_stock": 500},
-    "inventory_levels": {"qty_on_hand": 0, "qty_allocated": 0, "last_updated": "as_of"},
-    "inventory_transactions": {"transaction_timestamp": "as_of"},
-}
-TABLE_IDS = {"inventory_levels": "inventory_id", "inventory_transactions": "transaction_id"}
-
-
-def apply_defaults(df: DataFrame, table: str, as_of, id_start: int = 1) -> DataFrame:
-    """Fills the table's absent columns with their defaults (explicit NULLs
-    stay NULL) and, for tables with a generated id, numbers rows from
-    ``id_start`` in the order of the other columns.  ``as_of`` is the
-    timestamp used for "now" defaults, fixed by the caller."""
-    schema = schema_of(table)
-    out = df
-    for name, value in TABLE_DEFAULTS.get(table, {}).items():
-        if name not in out.columns:
-            lit = F.lit(as_of) if value == "as_of" else F.lit(value)
-            out = out.withColumn(name, lit.cast(schema[name].dataType))
-    id_col = TABLE_IDS.get(table)
-    if id_col is not None and id_col not in out.columns:
-        order = [F.col(c).asc() for c in out.columns]
-        start = out.sparkSession.range(1).select(F.lit(id_start - 1).cast("bigint").alias("_start"))
-        out = assign_ids(with_totals(out, start), order, id_col, F.col("_start")).drop("_start")
-    missing = [f.name for f in schema.fields if f.name not in out.columns]
-    for name in missing:
-        out = out.withColumn(name, F.lit(None).cast(schema[name].dataType))
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    columns = list(incoming.columns)
+    rule = F.lit(None).cast("string") if broken is None else broken
+    checked = incoming.withColumn("rule", rule)
+    null_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    valid = checked.filter(F.col("rule").isNull()).drop("rule")
+    keyed = valid.filter(~null_key).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    order = [part for c in (*order_by, *columns) for part in (F.col(c).isNull(), F.col(c))]
+    row = F.struct(*[part.alias(f"c{k}") for k, part in enumerate(order)])
+    winners = keyed.groupBy(*keys).agg(F.min(row).alias("_first"))
+    taken = existing.select(*keys).distinct().withColumn("_taken", F.lit(True))
+    judged = keyed.join(winners, list(keys)).join(taken, list(keys), "left")
+    loads = F.col("_taken").isNull() & row.eqNullSafe(F.col("_first"))
+    fresh = judged.filter(loads).select(*columns).unionByName(valid.filter(null_key))
+    skipped = judged.withColumn("_skipped", F.col("_copies").cast("int") - F.when(loads, 1).otherwise(0)).filter("_skipped > 0")
+    why = F.when(F.col("_taken") & row.eqNullSafe(F.col("_first")), "existing_key").otherwise("duplicate_key")
+    skipped = skipped.select(*columns, F.explode(F.array_repeat(why, F.col("_skipped"))).alias("rule"))
+    return fresh, checked.filter(F.col("rule").isNotNull()).unionByName(skipped)
 
 
 def new_rows_only(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -183,14 +156,12 @@ def assign_bins(
 ) -> DataFrame:
     """One bin per SKU, chosen by a seeded hash of the product id.
 
-    Bins are numbered 1..n in location_id order (range-partitioned, not in
-    one task); a SKU goes to bin ``hash(product_id, seed) mod n + 1``.  The
+    Bins, a small fixed dimension, are numbered 1..n in location_id order; a SKU goes to bin ``hash(product_id, seed) mod n + 1``.  The
     choice depends only on the inputs and the seed, so it survives retries
     and repartitioning, and the hash spreads SKUs evenly over bins.
     """
-    numbered = number_rows(
-        locations.select("location_id").distinct(), [F.col("location_id").asc()], "_slot"
-    )
+    bins = locations.select("location_id").distinct()
+    numbered = bins.withColumn("_slot", F.row_number().over(Window.orderBy("location_id")))
     n_bins = locations.select("location_id").distinct().agg(F.count(F.lit(1)).alias("_n"))
     skus = with_totals(catalog.select("product_id").filter(F.col("product_id").isNotNull()), n_bins)
     slot = (F.pmod(F.xxhash64("product_id", F.lit(seed)), F.col("_n")) + 1).cast("int")
@@ -212,36 +183,15 @@ def split_inventory_load(
 
     Invalid: NULL product or location, or a negative quantity (NULL
     quantities pass).  Among valid rows the smallest inventory_id wins per
-    (product_id, location_id); keys or ids already in ``existing`` win over
-    incoming rows.  The per-key winning id is a ``min`` aggregate, which
-    combines map-side, so one key repeated many times stays parallel; the
-    join back on the key is left to AQE's skew-join splitting.
+    (product_id, location_id), NULL ids last; loaded keys win over new rows.
     """
-    keys = ["product_id", "location_id"]
     null_key = F.col("product_id").isNull() | F.col("location_id").isNull()
     negative = F.coalesce(
         (F.col("qty_on_hand") < 0) | (F.col("qty_allocated") < 0), F.lit(False)
     )
     rule = F.when(null_key, "null_key").when(negative, "negative_quantity")
-    checked = incoming.select(*INVENTORY_COLUMNS).withColumn("rule", rule)
-    invalid = checked.filter(F.col("rule").isNotNull())
-    valid = checked.filter(F.col("rule").isNull()).drop("rule")
-
-    winners = valid.groupBy(*keys).agg(F.min("inventory_id").alias("_win"))
-    ranked = valid.join(winners, keys, "inner")
-    duplicate = ranked.filter(F.col("inventory_id") != F.col("_win")).drop("_win")
-    first = ranked.filter(F.col("inventory_id") == F.col("_win")).drop("_win")
-
-    taken_keys = existing.select(*keys).distinct()
-    taken_ids = existing.select("inventory_id").distinct()
-    fresh = first.join(taken_keys, keys, "left_anti").join(taken_ids, "inventory_id", "left_anti")
-    clash = first.join(fresh.select("inventory_id"), "inventory_id", "left_anti")
-
-    rejected = (
-        invalid.unionByName(duplicate.withColumn("rule", F.lit("duplicate_key")))
-        .unionByName(clash.withColumn("rule", F.lit("existing_key")))
-    )
-    return fresh.select(*INVENTORY_COLUMNS), rejected
+    rows = incoming.select(*INVENTORY_COLUMNS)
+    return insert_ignore(existing, rows, ["product_id", "location_id"], ["inventory_id"], rule)
 
 
 def inventory_constraint_violations(
@@ -277,16 +227,16 @@ def receiving_movements(
     balances: DataFrame, movement_log: DataFrame, as_of: Column
 ) -> DataFrame:
     """One RECEIVING movement from the supplier dock per loaded balance with
-    a known on-hand quantity, with new ids above the log's largest id."""
+    a known on-hand quantity, with new ids above the log's largest id.
+
+    The ids are unique but not dense, so no row has to move to be numbered;
+    write the result before reading it twice."""
     start = movement_log.agg(
         F.coalesce(F.max("transaction_id"), F.lit(0)).cast("bigint").alias("_start")
     )
     rows = with_totals(balances.filter(F.col("qty_on_hand").isNotNull()), start)
-    numbered = assign_ids(
-        rows,
-        [F.col("product_id").asc(), F.col("location_id").asc(), F.col("inventory_id").asc()],
-        "transaction_id",
-        F.col("_start"),
+    numbered = rows.withColumn(
+        "transaction_id", F.col("_start") + 1 + F.monotonically_increasing_id()
     )
     return numbered.select(
         "transaction_id",

@@ -9,8 +9,8 @@ warehouse_locations       bin dimension; created from the source table, then
 inventory_levels          balance table; created empty, then loaded with
                           insert-ignore semantics
 inventory_rejects         rows skipped by the last load, with the rule broken
-inventory_transactions    movement log; created from the source log, then
-                          receipts are appended
+inventory_transactions    receipts added to the movement log; the log is the
+                          source log with these rows
 receiving_batch           the receipts of the last receiving run
 replenishment_alerts      alert table
 ========================  ==================================================
@@ -112,6 +112,14 @@ def inventory_load_rejects_report(
     return read_stage(spark, f"{out_dir}/{REJECTS}", "inventory_load_job")
 
 
+def movement_log(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """The source movement log with the receipts logged under ``out_dir``."""
+    log = read_source(spark, source_dir, MOVEMENTS)
+    if not stage_exists(spark, f"{out_dir}/{MOVEMENTS}"):
+        return log
+    return log.unionByName(_table(spark, out_dir, MOVEMENTS, "receiving_log_job"))
+
+
 def receiving_log_job(
     spark: SparkSession,
     source_dir: str,
@@ -130,8 +138,7 @@ def receiving_log_job(
         out_dir = new_run_dir(spark, "warehouse")
         inventory_load_job(spark, source_dir, out_dir)
     balances = _table(spark, out_dir, BALANCES, "inventory_load_job")
-    _create_from(spark, out_dir, MOVEMENTS, read_source(spark, source_dir, MOVEMENTS))
-    log = _table(spark, out_dir, MOVEMENTS, "receiving_log_job")
+    log = movement_log(spark, source_dir, out_dir)
     stamp = as_of or dt.datetime.now().replace(microsecond=0)
     receipts = w.receiving_movements(balances, log, F.lit(stamp))
     batch_path = f"{out_dir}/{RECEIPTS}"

@@ -12,8 +12,6 @@ chain survive lost executors without localCheckpoint.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -96,32 +94,19 @@ def load_table(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share.
 
-    When the setting is absent and Spark runs in local mode, a fresh local
-    folder is taken and registered; on a cluster the setting is required,
-    since a machine-local folder is not visible to other executors.
+    It is the one that ``spark.checkpoint.dir`` or ``setCheckpointDir`` names;
+    a session that names none uses its warehouse folder, which is shared too.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for stage tables"
-        )
-    local = tempfile.mkdtemp(prefix="chainlens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared folder for one job run."""
-    base = shared_dir(spark)
-    run = f"{base}/chainlens-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if run.startswith("/") or run.startswith("file:"):
-        os.makedirs(run.removeprefix("file:"), exist_ok=True)
+    run = f"{shared_dir(spark)}/chainlens-runs/{job}-{uuid.uuid4().hex[:12]}"
+    path, fs = _fs_path(spark, run)
+    if not fs.mkdirs(path):
+        raise OSError(f"cannot create the run folder {run}; see spark.checkpoint.dir")
     return run

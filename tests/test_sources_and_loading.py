@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 
 import pytest
@@ -64,29 +63,18 @@ def test_generic_top_vendors(spark):
 def test_insert_ignore(spark):
     existing = spark.createDataFrame([("k1", 1)], "k string, v long")
     incoming = spark.createDataFrame(
-        [("k1", 9), ("k2", 5), ("k2", 3), ("k3", -1), (None, 4), (None, 6)], "k string, v long"
+        [("k1", 9), ("k2", 5), ("k2", 3), ("k2", 3), ("k3", -1), (None, 4), (None, 6)], "k string, v long"
     )
-    rows = w.insert_ignore(existing, incoming, ["k"], ["v"], valid=F.col("v") >= 0)
+    broken = F.when(F.col("v") < 0, "negative")
+    rows, skipped = w.insert_ignore(existing, incoming, ["k"], ["v"], broken)
     assert sorted(rows.collect(), key=lambda r: (r.k is None, r.k or "", r.v)) == [
         ("k2", 3), (None, 4), (None, 6)]
-    again = w.insert_ignore(existing.unionByName(rows), incoming, ["k"], ["v"], valid=F.col("v") >= 0)
+    assert sorted(tuple(r) for r in skipped.collect()) == [
+        ("k1", 9, "existing_key"), ("k2", 3, "duplicate_key"), ("k2", 5, "duplicate_key"), ("k3", -1, "negative")]
+    again, _ = w.insert_ignore(existing.unionByName(rows), incoming, ["k"], ["v"], broken)
     assert again.filter(F.col("k").isNotNull()).count() == 0
 
 
-def test_apply_defaults_fills_only_absent_columns(spark):
-    stamp = dt.datetime(2025, 1, 1)
-    catalog = spark.createDataFrame([("p1", None), ("p2", 30)], "product_id string, safety_stock long")
-    filled = {r.product_id: r for r in w.apply_defaults(catalog, "product_catalog", stamp).collect()}
-    assert filled["p1"].safety_stock is None and filled["p2"].safety_stock == 30
-    assert filled["p1"].reorder_point == 50 and filled["p1"].max_stock == 500
-    stock = spark.createDataFrame([("p2", "L1"), ("p1", "L1"), ("p1", "L2")], "product_id string, location_id string")
-    rows = w.apply_defaults(stock, "inventory_levels", stamp, id_start=100).collect()
-    assert sorted(r.inventory_id for r in rows) == [100, 101, 102]
-    assert {(r.qty_on_hand, r.qty_allocated, r.last_updated) for r in rows} == {(0, 0, stamp)}
-    by_key = {(r.product_id, r.location_id): r.inventory_id for r in rows}
-    assert by_key[("p1", "L1")] < by_key[("p1", "L2")] < by_key[("p2", "L1")]
-
-
 def test_bin_assignment_preview_limit(spark):
     catalog = spark.createDataFrame([(f"p{i:03d}",) for i in range(50)], "product_id string")
     bins = spark.createDataFrame([(f"L{i}",) for i in range(7)], "location_id string")

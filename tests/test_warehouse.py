@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -126,6 +127,42 @@ def test_insert_ignore_load_is_repeat_safe(spark, scratch):
     assert again == first
 
 
+def test_every_balance_row_is_loaded_or_rejected_once(spark):
+    rows = [(1, "p", "L", 1, 0), (1, "p", "L", 1, 0), (None, "q", "L", 1, 0), (None, "r", "L", 1, 0),
+            (7, "r", "L", 1, 0), (None, None, "L", 1, 0), (3, "p", "L", 2, 0)]
+    incoming = _inventory(spark, rows)
+    fresh, rejected = w.split_inventory_load(_inventory(spark, []), incoming)
+    assert {(r.inventory_id, r.product_id) for r in fresh.collect()} == {(1, "p"), (None, "q"), (7, "r")}
+    everything = fresh.unionByName(rejected.drop("rule"))
+    assert everything.exceptAll(incoming).count() == 0 and incoming.exceptAll(everything).count() == 0
+
+
+@pytest.mark.parametrize("partitions", [None, 50])
+def test_numbering_is_exact_over_many_partitions(spark, partitions):
+    wide = spark.range(300_000).select(F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    got = number_rows(wide, [F.col("k").asc()], "n", partitions)
+    n, distinct, low, high = got.agg(F.count("n"), F.countDistinct("n"), F.min("n"), F.max("n")).first()
+    assert (n, distinct, low, high) == (300_000, 300_000, 1, 300_000)
+    w1 = Window.partitionBy(F.floor(F.col("n") / 1000)).orderBy("n")
+    assert got.withColumn("before", F.lag("k").over(w1)).filter("before >= k").count() == 0
+
+
+def test_worklist_and_receipts_stay_unique_at_size(spark):
+    ids = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("product_id"), "id")
+    alerts = ids.select(
+        "product_id", F.lit(w.CRITICAL).alias("inventory_health_status"), (F.col("id") % 7).alias("total_available"),
+        F.lit(5).alias("target_po_reorder_qty"),
+    )
+    seq = w.replenishment_worklist(alerts).agg(F.countDistinct("seq"), F.min("seq"), F.max("seq")).first()
+    assert tuple(seq) == (300_000, 1, 300_000)
+    balances = ids.select(
+        F.col("id").alias("inventory_id"), "product_id", F.lit("L").alias("location_id"), F.lit(1).cast("long").alias("qty_on_hand")
+    )
+    log = spark.createDataFrame([(41,)], "transaction_id long")
+    new = w.receiving_movements(balances.repartition(9), log, F.lit(dt.datetime(2025, 1, 1)))
+    assert tuple(new.agg(F.countDistinct("transaction_id"), F.min("transaction_id")).first()) == (300_000, 42)
+
+
 def test_location_seed_is_repeat_safe(spark, data_root, scratch):
     src = f"{data_root}/sf0.001"
     first = warehouse_jobs.warehouse_location_seed_job(spark, src, scratch)
@@ -198,8 +235,6 @@ def test_previews_are_heads_of_the_full_results(spark, data_root):
 
 
 def test_receiving_needs_the_loaded_balance_table(spark, data_root, scratch):
-    import pytest
-
     from chainlens.sources.stages import MissingStageError
 
     with pytest.raises(MissingStageError, match="inventory_load_job"):
