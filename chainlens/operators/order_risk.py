@@ -60,6 +60,8 @@ ALLOCATED_COLUMNS = ITEM_COLUMNS + (
     "item_share",
     "allocated_exposure_usd",
 )
+# What the per-seller and per-category summaries read of it.
+SUMMED_COLUMNS = ("order_id", "seller_id", "product_category_name", "is_risk_flag", "allocated_exposure_usd")
 SUMMARY_MEASURES = ("total_orders", "total_exposure_usd", "flagged_orders", "risk_rate", "risk_tier")
 
 CANCELED_STATUSES = ("canceled", "unavailable")
@@ -142,9 +144,13 @@ def order_risk_flags(
 
 
 def distinct_items(order_items: DataFrame) -> DataFrame:
-    """Item rows projected to the allocation columns, copies removed."""
+    """Item rows projected to the allocation columns, copies removed.
+
+    The rows are dealt out by order first; removing copies, adding up an
+    order's prices and joining its flags then share that one shuffle.
+    """
     require_columns(order_items, ITEM_COLUMNS, "distinct_items")
-    return order_items.select(*ITEM_COLUMNS).distinct()
+    return order_items.select(*ITEM_COLUMNS).repartition("order_id").distinct()
 
 
 def items_with_category(items: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -159,21 +165,15 @@ def allocate_exposure(
 ) -> DataFrame:
     """Spreads each order's exposure over its items in proportion to price.
 
-    ``items`` are distinct item rows; their category comes from ``catalog``
-    (joined last, so the per-order totals and the items share one
-    deduplicated scan) or, without a catalog, from the items themselves.
-    The order's price total is an aggregate joined back (not a window), so
-    one order with very many items is still summed in parallel.
+    ``items`` are distinct item rows, best dealt out by order as
+    ``distinct_items`` leaves them; their category comes from ``catalog`` or,
+    without one, from the items themselves.
     """
-    totals = items.groupBy("order_id").agg(F.sum("price").alias("_order_price"))
-    order_level = totals.join(
-        flagged.select("order_id", "is_risk_flag", "risk_reason", "exposure_usd"),
-        "order_id",
-        "left",
-    )
+    order_price = F.sum("price").over(Window.partitionBy("order_id"))
     share = F.coalesce(ratio("price", "_order_price"), F.lit(0.0))
     allocated = (
-        items.join(order_level, "order_id", "left")
+        items.withColumn("_order_price", F.when(F.col("order_id").isNotNull(), order_price))
+        .join(flagged.select("order_id", "is_risk_flag", "risk_reason", "exposure_usd"), "order_id", "left")
         .withColumn("item_share", share)
         .withColumn(
             "allocated_exposure_usd",
@@ -206,7 +206,7 @@ def exposure_summary(
         )
     )
     agg = per_order.groupBy(key).agg(
-        F.count(F.lit(1)).alias("total_orders"),
+        F.count("order_id").alias("total_orders"),
         F.coalesce(F.sum("_exp").cast("double"), F.lit(0.0)).alias("_exposure"),
         count_where(F.col("_flag")).alias("flagged_orders"),
     )

@@ -25,7 +25,7 @@ splitting).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.checks import require_columns
@@ -82,9 +82,13 @@ MICROS_PER_DAY = 86_400_000_000.0
 
 
 def distinct_items(order_items: DataFrame) -> DataFrame:
-    """Item rows projected to the columns the vendor chain uses, copies removed."""
+    """Item rows projected to the columns the vendor chain uses, copies removed.
+
+    They are dealt out by order first, so the join with orders needs no
+    second shuffle.
+    """
     require_columns(order_items, ITEM_COLUMNS, "distinct_items")
-    return order_items.select(*ITEM_COLUMNS).distinct()
+    return order_items.select(*ITEM_COLUMNS).repartition("order_id").distinct()
 
 
 def distinct_order_times(orders: DataFrame) -> DataFrame:
@@ -200,18 +204,16 @@ def vendor_daily_demand(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def add_safety_stock(df: DataFrame, z: float | Column = 1.65) -> DataFrame:
+    """Adds z x lead-time deviation x daily demand, rounded half to even."""
+    z = z if isinstance(z, Column) else F.lit(z)
+    units = z * F.col("vlt_std_dev") * F.col("avg_daily_demand")
+    return df.withColumn("safety_stock_units", round_half_even(units, 0))
+
+
 def safety_stock(stats: DataFrame, demand: DataFrame, z: float = 1.65) -> DataFrame:
-    """z x lead-time deviation x daily demand, rounded half to even."""
-    joined = stats.join(demand, "seller_id", "inner")
-    return joined.select(
-        *STATS_COLUMNS,
-        "total_units",
-        "active_days",
-        "avg_daily_demand",
-        round_half_even(
-            F.lit(z) * F.col("vlt_std_dev") * F.col("avg_daily_demand"), 0
-        ).alias("safety_stock_units"),
-    )
+    """Lead-time statistics with the demand rate and safety stock."""
+    return add_safety_stock(stats.join(demand, "seller_id", "inner"), z).select(*SAFETY_COLUMNS)
 
 
 def add_reorder_columns(safety: DataFrame) -> DataFrame:
@@ -249,9 +251,7 @@ def vendor_selling_price(items: DataFrame) -> DataFrame:
     )
 
 
-def stockout_exposure(
-    reorder: DataFrame, prices: DataFrame, margin: float = 0.30
-) -> DataFrame:
+def add_exposure_columns(df: DataFrame, margin: float = 0.30) -> DataFrame:
     """Units at risk = max(0, demand during lead time - safety stock);
     exposure = units x mean price (2 dp, half even); margin at risk from
     the rounded exposure.  No price gives NULL money."""
@@ -260,8 +260,7 @@ def stockout_exposure(
     )
     exposure = round_half_even(F.col("stockout_risk_units") * F.col("avg_selling_price"), 2)
     return (
-        reorder.join(prices, "seller_id", "left")
-        .withColumn("stockout_risk_units", units)
+        df.withColumn("stockout_risk_units", units)
         .withColumn("stockout_exposure_usd", exposure)
         .withColumn(
             "margin_at_risk_usd",
@@ -270,19 +269,32 @@ def stockout_exposure(
     )
 
 
-def vendor_risk_tiers(
-    exposure: DataFrame,
-    high: tuple[float, float] = (0.85, 0.75),
-    medium: tuple[float, float] = (0.92, 0.5),
+def stockout_exposure(
+    reorder: DataFrame, prices: DataFrame, margin: float = 0.30
 ) -> DataFrame:
+    """Reorder points with the mean price and what a stock-out would cost."""
+    return add_exposure_columns(reorder.join(prices, "seller_id", "left"), margin)
+
+
+def tier_of(
+    high: tuple[float, float] = (0.85, 0.75), medium: tuple[float, float] = (0.92, 0.5)
+) -> Column:
     """High / Medium / Low Risk from on-time rate and CV (strict bounds)."""
     on_time, cv = F.col("on_time_rate"), F.col("vlt_cv")
-    tier = (
+    return (
         F.when((on_time < high[0]) | (cv > high[1]), "High Risk")
         .when((on_time < medium[0]) | (cv > medium[1]), "Medium Risk")
         .otherwise("Low Risk")
     )
-    return exposure.withColumn("risk_tier", tier).select(*SUMMARY_COLUMNS)
+
+
+def vendor_risk_tiers(
+    exposure: DataFrame,
+    high: tuple[float, float] = (0.85, 0.75),
+    medium: tuple[float, float] = (0.92, 0.5),
+) -> DataFrame:
+    """The risk summary: exposure with each seller's tier."""
+    return exposure.withColumn("risk_tier", tier_of(high, medium)).select(*SUMMARY_COLUMNS)
 
 
 def vendor_risk_summary(
@@ -331,53 +343,58 @@ def vendor_profile(items: DataFrame, orders: DataFrame, max_days: float = 200.0)
     )
 
 
-def summary_from_profile(
-    profile: DataFrame, z: float = 1.65, margin: float = 0.30, min_orders: int = 3
-) -> DataFrame:
-    """The per-seller risk summary of eligible sellers from ``vendor_profile``."""
-    eligible = profile.filter(
+def is_eligible(min_orders: int = 3) -> Column:
+    """A profile's seller has enough delivered orders to be scored."""
+    return (
         F.col("seller_id").isNotNull()
         & (F.col("order_count") >= min_orders)
         & F.col("active_days").isNotNull()
     )
-    safety = eligible.withColumn(
-        "safety_stock_units",
-        round_half_even(F.lit(z) * F.col("vlt_std_dev") * F.col("avg_daily_demand"), 0),
-    )
-    reorder = add_reorder_columns(safety)
-    units = F.greatest(
-        F.col("demand_during_lead_time") - F.col("safety_stock_units"), F.lit(0.0)
-    )
-    exposure = reorder.withColumn("stockout_risk_units", units).withColumn(
-        "stockout_exposure_usd",
-        round_half_even(F.col("stockout_risk_units") * F.col("avg_selling_price"), 2),
-    ).withColumn(
-        "margin_at_risk_usd",
-        round_half_even(F.col("stockout_exposure_usd") * F.lit(margin), 2),
-    )
-    return vendor_risk_tiers(exposure)
 
 
-def totals_from_profile(profile: DataFrame, summary: DataFrame, min_orders: int = 3) -> DataFrame:
-    """``vendor_totals`` from the profile and the summary."""
-    rows = profile.agg(
+def summary_from_profile(
+    profile: DataFrame, z: float = 1.65, margin: float = 0.30, min_orders: int = 3
+) -> DataFrame:
+    """The per-seller risk summary of eligible sellers from ``vendor_profile``."""
+    safety = add_safety_stock(profile.filter(is_eligible(min_orders)), z)
+    return vendor_risk_tiers(add_exposure_columns(add_reorder_columns(safety), margin))
+
+
+def vendor_totals(
+    profile: DataFrame, z: float = 1.65, margin: float = 0.30, min_orders: int = 3
+) -> DataFrame:
+    """One-row run summary from ``vendor_profile``, in one pass: lead-time
+    rows, sellers excluded for too few orders, sellers scored, total exposure
+    and High Risk count."""
+    money = add_exposure_columns(add_reorder_columns(add_safety_stock(profile, z)), margin)
+    scored = is_eligible(min_orders)
+    few = F.col("seller_id").isNotNull() & (F.col("order_count") > 0) & (F.col("order_count") < min_orders)
+    exposure = F.when(scored, F.col("stockout_exposure_usd"))
+    return money.withColumn("risk_tier", tier_of()).agg(
         F.coalesce(F.sum("lead_time_rows"), F.lit(0)).cast("bigint").alias("lead_time_rows"),
-        count_where(
-            F.col("seller_id").isNotNull()
-            & (F.col("order_count") > 0)
-            & (F.col("order_count") < min_orders)
-        ).alias("excluded_sellers"),
+        count_where(few).alias("excluded_sellers"),
+        count_where(scored).alias("scored_sellers"),
+        round_half_even(F.coalesce(exact_sum(exposure), F.lit(0.0)), 2).alias("total_exposure_usd"),
+        count_where(scored & (F.col("risk_tier") == "High Risk")).alias("high_risk_sellers"),
     )
-    scored = summary.agg(
-        F.count(F.lit(1)).alias("scored_sellers"),
-        round_half_even(
-            F.coalesce(exact_sum("stockout_exposure_usd"), F.lit(0.0)), 2
-        ).alias("total_exposure_usd"),
-        count_where(F.col("risk_tier") == "High Risk").alias("high_risk_sellers"),
+
+
+def service_level_stock(profile: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Safety stock and reorder point of each eligible seller at every level
+    of ``SERVICE_LEVEL_Z``: one row per seller and level."""
+    levels = F.array(
+        *[
+            F.struct(F.lit(round(100 * level)).alias("pct"), F.lit(z).alias("z"))
+            for level, z in SERVICE_LEVEL_Z.items()
+        ]
     )
-    return with_totals(rows, scored).select(
-        "lead_time_rows", "excluded_sellers", "scored_sellers",
-        "total_exposure_usd", "high_risk_sellers",
+    rows = profile.filter(is_eligible(min_orders)).withColumn("_level", F.explode(levels))
+    return add_reorder_columns(add_safety_stock(rows, F.col("_level.z"))).select(
+        "seller_id",
+        F.col("_level.pct").alias("service_level_pct"),
+        F.col("_level.z").alias("z_factor"),
+        "safety_stock_units",
+        "reorder_point_units",
     )
 
 
@@ -425,24 +442,6 @@ def top_vendors_by_reorder_point(reorder: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def vendor_totals(lead_times: DataFrame, stats: DataFrame, summary: DataFrame, min_orders: int = 3) -> DataFrame:
-    """One-row run summary: lead-time rows, sellers excluded for too few
-    orders, sellers scored, total exposure and High Risk count."""
-    rows = lead_times.agg(F.count(F.lit(1)).alias("lead_time_rows"))
-    excluded = stats.agg(count_where(F.col("order_count") < min_orders).alias("excluded_sellers"))
-    scored = summary.agg(
-        F.count(F.lit(1)).alias("scored_sellers"),
-        round_half_even(
-            F.coalesce(exact_sum("stockout_exposure_usd"), F.lit(0.0)), 2
-        ).alias("total_exposure_usd"),
-        count_where(F.col("risk_tier") == "High Risk").alias("high_risk_sellers"),
-    )
-    return with_totals(rows, excluded, scored).select(
-        "lead_time_rows", "excluded_sellers", "scored_sellers",
-        "total_exposure_usd", "high_risk_sellers",
-    )
-
-
 def vendor_segment_kpis(summary: DataFrame) -> DataFrame:
     """Per risk tier: sellers, total exposure, and unweighted means of the
     sellers' mean lead time and on-time rate."""
@@ -508,23 +507,22 @@ def vendor_lead_time_quantiles(
 ) -> DataFrame:
     """Median and 90th percentile lead time per eligible seller.
 
-    One aggregate gives each seller's distinct orders (for eligibility), its
-    row count and a ``percentile_approx`` summary.  The summary is mergeable,
-    so a very large seller is summarised in pieces across tasks; its rank
-    error is at most n / accuracy rows: exact for sellers with up to
-    accuracy / 100 rows and within 1% of n beyond.
+    Eligibility needs distinct orders, which Spark plans per (seller, order);
+    it is a separate aggregate, so the ``percentile_approx`` summaries merge
+    per seller before the shuffle and a very large seller is summarised in
+    pieces across tasks.  The rank error is at most n / accuracy rows: exact
+    for sellers with up to accuracy / 100 rows and within 1% of n beyond.
     """
-    q = F.percentile_approx("vlt_days", [0.5, 0.9], accuracy)
-    per_seller = (
-        lead_times.filter(F.col("seller_id").isNotNull())
-        .groupBy("seller_id")
-        .agg(
-            F.countDistinct("order_id").alias("_orders"),
-            F.count(F.lit(1)).alias("item_rows"),
-            q.alias("_q"),
-        )
+    known = lead_times.filter(F.col("seller_id").isNotNull())
+    eligible = (
+        known.groupBy("seller_id")
+        .agg(F.countDistinct("order_id").alias("_orders"))
         .filter(F.col("_orders") >= min_orders)
+        .select("seller_id")
     )
+    q = F.percentile_approx("vlt_days", [0.5, 0.9], accuracy)
+    per_seller = known.groupBy("seller_id").agg(F.count(F.lit(1)).alias("item_rows"), q.alias("_q"))
+    per_seller = per_seller.join(eligible, "seller_id", "left_semi")
     return per_seller.select(
         "seller_id",
         "item_rows",
@@ -679,3 +677,12 @@ c AS (
   WHERE p.product_category_name IS NOT NULL GROUP BY 1)
 SELECT *, coalesce(vlt_std_dev / nullif(avg_vlt_days, 0), 0) AS vlt_cv FROM c
 """
+
+SAFETY_STOCK_BY_SERVICE_LEVEL_SQL = f"""
+WITH r AS ({VENDOR_REORDER_POINT_SQL}),
+l(service_level_pct, z_factor) AS (VALUES (90, 1.28::DOUBLE), (95, 1.65::DOUBLE), (99, 2.33::DOUBLE)),
+s AS (SELECT *, round_even(z_factor * vlt_std_dev * avg_daily_demand, 0) AS stock FROM r, l)
+SELECT seller_id, service_level_pct, z_factor, stock AS safety_stock_units,
+       round_even(demand_during_lead_time + stock, 0) AS reorder_point_units
+FROM s
+"""

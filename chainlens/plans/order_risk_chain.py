@@ -8,13 +8,13 @@ stage folder             written by                        needs
 flagged_orders           order_risk_flag_job               source tables
 item_exposure            seller_exposure_summary_job       flagged_orders
 seller_risk_summary      seller_exposure_summary_job       item_exposure
-category_risk_summary    seller_exposure_summary_job,      item_exposure
+category_risk_summary    seller_exposure_summary_job,      flagged_orders
                          category_exposure_summary_job
 =======================  ================================  ===================
 
-The item-level allocation is written once and both summaries read it, so
-the allocation plan is not run twice and a lost executor only costs the
-current stage.  Given an ``out_dir``, a summary job fails naming
+Where both summaries are made, the columns they read of the item-level
+allocation are written once, so the allocation is not run twice and a lost
+executor only costs the current stage.  Given an ``out_dir``, a summary job fails naming
 ``order_risk_flag_job`` when the flag stage is missing; given none, it
 takes a fresh run folder and runs the flag job first.
 """
@@ -70,11 +70,8 @@ def _allocate(spark: SparkSession, source_dir: str, out_dir: str | None) -> tupl
         out_dir = new_run_dir(spark, "order_risk")
         order_risk_flag_job(spark, source_dir, out_dir)
     flagged = read_stage(spark, f"{out_dir}/{FLAGGED}", "order_risk_flag_job")
-    path = f"{out_dir}/{ALLOCATED}"
-    write_stage(
-        r.allocate_exposure(flagged, _items(spark, source_dir), _catalog(spark, source_dir)), path
-    )
-    return out_dir, read_stage(spark, path, "seller_exposure_summary_job")
+    items, catalog = _items(spark, source_dir), _catalog(spark, source_dir)
+    return out_dir, r.allocate_exposure(flagged, items, catalog).select(*r.SUMMED_COLUMNS)
 
 
 def seller_exposure_summary_job(
@@ -83,6 +80,8 @@ def seller_exposure_summary_job(
     """Allocates exposure to items and writes the seller and category
     summaries; returns the seller summary."""
     out_dir, allocated = _allocate(spark, source_dir, out_dir)
+    write_stage(allocated, f"{out_dir}/{ALLOCATED}")
+    allocated = read_stage(spark, f"{out_dir}/{ALLOCATED}", "seller_exposure_summary_job")
     write_stage(r.category_risk_summary(allocated), f"{out_dir}/{CATEGORY_SUMMARY}")
     path = f"{out_dir}/{SELLER_SUMMARY}"
     write_stage(r.seller_risk_summary(allocated), path)

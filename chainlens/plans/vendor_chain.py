@@ -5,7 +5,8 @@ Stages, in order, each a Parquet table under ``out_dir``:
 ====================  =========================  ==========================
 stage folder          written by                 needs
 ====================  =========================  ==========================
-vendor_lead_time      vendor_lead_time_job       source tables
+vendor_profile        vendor_lead_time_job       source tables
+vendor_lead_time      vendor_lead_time_job       vendor_profile
 vendor_safety_stock   vendor_safety_stock_job    vendor_lead_time
 vendor_reorder_point  vendor_reorder_point_job   vendor_safety_stock
 vendor_risk_summary   vendor_risk_summary_job    vendor_reorder_point
@@ -14,9 +15,11 @@ vendor_risk_summary   vendor_risk_summary_job    vendor_reorder_point
 A stage job given an ``out_dir`` reuses the committed upstream stage there
 and fails, naming the upstream job, when it is missing.  Given no
 ``out_dir``, a job takes a fresh run folder and runs its upstream stages
-first.  ``vendor_risk_summary_job`` resumes: it runs only the stages that
-are not yet committed, so a run stopped half-way finishes with identical
-results.
+first.  The profile holds everything the later stages need per seller, so the
+item table is read and joined once.  ``vendor_risk_summary_job`` resumes: it
+runs only the stages that are not yet committed, so a run stopped half-way
+finishes with identical results; a folder whose stages are complete keeps
+its results even if the sources have changed since.
 
 The report functions (``*_report``) compose the same operators lazily,
 without writing stages.
@@ -27,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.functions.ordering import number_rows
 from chainlens.operators import vendors as v
 from chainlens.sources.stages import (
     new_run_dir,
@@ -36,6 +40,7 @@ from chainlens.sources.stages import (
 )
 from chainlens.sources.tables import read_source
 
+PROFILE = "vendor_profile"
 LEAD_TIME = "vendor_lead_time"
 SAFETY = "vendor_safety_stock"
 REORDER = "vendor_reorder_point"
@@ -54,14 +59,21 @@ def _stage(out_dir: str, name: str) -> str:
     return f"{out_dir}/{name}"
 
 
+def _profile_stage(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """The per-seller profile, written on first use."""
+    path = _stage(out_dir, PROFILE)
+    if not stage_exists(spark, path):
+        write_stage(_profile(spark, source_dir), path)
+    return read_stage(spark, path, "vendor_lead_time_job")
+
+
 def vendor_lead_time_job(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Per-seller lead-time statistics of eligible sellers."""
     out_dir = out_dir or new_run_dir(spark, "vendor_chain")
-    items, orders = _inputs(spark, source_dir)
-    stats = v.eligible_vendors(v.vendor_lead_time_stats(v.delivery_lead_times(items, orders)))
-    write_stage(stats.select(*v.STATS_COLUMNS), _stage(out_dir, LEAD_TIME))
+    profile = _profile_stage(spark, source_dir, out_dir).filter(F.col("seller_id").isNotNull())
+    write_stage(v.eligible_vendors(profile).select(*v.STATS_COLUMNS), _stage(out_dir, LEAD_TIME))
     return read_stage(spark, _stage(out_dir, LEAD_TIME), "vendor_lead_time_job")
 
 
@@ -73,9 +85,9 @@ def vendor_safety_stock_job(
         out_dir = new_run_dir(spark, "vendor_chain")
         vendor_lead_time_job(spark, source_dir, out_dir)
     stats = read_stage(spark, _stage(out_dir, LEAD_TIME), "vendor_lead_time_job")
-    items, orders = _inputs(spark, source_dir)
-    safety = v.safety_stock(stats, v.vendor_daily_demand(items, orders))
-    write_stage(safety, _stage(out_dir, SAFETY))
+    profile = _profile_stage(spark, source_dir, out_dir)
+    demand = profile.select("seller_id", "total_units", "active_days", "avg_daily_demand")
+    write_stage(v.safety_stock(stats, demand), _stage(out_dir, SAFETY))
     return read_stage(spark, _stage(out_dir, SAFETY), "vendor_safety_stock_job")
 
 
@@ -108,10 +120,8 @@ def vendor_risk_summary_job(
     summary_path = _stage(out_dir, SUMMARY)
     if not stage_exists(spark, summary_path):
         reorder = read_stage(spark, _stage(out_dir, REORDER), "vendor_reorder_point_job")
-        items, _ = _inputs(spark, source_dir)
-        summary = v.vendor_risk_tiers(
-            v.stockout_exposure(reorder, v.vendor_selling_price(items))
-        )
+        prices = _profile_stage(spark, source_dir, out_dir).select("seller_id", "avg_selling_price")
+        summary = v.vendor_risk_tiers(v.stockout_exposure(reorder, prices))
         write_stage(summary, summary_path)
     return read_stage(spark, summary_path, "vendor_risk_summary_job")
 
@@ -147,8 +157,37 @@ def top_vendors_by_reorder_point_report(spark: SparkSession, source_dir: str) ->
 
 def vendor_totals_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row run summary of the vendor chain."""
-    profile = _profile(spark, source_dir)
-    return v.totals_from_profile(profile, v.summary_from_profile(profile))
+    return v.vendor_totals(_profile(spark, source_dir))
+
+
+def safety_stock_by_service_level_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Safety stock and reorder point per seller at 90, 95 and 99% service."""
+    return v.service_level_stock(_profile(spark, source_dir))
+
+
+def vendor_exposure_report_csv(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Writes the risk summary as a headered CSV report, highest exposure
+    first, and returns it read back with each line's number.
+
+    The report replaces an earlier one in ``out_dir``.  Its lines run on
+    through its part files in the order of their names.
+    """
+    out_dir = out_dir or new_run_dir(spark, "vendor_chain")
+    summary = vendor_risk_summary_job(spark, source_dir, out_dir)
+    path = f"{out_dir}/vendor_exposure_report"
+    ordered = summary.orderBy(F.col("stockout_exposure_usd").desc_nulls_last(), "seller_id")
+    ordered.write.mode("overwrite").option("header", True).csv(path)
+    lines = spark.read.schema(summary.schema).option("header", True).csv(path).select(
+        "*",
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    order = [F.col(c).asc() for c in ("_file", "_block", "_line")]
+    numbered = number_rows(lines, order, "line_no").drop("_file", "_block", "_line")
+    return numbered.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
 def vendor_segment_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:

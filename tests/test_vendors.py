@@ -213,14 +213,43 @@ def test_stage_reports_round_trip(spark, data_root, scratch):
     assert top.stockout_exposure_usd == summary.agg(F.max("stockout_exposure_usd")).collect()[0][0]
 
 
-def test_staged_totals_agree_with_single_pass_totals(spark, data_root):
+def test_totals_agree_with_the_tables_they_sum_up(spark, data_root):
     src = f"{data_root}/sf0.01"
     items, orders = vendor_chain._inputs(spark, src)
     lead_times = v.delivery_lead_times(items, orders)
     stats = v.vendor_lead_time_stats(lead_times)
-    staged = v.vendor_totals(lead_times, stats, vendor_chain.vendor_risk_summary_frame(spark, src)).collect()
-    single = vendor_chain.vendor_totals_report(spark, src).collect()
-    assert staged == single
+    summary = vendor_chain.vendor_risk_summary_frame(spark, src)
+    totals = vendor_chain.vendor_totals_report(spark, src).first()
+    assert totals.lead_time_rows == lead_times.count()
+    assert totals.excluded_sellers == stats.filter("order_count < 3").count()
+    assert totals.scored_sellers == summary.count()
+    assert totals.high_risk_sellers == summary.filter("risk_tier = 'High Risk'").count()
+    exposure = summary.agg(F.sum("stockout_exposure_usd")).first()[0]
+    assert abs(totals.total_exposure_usd - exposure) < 0.01
+
+
+def test_safety_stock_at_three_service_levels(spark):
+    profile = spark.createDataFrame(
+        [("s", 3, 4.0, 10.2, 2.0, 5), ("few", 2, 4.0, 10.2, 2.0, 5), (None, 9, 4.0, 10.2, 2.0, 5)],
+        "seller_id string, order_count long, vlt_std_dev double, avg_vlt_days double, avg_daily_demand double, active_days long",
+    )
+    got = {r.service_level_pct: tuple(r)[2:] for r in v.service_level_stock(profile).collect()}
+    assert got == {90: (1.28, 10.0, 30.0), 95: (1.65, 13.0, 33.0), 99: (2.33, 19.0, 39.0)}
+
+
+def test_exposure_report_has_a_header_and_runs_downwards(spark, data_root, scratch):
+    import glob
+
+    got = vendor_chain.vendor_exposure_report_csv(spark, f"{data_root}/sf0.01", scratch)
+    summary = spark.read.parquet(f"{scratch}/vendor_risk_summary")
+    assert got.drop("line_no").exceptAll(summary).count() == 0
+    rows = got.orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == list(range(1, summary.count() + 1))
+    money = [r.stockout_exposure_usd for r in rows]
+    assert money == sorted(money, key=lambda x: (x is None, -(x or 0)))
+    for part in glob.glob(f"{scratch}/vendor_exposure_report/part-*"):
+        with open(part) as f:
+            assert f.readline().strip().split(",") == summary.columns
 
 
 def test_reports_cover_only_committed_stages(spark, data_root, scratch):
