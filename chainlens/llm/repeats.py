@@ -6,8 +6,11 @@ anchors; only windows whose anchor occurs again can be repeats.  Neighbouring
 windows with the same anchor travel together as one stretch, keyed by the
 anchor, to the task that compares them.  The key of a very frequent anchor is
 extended by what all windows of a shorter piece share, which splits its rows
-over many tasks.  Nothing is dropped on the way: each window whose content
-occurs twice meets its equals in one task.
+over many tasks.  Copies inside one block of texts are settled before the
+shuffle and travel on without their text, each under a key of its own, so a
+passage that stands in very many documents does not gather in one task.
+Nothing is dropped on the way: each window whose content occurs twice meets
+its equals in one task.
 """
 
 from __future__ import annotations
@@ -54,11 +57,12 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Unit:
 
 
 class Windows(NamedTuple):
-    """A window size in units, and the size of its anchor."""
+    """A window size in units, the size of its anchor, and whether a text may repeat itself."""
 
     unit: Callable[[np.ndarray, np.ndarray], Unit]
     size: int
     anchor: int
+    within: bool
 
     def runs(self, unit: Unit) -> arrow_text.Runs:
         return arrow_text.anchor_runs(
@@ -104,6 +108,12 @@ def repeated_stretches(rows: DataFrame, windows: Windows, frequent: int = FREQUE
                 last = stop - 1 + windows.size
                 text = np.searchsorted(unit.offsets, first, "right") - 1
                 begin, end = unit.place(first, last)
+                start = first - unit.offsets[text]
+                copy = later_copies(
+                    arrow_text.stretch_hashes(block.data, begin, end), doc[block.first + text], start, windows.within
+                )
+                key = np.where(copy, arrow_text.mixed(first.astype(np.uint64) ^ key), key)
+                end = np.where(copy, begin, end)
                 for a in range(0, len(first), 20_000):
                     cut = slice(a, a + 20_000)
                     yield pa.RecordBatch.from_arrays(
@@ -111,7 +121,7 @@ def repeated_stretches(rows: DataFrame, windows: Windows, frequent: int = FREQUE
                             pa.array(key[cut].view(np.int64)),
                             pa.array(doc[block.first + text[cut]]),
                             pa.array(row_key[block.first + text[cut]]),
-                            pa.array((first[cut] - unit.offsets[text[cut]]).astype(np.int32)),
+                            pa.array(start[cut].astype(np.int32)),
                             pa.array((last - first)[cut].astype(np.int32)),
                             binary(block.data, begin[cut], end[cut]),
                         ],
@@ -121,6 +131,17 @@ def repeated_stretches(rows: DataFrame, windows: Windows, frequent: int = FREQUE
     return rows.mapInArrow(stretches, STRETCHES)
 
 
+def later_copies(content: np.ndarray, doc: np.ndarray, start: np.ndarray, within: bool) -> np.ndarray:
+    """Marks stretches whose content stands in an earlier document, or ``within`` the same one before."""
+    order = np.lexsort((start, doc, content))
+    content, doc, start = content[order], doc[order], start[order]
+    first = np.flatnonzero(np.r_[True, content[1:] != content[:-1]][: len(content)])
+    first = np.repeat(first, np.diff(np.r_[first, len(content)]))
+    copy = np.empty(len(order), bool)
+    copy[order] = (doc > doc[first]) | (within & (start > start[first]))
+    return copy
+
+
 def pieces(symbols: np.ndarray, runs: arrow_text.Runs, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cuts runs of windows into short ones, keyed by the symbols that all windows of a piece share.
 
@@ -186,6 +207,10 @@ def compared(
             held: list[pa.RecordBatch] = []
             size = 0
             for batch in batches:
+                settled = pc.equal(pc.binary_length(batch["content"]), 0)
+                if settled.true_count:
+                    found.append(spans(*(batch.filter(settled)[c].to_numpy() for c in ("doc", "row_key", "start", "size"))))
+                    batch = batch.filter(pc.invert(settled))
                 held.append(batch)
                 size += batch.nbytes
                 if size < LOT_BYTES:

@@ -104,7 +104,7 @@ def mark_later(
 
 def removal_spans(rows: DataFrame, window: int = WINDOW_BYTES, frequent: int = repeats.FREQUENT) -> DataFrame:
     """Byte spans covered by a window that also starts earlier in the corpus."""
-    windows = repeats.Windows(repeats.bytes_of, window, min(ANCHOR_BYTES, window))
+    windows = repeats.Windows(repeats.bytes_of, window, min(ANCHOR_BYTES, window), within=True)
 
     def settle(lots: Iterator[repeats.Lot]) -> Iterator[pa.RecordBatch]:
         shard = Shard()

@@ -42,7 +42,7 @@ def later_copies(lot: repeats.Lot) -> tuple[np.ndarray, np.ndarray]:
 
 def removal_spans(rows: DataFrame, window: int = WINDOW_WORDS, frequent: int = repeats.FREQUENT) -> DataFrame:
     """Word spans covered by a window that also starts in a document of smaller id."""
-    windows = repeats.Windows(repeats.words_of, window, min(ANCHOR_WORDS, window))
+    windows = repeats.Windows(repeats.words_of, window, min(ANCHOR_WORDS, window), within=False)
 
     def settle(lots: Iterator[repeats.Lot]) -> Iterator[pa.RecordBatch]:
         for lot in lots:
