@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import count_where
 
 MICROS_PER_DAY = 86_400_000_000.0
@@ -52,16 +51,17 @@ def order_data_quality_report(
     order_ids = orders.select("order_id").distinct()
 
     def checked(df: DataFrame, rules: dict) -> DataFrame:
-        """One row: repeated rows (all rows minus distinct rows) and the
-        count of distinct rows breaking each rule, from one aggregate over
-        the distinct rows."""
-        total = df.agg(F.count(F.lit(1)).alias("_all"))
-        distinct = df.distinct().agg(
-            F.count(F.lit(1)).alias("_distinct"),
-            *[count_where(cond).alias(name) for name, cond in rules.items()],
+        """One row: repeated rows and the count of distinct rows breaking
+        each rule.  Rows are told apart by a 256-bit hash taken at the scan,
+        so no text is shuffled."""
+        marked = df.select(
+            F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("_row"),
+            *[F.coalesce(cond, F.lit(False)).alias(name) for name, cond in rules.items()],
         )
-        return with_totals(total, distinct).select(
-            (F.col("_all") - F.col("_distinct")).alias("repeated_row"), *rules
+        distinct = marked.groupBy("_row", *rules).agg(F.count(F.lit(1)).alias("_copies"))
+        return distinct.agg(
+            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_row"),
+            *[count_where(F.col(name)).alias(name) for name in rules],
         )
 
     def unknown(df: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from chainlens.streaming.sinks import (
     latest_by_key,
     read_stream,
     run_available,
-    state_partitions,
+    stream_session,
 )
 
 KEYS = ("year_month", "category")
@@ -37,10 +37,15 @@ def monthly_demand_stream(
     source_path: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Processes every daily-panel file available under ``source_path``
     (resuming from ``out_dir``'s checkpoint) and returns the current
-    month-category table."""
+    month-category table.
+
+    ``partitions`` is the number of state partitions, fixed by the first batch;
+    by default it is the session's shuffle partitions."""
+    spark = stream_session(spark, partitions)
     rows = read_stream(spark, source_path, "store_demand_daily", max_files_per_trigger)
     unique = rows.select(*d.DAILY_DEMAND_COLUMNS).dropDuplicates(list(PANEL_KEY))
     monthly = d.monthly_category_demand(unique)
@@ -49,8 +54,6 @@ def monthly_demand_stream(
     run_available(
         monthly.writeStream.outputMode("update").foreachBatch(changelog_writer(table, keys=KEYS)),
         f"{out_dir}/_checkpoint/monthly_category_demand",
-        spark,
-        state_partitions(spark, [source_path]),
     )
     return latest_by_key(spark, table, KEYS, schema)
 

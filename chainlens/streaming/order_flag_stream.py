@@ -27,7 +27,7 @@ from chainlens.streaming.sinks import (
     latest_by_key,
     read_stream,
     run_available,
-    state_partitions,
+    stream_session,
 )
 
 
@@ -85,9 +85,14 @@ def order_flag_stream(
     payments_path: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Processes every file available on the three streams (resuming from
-    ``out_dir``'s checkpoint) and returns the current flagged-order table."""
+    ``out_dir``'s checkpoint) and returns the current flagged-order table.
+
+    ``partitions`` is the number of state partitions, fixed by the first batch;
+    by default it is the session's shuffle partitions."""
+    spark = stream_session(spark, partitions)
     state = per_order_state(
         read_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
         read_stream(spark, reviews_path, "order_reviews", max_files_per_trigger),
@@ -100,8 +105,6 @@ def order_flag_stream(
             changelog_writer(table, _flags_of_known_orders, keys=["order_id"])
         ),
         f"{out_dir}/_checkpoint/flagged_orders",
-        spark,
-        state_partitions(spark, [orders_path, reviews_path, payments_path]),
     )
     return latest_by_key(spark, table, ["order_id"], schema)
 

@@ -143,11 +143,14 @@ def latest_by_key(
 def previous_snapshot(
     spark: SparkSession, path: str, batch_id: int, schema: StructType
 ) -> DataFrame:
-    """The newest committed snapshot written before ``batch_id`` (empty if none)."""
-    earlier = [b for b in committed_batches(spark, path) if b < batch_id]
-    if not earlier:
+    """The snapshot that the batch before ``batch_id`` wrote (empty for the first).
+
+    Batch ids run without gaps and a batch only starts when the one before it
+    committed, so its folder is known without a look at the others.
+    """
+    if batch_id == 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_dir(path, earlier[-1]))
+    return spark.read.schema(schema).parquet(batch_dir(path, batch_id - 1))
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -158,48 +161,30 @@ def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(batch_dir(path, ids[-1]))
 
 
-BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+def stream_session(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """The session for a stream with ``partitions`` state partitions.
 
+    A new query takes their number from its session's
+    ``spark.sql.shuffle.partitions`` and its checkpoint keeps it from the first batch on, so
+    choose it for the size the stream is to grow to, not for its first input.
+    With a number given the stream gets a session of its own, so other
+    queries keep their setting; None uses the given session as it is.
+    """
+    if partitions is None:
+        return spark
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    own.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return own
 
-def state_partitions(spark: SparkSession, paths: Sequence[str]) -> int:
-    """State partitions for a new stream: one per 64 MB of input present at
-    the first start, at least 1 and at most the session's shuffle
-    partitions.  Small streams then do not open hundreds of tiny state
-    stores per stateful operator, and large ones keep full parallelism."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            total += fs.getContentSummary(p).getLength()
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-total // BYTES_PER_STATE_PARTITION)))
-
-
-def run_available(
-    query_builder, checkpoint: str, spark: SparkSession | None = None, partitions: int | None = None
-):
-    """Starts a streaming write that processes all input available now, then
-    stops; progress is kept in ``checkpoint`` so a later run continues.
 
-    ``partitions`` sets the shuffle (and state) partitions of a new query;
-    a restarted query keeps the number recorded in its checkpoint.  The
-    session setting is restored afterwards.
-    """
-    previous = None
-    if spark is not None and partitions is not None:
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        query = (
-            query_builder.option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
+def run_available(query_builder, checkpoint: str):
+    """Starts a streaming write that processes all input available now, then
+    stops; progress is kept in ``checkpoint`` so a later run continues."""
+    query = (
+        query_builder.option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     return query

@@ -21,7 +21,7 @@ from chainlens.streaming.sinks import (
     latest_by_key,
     read_stream,
     run_available,
-    state_partitions,
+    stream_session,
 )
 
 KEYS = ("product_id", "location_id")
@@ -32,9 +32,14 @@ def stock_movement_stream(
     source_path: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Processes every movement file available under ``source_path`` and
-    returns the current per-bin inbound, outbound and net movement."""
+    returns the current per-bin inbound, outbound and net movement.
+
+    ``partitions`` is the number of state partitions, fixed by the first batch;
+    by default it is the session's shuffle partitions."""
+    spark = stream_session(spark, partitions)
     moves = bin_movements(
         read_stream(spark, source_path, "inventory_transactions", max_files_per_trigger)
     )
@@ -43,8 +48,6 @@ def stock_movement_stream(
     run_available(
         moves.writeStream.outputMode("update").foreachBatch(changelog_writer(table, keys=KEYS)),
         f"{out_dir}/_checkpoint/bin_movements",
-        spark,
-        state_partitions(spark, [source_path]),
     )
     return latest_by_key(spark, table, KEYS, schema)
 

@@ -37,7 +37,7 @@ from chainlens.streaming.sinks import (
     previous_snapshot,
     read_stream,
     run_available,
-    state_partitions,
+    stream_session,
 )
 
 MOMENTS = struct_of(
@@ -69,23 +69,15 @@ def lead_time_events(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def batch_moments(events: DataFrame) -> DataFrame:
-    """Per-seller moments of one batch of events."""
-    rows = events.filter(F.col("kind") == "row").groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("vlt_days").alias("mean"),
-        (F.coalesce(F.var_samp("vlt_days"), F.lit(0.0)) * (F.count(F.lit(1)) - 1)).alias("m2"),
-        F.count_if(F.col("on_time")).alias("on_time"),
-    )
-    pairs = events.filter(F.col("kind") == "pair").groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    return rows.join(pairs, "seller_id", "full_outer").select(
-        "seller_id",
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        "mean",
-        F.coalesce("m2", F.lit(0.0)).alias("m2"),
-        F.coalesce("on_time", F.lit(0)).cast("bigint").alias("on_time"),
-        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+    """Per-seller moments of one batch of events, in one pass."""
+    row = F.col("kind") == "row"
+    days = F.when(row, F.col("vlt_days"))
+    return events.groupBy("seller_id").agg(
+        F.count_if(row).alias("n"),
+        F.avg(days).alias("mean"),
+        F.coalesce(F.var_samp(days) * (F.count(days) - 1), F.lit(0.0)).alias("m2"),
+        F.count_if(row & F.col("on_time")).alias("on_time"),
+        F.count_if(F.col("kind") == "pair").alias("orders"),
     )
 
 
@@ -154,9 +146,14 @@ def vendor_lead_time_stream(
     items_path: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Processes every order and item file available (resuming from
-    ``out_dir``'s checkpoint) and returns the current per-seller table."""
+    ``out_dir``'s checkpoint) and returns the current per-seller table.
+
+    ``partitions`` is the number of state partitions, fixed by the first batch;
+    by default it is the session's shuffle partitions."""
+    spark = stream_session(spark, partitions)
     events = lead_time_events(
         read_stream(spark, orders_path, "shop_orders", max_files_per_trigger),
         read_stream(spark, items_path, "order_items", max_files_per_trigger),
@@ -165,8 +162,6 @@ def vendor_lead_time_stream(
     run_available(
         events.writeStream.outputMode("append").foreachBatch(_snapshot_writer(spark, path)),
         f"{out_dir}/_checkpoint/seller_moments",
-        spark,
-        state_partitions(spark, [orders_path, items_path]),
     )
     return stats_from_moments(latest_snapshot(spark, path, MOMENTS))
 

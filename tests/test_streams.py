@@ -146,3 +146,17 @@ def test_changelog_compaction_keeps_the_newest_row_per_key(spark, scratch):
     write(spark.createDataFrame(batches[4], schema), 4)
     again = latest_by_key(spark, path, ["k"], spark.createDataFrame([], schema).schema)
     assert sorted(again.collect(), key=lambda r: (r.k is None, r.k or "")) == got
+
+
+@pytest.mark.parametrize("partitions", [None, 5])
+def test_stream_started_on_an_empty_folder_keeps_its_parallelism(spark, data_root, scratch, partitions):
+    folder, files = _chunk(f"{data_root}/sf0.001/inventory_transactions.parquet", f"{scratch}/in", 40)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stock_movement_stream(spark, folder, f"{scratch}/out", partitions=partitions)
+    _release(files[:1])
+    stock_movement_stream(spark, folder, f"{scratch}/out", partitions=partitions)
+    _release(files[1:])
+    stock_movement_stream(spark, folder, f"{scratch}/out")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    stores = os.listdir(f"{scratch}/out/_checkpoint/bin_movements/state/0")
+    assert len([d for d in stores if d.isdigit()]) == (partitions or int(before))
