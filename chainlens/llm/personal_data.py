@@ -60,7 +60,7 @@ FOUND = "array<struct<start:int,kind:int,stop:int,token:string,before:string>>"
 def matches(text: Column, pattern: str, kind: int, holds: Callable[[Column], Column], context: bool = False) -> Column:
     """Places of all matches that hold, from the matches and the text between them.
 
-    With ``context`` also the match and the last word before it.
+    With ``context`` also the last word before each.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     between = F.split(text, pattern, -1)
@@ -73,7 +73,7 @@ def matches(text: Column, pattern: str, kind: int, holds: Callable[[Column], Col
             start.alias("start"),
             F.lit(kind).alias("kind"),
             stop.alias("stop"),
-            (pair["match"] if context else F.lit(None).cast("string")).alias("token"),
+            pair["match"].alias("token"),
             (word if context else F.lit(None).cast("string")).alias("before"),
         )
         kept = F.when(holds(pair["match"]), F.concat(state["found"], F.array(one))).otherwise(state["found"])
@@ -150,19 +150,19 @@ def find_personal_data(
         ),
         "personal-data",
     )
-    # A token that overlaps a known span is a seed of its kind.
-    token = F.explode(
-        F.transform(
-            "tokens",
-            lambda t: F.struct(
-                t["start"].alias("start"),
-                t["stop"].alias("stop"),
-                t["token"].alias("token"),
-                t["before"].alias("before"),
-                F.get(F.filter("base", lambda b: (b["start"] < t["stop"]) & (t["start"] < b["stop"])), F.lit(0))["kind"].alias("kind"),
-            ),
+    # A token where a known span starts stands for that span, a seed of its kind; the span's other tokens
+    # follow no word of the text.
+    def instance(t: Column) -> Column:
+        seed = F.get(F.filter("base", lambda b: (b["start"] < t["stop"]) & (t["start"] < b["stop"])), F.lit(0))
+        return F.struct(
+            t["start"].alias("start"),
+            t["stop"].alias("stop"),
+            F.coalesce(seed["token"], t["token"]).alias("token"),
+            F.when(seed["start"] < t["start"], "").otherwise(t["before"]).alias("before"),
+            seed["kind"].alias("kind"),
         )
-    )
+
+    token = F.explode(F.transform("tokens", instance))
     tokens = scanned.select("text_key", token.alias("t")).select("text_key", "t.*")
     patterns = trusted_patterns(tokens.select("before", "token", "kind"), trusted, seeds, rounds)
     more = (
