@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.checks import require_columns
+from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import (
     count_where,
     exact_mean,
@@ -164,6 +165,66 @@ def demand_vs_trend(
     )
 
 
+FORECAST_MONTHS = 3
+GROWTH_MONTHS = 6
+
+
+def store_demand_forecast(daily: DataFrame) -> DataFrame:
+    """Monthly demand of every (store, product): a backtest of the latest
+    three months and a forecast of the next three.
+
+    A month's forecast is the daily demand around the same month a year
+    earlier, times how the pair's last six months compare with those of a
+    year before, times the days that the pair usually has rows for.  Without
+    a year of history it is the mean of the latest three months, and 0
+    without any.  A backtest month only uses dates before all of them.
+    """
+    month = F.year("date") * 12 + F.month("date") - 1
+    rows = daily.select("date", "store_id", "product_id", "demand").distinct().withColumn("month", month)
+    monthly = rows.groupBy("store_id", "product_id", "month").agg(
+        F.sum("demand").alias("total"), F.countDistinct("date").alias("days")
+    )
+    history = monthly.groupBy("store_id", "product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("total", "days")))).alias("h")
+    )
+    latest = rows.agg(F.max("month").alias("latest"))
+    steps = F.explode(F.sequence(F.lit(1 - FORECAST_MONTHS), F.lit(FORECAST_MONTHS)))
+    pairs = with_totals(history, latest).select("*", steps.alias("step")).filter(F.col("latest").isNotNull())
+    future = F.col("step") > 0
+    target = F.col("latest") + F.col("step")
+    known = F.col("latest") - F.when(future, 0).otherwise(FORECAST_MONTHS)
+    pairs = pairs.select(
+        "store_id", "product_id", "h", target.alias("target"), known.alias("known"), future.alias("future"),
+        F.map_filter("h", lambda m, _: m <= known).alias("past"),
+    )
+
+    def rate(first: Column, last: Column) -> Column:
+        """Mean daily demand of the known months from ``first`` to ``last``."""
+        months = F.map_values(F.map_filter("past", lambda m, _: m.between(first, last)))
+        total = F.aggregate(months, F.lit(0.0), lambda a, x: a + F.coalesce(x["total"], F.lit(0)))
+        return ratio(total, F.aggregate(months, F.lit(0), lambda a, x: a + x["days"].cast("int")))
+
+    target, known = F.col("target"), F.col("known")
+    growth = ratio(rate(known - (GROWTH_MONTHS - 1), known), rate(known - (GROWTH_MONTHS + 11), known - 12))
+    growth = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(0.5)), F.lit(2.0))
+    first_day = F.make_date(F.floor(target / 12).cast("int"), (target % 12 + 1).cast("int"), F.lit(1))
+    recorded = F.aggregate(F.map_values("past"), F.lit(0), lambda a, x: a + x["days"].cast("int"))
+    days = F.day(F.last_day(first_day)) * F.least(ratio(recorded, F.size("past") * 30.4375), F.lit(1.0))
+    latest_three = F.slice(F.sort_array(F.map_keys("past"), False), 1, 3)
+    totals = F.transform(latest_three, lambda m: F.coalesce(F.try_element_at("past", m)["total"], F.lit(0)).cast("double"))
+    baseline = ratio(F.aggregate(totals, F.lit(0.0), lambda a, x: a + x), F.size(totals))
+    seasonal = rate(target - 13, target - 11) * growth * days
+    return pairs.select(
+        "store_id",
+        "product_id",
+        F.date_format(first_day, "yyyy-MM").alias("year_month"),
+        F.when(F.col("future"), "future").otherwise("backtest").alias("forecast_set"),
+        F.try_element_at("h", target)["total"].alias("total_demand"),
+        baseline.alias("baseline_demand"),
+        F.greatest(F.coalesce(seasonal, baseline, F.lit(0.0)), F.lit(0.0)).alias("forecast_demand"),
+    )
+
+
 # Reference SQL (DuckDB) over tables registered under their source names.
 # Half-away rounding of a double is done through a decimal, as SQL ROUND does.
 

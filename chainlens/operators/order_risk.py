@@ -30,9 +30,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.checks import require_columns
+from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import (
     EXACT_SUM_TYPE,
     count_where,
+    exact_mean,
     exact_sum,
     ratio,
     round_half_even,
@@ -185,6 +187,58 @@ def allocate_exposure(
     return allocated.select(*ALLOCATED_COLUMNS)
 
 
+SCORED_DAYS = 90
+PRIOR_ORDERS = 20.0
+
+
+def seller_risk_history(
+    flagged: DataFrame, items: DataFrame, scored_days: int = SCORED_DAYS, prior_orders: float = PRIOR_ORDERS
+) -> DataFrame:
+    """The risk model: each seller's share of flagged orders before the
+    scored days, drawn towards the share of all orders as if
+    ``prior_orders`` average ones had been added.
+
+    The row with a NULL seller holds the overall share; it stands for orders
+    whose sellers have no history.
+    """
+    earlier = with_totals(flagged, _scored_from(flagged, scored_days)).filter(
+        F.to_date("order_purchase_timestamp") < F.col("_from")
+    )
+    overall = earlier.agg(F.coalesce(F.avg(F.col("is_risk_flag").cast("double")), F.lit(0.5)).alias("_overall"))
+    sellers = items.select("order_id", "seller_id").filter(F.col("seller_id").isNotNull()).distinct()
+    history = sellers.join(earlier.select("order_id", "is_risk_flag"), "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"), count_where(F.col("is_risk_flag")).alias("flagged")
+    )
+    share = (F.col("flagged") + prior_orders * F.col("_overall")) / (F.col("orders") + prior_orders)
+    known = with_totals(history, overall).select("seller_id", share.alias("risk"))
+    return known.unionByName(overall.select(F.lit(None).cast("string").alias("seller_id"), F.col("_overall").alias("risk")))
+
+
+def _scored_from(flagged: DataFrame, scored_days: int) -> DataFrame:
+    """The first purchase date of the orders to score, in one row."""
+    return flagged.agg(F.date_sub(F.max(F.to_date("order_purchase_timestamp")), scored_days - 1).alias("_from"))
+
+
+def score_new_orders(
+    flagged: DataFrame, items: DataFrame, history: DataFrame, scored_days: int = SCORED_DAYS
+) -> DataFrame:
+    """Chance that each order of the latest ``scored_days`` ends flagged: the
+    mean risk of its sellers.  Only earlier orders and what is known at
+    purchase count; the actual outcome is returned beside it."""
+    new = with_totals(flagged, _scored_from(flagged, scored_days)).filter(
+        F.to_date("order_purchase_timestamp") >= F.col("_from")
+    )
+    sellers = items.select("order_id", "seller_id").filter(F.col("seller_id").isNotNull()).distinct()
+    overall = history.filter(F.col("seller_id").isNull()).agg(F.max("risk").alias("_overall"))
+    risks = sellers.join(history.filter(F.col("seller_id").isNotNull()), "seller_id", "left")
+    risks = with_totals(risks, overall).groupBy("order_id").agg(
+        exact_mean(F.coalesce("risk", "_overall")).alias("_risk")
+    )
+    return with_totals(new.join(risks, "order_id", "left"), overall).select(
+        "order_id", F.coalesce("_risk", "_overall").alias("risk_score"), "is_risk_flag"
+    )
+
+
 def risk_tier(rate: F.Column, high: float = 0.20, medium: float = 0.10) -> F.Column:
     """High / Medium / Low from a rounded rate, inclusive bounds."""
     return (

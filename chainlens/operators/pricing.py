@@ -244,6 +244,33 @@ def correlation_ranking(category_summary: DataFrame) -> DataFrame:
     )
 
 
+def category_price_elasticity(prices: DataFrame, min_records: int = 5) -> DataFrame:
+    """Per category, the percentage by which volume moves when a product's
+    own price moves by one percent.
+
+    The slope of log quantity on log price with a level of its own for each
+    product: products' co-moments are taken around their own means and added
+    up, so one aggregate per product feeds one per category.  NULL with fewer
+    than ``min_records`` rows or if no product ever changes its price.
+    """
+    rows = prices.select("product_category_name", "product_id", "month_year", "qty", "unit_price").filter(
+        F.col("product_category_name").isNotNull() & (F.col("qty") > 0) & (F.col("unit_price") > 0)
+    )
+    price, qty, n = F.log("unit_price"), F.log("qty"), F.count(F.lit(1))
+    moved = F.max("unit_price") > F.min("unit_price")
+    per_product = rows.distinct().groupBy("product_category_name", "product_id").agg(
+        n.alias("n"),
+        F.when(moved, F.covar_pop(price, qty) * n).otherwise(0.0).alias("together"),
+        F.when(moved, F.var_pop(price) * n).otherwise(0.0).alias("alone"),
+    )
+    slope = ratio(F.sum("together"), F.sum("alone"))
+    return per_product.groupBy("product_category_name").agg(
+        F.sum("n").alias("price_records"),
+        F.count(F.lit(1)).alias("products"),
+        F.when(F.sum("n") >= min_records, slope).alias("elasticity"),
+    )
+
+
 def top_products(product_summary: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest revenue, ties by product_id."""
     return ranked(
@@ -350,3 +377,16 @@ SELECT (row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, product_id)):
        product_id, product_category_name, total_revenue, total_qty
 FROM (""" + PRODUCT_PRICE_SUMMARY_SQL + """) QUALIFY rank <= 10
 """
+
+CATEGORY_PRICE_ELASTICITY_SQL = """
+WITH r AS (
+  SELECT DISTINCT product_category_name, product_id, month_year, ln(qty) AS q, ln(unit_price) AS p, unit_price
+  FROM retail_prices WHERE product_category_name IS NOT NULL AND qty > 0 AND unit_price > 0),
+c AS (SELECT *, q - avg(q) OVER w AS dq, p - avg(p) OVER w AS dp,
+             max(unit_price) OVER w > min(unit_price) OVER w AS moved
+      FROM r WINDOW w AS (PARTITION BY product_category_name, product_id))
+SELECT product_category_name, count(*)::BIGINT AS price_records, count(DISTINCT product_id)::BIGINT AS products,
+       CASE WHEN count(*) >= 5 AND bool_or(moved)
+            THEN sum(dq * dp) FILTER (WHERE moved) / sum(dp * dp) FILTER (WHERE moved) END AS elasticity
+FROM c GROUP BY 1
+"""

@@ -305,8 +305,11 @@ def vendor_risk_summary(
     return summary_from_profile(profile, z, margin)
 
 
-def vendor_profile(items: DataFrame, orders: DataFrame, max_days: float = 200.0) -> DataFrame:
-    """Everything the per-seller summary needs, in one aggregate.
+def vendor_profile(
+    items: DataFrame, orders: DataFrame, max_days: float = 200.0, key: str = "seller_id"
+) -> DataFrame:
+    """Everything the per-seller summary needs, in one aggregate (or the same
+    per product, with another ``key``).
 
     Items are left-joined once to their orders; conditional aggregates then
     give the lead-time statistics (rows with a lead time in range), the
@@ -323,7 +326,7 @@ def vendor_profile(items: DataFrame, orders: DataFrame, max_days: float = 200.0)
     valid = F.col("vlt_days").isNotNull()
     known = F.coalesce(F.col("_known"), F.lit(False))
     day = F.to_date("order_purchase_timestamp")
-    agg = joined.groupBy("seller_id").agg(
+    agg = joined.groupBy(key).agg(
         F.count_if(valid).alias("lead_time_rows"),
         F.countDistinct(F.when(valid, F.col("order_id"))).alias("order_count"),
         F.avg(F.when(valid, F.col("vlt_days"))).alias("avg_vlt_days"),
@@ -343,10 +346,10 @@ def vendor_profile(items: DataFrame, orders: DataFrame, max_days: float = 200.0)
     )
 
 
-def is_eligible(min_orders: int = 3) -> Column:
+def is_eligible(min_orders: int = 3, key: str = "seller_id") -> Column:
     """A profile's seller has enough delivered orders to be scored."""
     return (
-        F.col("seller_id").isNotNull()
+        F.col(key).isNotNull()
         & (F.col("order_count") >= min_orders)
         & F.col("active_days").isNotNull()
     )

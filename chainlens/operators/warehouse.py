@@ -47,6 +47,9 @@ DOCKS = ("SUPPLIER_DOCK", "RECEIVING_DOCK")
 # Movement types that take stock out of their source bin.
 OUTBOUND_TYPES = ("PICK", "TRANSFER")
 
+# Order statuses whose units still have to leave the warehouse.
+OPEN_STATUSES = ("created", "approved", "invoiced", "processing")
+
 CRITICAL = "CRITICAL: Safety Stock Breached"
 WARNING = "WARNING: Reorder Point Hit"
 HEALTHY = "HEALTHY"
@@ -223,6 +226,146 @@ def inventory_constraint_violations(
     return duplicate.unionByName(negative).unionByName(unknown_product).unionByName(unknown_location)
 
 
+#: Columns besides the first that a warehouse table does not allow to be NULL.
+REQUIRED_COLUMNS = {
+    "warehouse_locations": ("zone", "aisle", "rack", "shelf", "bin"),
+    "product_catalog": (),
+    "inventory_levels": (),
+    "inventory_transactions": ("qty_changed", "transaction_type"),
+}
+
+
+def missing_value(columns: Sequence[str]) -> Column:
+    """True if any of the columns is NULL."""
+    return F.greatest(*[F.col(c).isNull() for c in columns], F.lit(False), F.lit(False))
+
+
+def broken_rules(
+    rows: DataFrame, table: str, key: str, more: dict[str, Column] | None = None
+) -> DataFrame:
+    """(table_name, rule, row_key, violating_rows) of one table's broken rules.
+
+    The primary key is broken by a NULL key and by one that stands on several
+    rows.  ``more`` adds rules as conditions on a row.  All rules are counted
+    in one aggregate per key.
+    """
+    rules = {"not_null": missing_value(REQUIRED_COLUMNS[table]), **(more or {})}
+    counts = rows.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[count_where(broken).alias(name) for name, broken in rules.items()]
+    )
+    primary = F.when(F.col("_key").isNull() | (F.col("_rows") > 1), F.col("_rows")).otherwise(0)
+    found = F.array(
+        F.struct(F.lit("primary_key").alias("rule"), primary.alias("n")),
+        *[F.struct(F.lit(name).alias("rule"), F.col(name).alias("n")) for name in rules],
+    )
+    return (
+        counts.select("_key", F.explode(F.filter(found, lambda x: x["n"] > 0)).alias("x"))
+        .select(F.lit(table).alias("table_name"), "x.rule", F.col("_key").cast("string").alias("row_key"),
+                F.col("x.n").cast("bigint").alias("violating_rows"))
+    )
+
+
+def warehouse_constraint_report(
+    locations: DataFrame, catalog: DataFrame, inventory: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """Every key, NOT NULL, uniqueness, quantity and reference rule broken in
+    the four warehouse tables, with the number of rows that break it."""
+    pair = ["product_id", "location_id"]
+    repeated = inventory.dropna(subset=pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    stock = (
+        inventory.join(repeated, pair, "left")
+        .join(catalog.select("product_id", F.lit(True).alias("_sku")).distinct(), "product_id", "left")
+        .join(locations.select("location_id", F.lit(True).alias("_bin")).distinct(), "location_id", "left")
+    )
+    rules = {
+        "unique": F.col("_n").isNotNull(),
+        "check": F.coalesce(F.col("qty_on_hand") < 0, F.lit(False)) | F.coalesce(F.col("qty_allocated") < 0, F.lit(False)),
+        "foreign_key": (F.col("product_id").isNotNull() & F.col("_sku").isNull())
+        | (F.col("location_id").isNotNull() & F.col("_bin").isNull()),
+    }
+    return (
+        broken_rules(locations, "warehouse_locations", "location_id")
+        .unionByName(broken_rules(catalog, "product_catalog", "product_id"))
+        .unionByName(broken_rules(stock, "inventory_levels", "inventory_id", rules))
+        .unionByName(broken_rules(transactions, "inventory_transactions", "transaction_id"))
+    )
+
+
+def bins_of_layout(layout: DataFrame) -> DataFrame:
+    """Bins of a layout table (warehouse, zone, aisle_count, rack_count); a
+    zone without both counts from 1 to 99 has none."""
+    open_zone = F.col("aisle_count").between(1, 99) & F.col("rack_count").between(1, 99)
+    zones = layout.filter(open_zone).select(
+        "warehouse", "zone", F.col("aisle_count").alias("aisles"), F.col("rack_count").alias("racks")
+    )
+    return location_hierarchy(zones.distinct()).dropDuplicates(["location_id"])
+
+
+def allocate_stock(open_units: DataFrame, stock: DataFrame) -> DataFrame:
+    """Gives each open unit the next available piece of its product.
+
+    ``open_units`` has order_id, order_item_id, product_id and
+    order_purchase_timestamp, and queues by time, order and item; ``stock``
+    is a pick list and queues in walking order.  Places in both queues are
+    global running counts less where the product starts, so a product that
+    very many orders want is not queued in one task.
+    """
+    wanted = open_units.filter(F.col("product_id").isNotNull())
+    queue = number_rows(
+        wanted, [F.col(c) for c in ("product_id", "order_purchase_timestamp", "order_id", "order_item_id")], "_place"
+    )
+    pieces = running_total(
+        stock, [F.col("product_id"), *[F.col(c) for c in PICK_ORDER if c != "product_id"]], F.col("qty_available"), "_until"
+    )
+    first_unit = queue.groupBy("product_id").agg(F.min("_place").alias("_first"))
+    first_piece = pieces.groupBy("product_id").agg(F.min(F.col("_until") - F.col("qty_available")).alias("_start"))
+    pieces = pieces.join(first_piece, "product_id").select(
+        "product_id", "inventory_id", "location_id",
+        (F.col("_until") - F.col("_start")).alias("_until"),
+        (F.col("_until") - F.col("_start") - F.col("qty_available")).alias("_after"),
+    )
+    queue = queue.join(first_unit, "product_id").withColumn("_place", F.col("_place") - F.col("_first") + 1)
+    served = queue.join(pieces, "product_id").filter(
+        (F.col("_place") > F.col("_after")) & (F.col("_place") <= F.col("_until"))
+    ).select("order_id", "order_item_id", "inventory_id", "location_id")
+    return open_units.join(served, ["order_id", "order_item_id"], "left").select(
+        "order_id", "order_item_id", "product_id",
+        F.when(F.col("inventory_id").isNotNull(), "ALLOCATED").otherwise("SHORT").alias("pick_status"),
+        "inventory_id", "location_id",
+    )
+
+
+def replenishment_policy(catalog: DataFrame, profile: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Thresholds of every SKU from its own sales and lead times, and what to
+    buy now.
+
+    ``profile`` has a product's measures with its safety stock and reorder
+    columns, for products with enough delivered orders; the others keep the
+    catalog's thresholds.
+    """
+    own = profile.select(
+        "product_id",
+        F.lit("computed").alias("_source"),
+        F.col("safety_stock_units").cast("bigint").alias("_safety"),
+        F.col("reorder_point_units").cast("bigint").alias("_reorder"),
+        F.col("max_stock_level_units").cast("bigint").alias("_max"),
+        "avg_daily_demand",
+        "avg_vlt_days",
+    )
+    skus = catalog.join(own, "product_id", "left")
+    computed = F.col("_source").isNotNull()
+    for name, value in (("safety_stock", "_safety"), ("reorder_point", "_reorder"), ("max_stock", "_max")):
+        skus = skus.withColumn(name, F.when(computed, F.col(value)).otherwise(F.col(name)))
+    policy = skus.select(
+        "product_id", F.coalesce("_source", F.lit("catalog")).alias("policy_source"), "avg_daily_demand", "avg_vlt_days"
+    )
+    alerts = replenishment_alerts(skus, inventory)
+    return policy.join(alerts, "product_id").select(
+        "product_id", "policy_source", "avg_daily_demand", "avg_vlt_days", "safety_stock", "reorder_point",
+        "max_stock", "total_available", "target_po_reorder_qty", "inventory_health_status",
+    )
+
+
 def receiving_movements(
     balances: DataFrame, movement_log: DataFrame, as_of: Column
 ) -> DataFrame:
@@ -678,3 +821,51 @@ SELECT transaction_timestamp::DATE AS movement_date, upper(trim(transaction_type
        count(*)::BIGINT AS movements, sum(qty_changed)::BIGINT AS total_qty
 FROM inventory_transactions GROUP BY 1, 2
 """
+
+WAREHOUSE_CONSTRAINT_REPORT_SQL = """
+WITH k AS (
+  SELECT 'warehouse_locations' AS table_name, location_id AS row_key, false AS u, false AS c, false AS f,
+         zone IS NULL OR aisle IS NULL OR rack IS NULL OR shelf IS NULL OR bin IS NULL AS m FROM warehouse_locations
+  UNION ALL SELECT 'product_catalog', product_id, false, false, false, false FROM product_catalog
+  UNION ALL SELECT 'inventory_transactions', transaction_id::VARCHAR, false, false, false,
+         qty_changed IS NULL OR transaction_type IS NULL FROM inventory_transactions
+  UNION ALL SELECT 'inventory_levels', inventory_id::VARCHAR,
+         product_id IS NOT NULL AND location_id IS NOT NULL AND count(*) OVER (PARTITION BY product_id, location_id) > 1,
+         coalesce(qty_on_hand < 0, false) OR coalesce(qty_allocated < 0, false),
+         (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL))
+         OR (location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM warehouse_locations WHERE location_id IS NOT NULL)),
+         false FROM inventory_levels),
+g AS (SELECT table_name, row_key, count(*) AS n, count_if(u) AS u, count_if(c) AS c, count_if(f) AS f, count_if(m) AS m
+      FROM k GROUP BY ALL)
+SELECT table_name, 'primary_key' AS rule, row_key, n::BIGINT AS violating_rows FROM g WHERE n > 1 OR row_key IS NULL
+UNION ALL SELECT table_name, 'unique', row_key, u::BIGINT FROM g WHERE u > 0
+UNION ALL SELECT table_name, 'check', row_key, c::BIGINT FROM g WHERE c > 0
+UNION ALL SELECT table_name, 'foreign_key', row_key, f::BIGINT FROM g WHERE f > 0
+UNION ALL SELECT table_name, 'not_null', row_key, m::BIGINT FROM g WHERE m > 0
+"""
+
+WAREHOUSE_LAYOUT_SEED_SQL = """
+WITH z AS (SELECT DISTINCT * FROM warehouse_layout WHERE aisle_count BETWEEN 1 AND 99 AND rack_count BETWEEN 1 AND 99),
+a AS (SELECT *, unnest(range(1, aisle_count + 1)) AS a FROM z),
+r AS (SELECT *, unnest(range(1, rack_count + 1)) AS r FROM a),
+t AS (SELECT *, lpad(a::VARCHAR, 2, '0') AS aa, lpad(r::VARCHAR, 2, '0') AS rr FROM r),
+n AS (SELECT DISTINCT warehouse || '-Z' || zone || '-A' || aa || '-R' || rr || '-B01' AS location_id, 'Zone-' || zone AS zone,
+             'Aisle-' || aa AS aisle, 'Rack-' || rr AS rack, 'Shelf-01' AS shelf, 'Bin-01' AS bin, 1::BIGINT AS is_active FROM t)
+SELECT * FROM warehouse_locations
+UNION ALL SELECT * FROM n WHERE location_id NOT IN (SELECT location_id FROM warehouse_locations)
+"""
+
+ORDER_STOCK_ALLOCATION_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_purchase_timestamp FROM shop_orders
+           WHERE order_status IN ('created', 'approved', 'invoiced', 'processing')),
+u AS (SELECT DISTINCT order_id, order_item_id, product_id, order_purchase_timestamp FROM order_items JOIN o USING (order_id)),
+q AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY order_purchase_timestamp, order_id, order_item_id) AS k FROM u),
+b AS (SELECT i.product_id, i.inventory_id, i.location_id, qty_on_hand - qty_allocated AS n,
+             sum(qty_on_hand - qty_allocated) OVER (PARTITION BY i.product_id
+               ORDER BY zone, aisle, rack, shelf, bin, i.location_id, inventory_id) AS until
+      FROM inventory_levels i JOIN product_catalog USING (product_id) JOIN warehouse_locations USING (location_id)
+      WHERE qty_on_hand - qty_allocated > 0)
+SELECT order_id, order_item_id, q.product_id, CASE WHEN inventory_id IS NULL THEN 'SHORT' ELSE 'ALLOCATED' END AS pick_status,
+       inventory_id, location_id
+FROM q LEFT JOIN b ON q.product_id = b.product_id AND k > until - n AND k <= until
+"""

@@ -95,3 +95,12 @@ def demand_vs_trend_report(
     """Actual demand against the moving average for chosen categories."""
     trend = d.monthly_demand_trend(d.monthly_category_demand(_daily(spark, source_dir)))
     return d.demand_vs_trend(trend, categories)
+
+
+def store_demand_forecast_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Writes and returns the monthly demand forecast per store and product."""
+    path = f"{out_dir or new_run_dir(spark, 'demand')}/store_demand_forecast"
+    write_stage(d.store_demand_forecast(read_source(spark, source_dir, "store_demand_daily")), path)
+    return read_stage(spark, path, "store_demand_forecast_job")

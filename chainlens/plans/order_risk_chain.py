@@ -98,6 +98,17 @@ def category_exposure_summary_job(
     return read_stage(spark, path, "category_exposure_summary_job")
 
 
+def order_risk_score_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Learns sellers' risk from past orders, saves it as
+    ``<out_dir>/seller_risk_history`` and scores the newest orders with it."""
+    path = f"{out_dir or new_run_dir(spark, 'order_risk')}/seller_risk_history"
+    flagged, items = _flags(spark, source_dir), _items(spark, source_dir)
+    write_stage(r.seller_risk_history(flagged, items), path)
+    return r.score_new_orders(flagged, items, read_stage(spark, path, "order_risk_score_job"))
+
+
 # Reports composed lazily over the source tables.
 
 

@@ -100,3 +100,8 @@ def correlation_ranking_report(spark: SparkSession, source_dir: str) -> DataFram
 def top_products_by_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the highest revenue."""
     return p.top_products(p.product_price_summary(_summary_input(spark, source_dir)))
+
+
+def category_price_elasticity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price elasticity of sales volume per category."""
+    return p.category_price_elasticity(read_source(spark, source_dir, "retail_prices"))

@@ -23,10 +23,13 @@ second run logs every receipt again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.functions.frames import with_totals
+from chainlens.operators import vendors as v
 from chainlens.operators import warehouse as w
 from chainlens.sources.schemas import schema_of
 from chainlens.sources.stages import (
@@ -67,10 +70,14 @@ def warehouse_location_seed_job(
 ) -> DataFrame:
     """Creates the bin table if absent and inserts the layout's bins whose
     location_id is not present yet.  Returns the whole bin table."""
+    bins = w.location_hierarchy(layout if layout is not None else w.default_layout(spark))
+    return _seed(spark, source_dir, out_dir, bins)
+
+
+def _seed(spark: SparkSession, source_dir: str, out_dir: str | None, bins: DataFrame) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "warehouse")
     _create_from(spark, out_dir, LOCATIONS, read_source(spark, source_dir, LOCATIONS))
     existing = _table(spark, out_dir, LOCATIONS, "warehouse_location_seed_job")
-    bins = w.location_hierarchy(layout if layout is not None else w.default_layout(spark))
     new_bins = w.new_rows_only(existing, bins, ["location_id"])
     append_stage(new_bins.select(*w.LOCATION_COLUMNS), f"{out_dir}/{LOCATIONS}")
     return _table(spark, out_dir, LOCATIONS, "warehouse_location_seed_job")
@@ -112,7 +119,7 @@ def inventory_load_rejects_report(
     return read_stage(spark, f"{out_dir}/{REJECTS}", "inventory_load_job")
 
 
-def movement_log(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def _movement_log(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """The source movement log with the receipts logged under ``out_dir``."""
     log = read_source(spark, source_dir, MOVEMENTS)
     if not stage_exists(spark, f"{out_dir}/{MOVEMENTS}"):
@@ -138,7 +145,7 @@ def receiving_log_job(
         out_dir = new_run_dir(spark, "warehouse")
         inventory_load_job(spark, source_dir, out_dir)
     balances = _table(spark, out_dir, BALANCES, "inventory_load_job")
-    log = movement_log(spark, source_dir, out_dir)
+    log = _movement_log(spark, source_dir, out_dir)
     stamp = as_of or dt.datetime.now().replace(microsecond=0)
     receipts = w.receiving_movements(balances, log, F.lit(stamp))
     batch_path = f"{out_dir}/{RECEIPTS}"
@@ -148,6 +155,85 @@ def receiving_log_job(
     return batch
 
 
+def warehouse_layout_seed_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Seeds the bins of every warehouse from the layout table, keeping bins
+    already present.  Returns the whole bin table."""
+    layout = read_source(spark, source_dir, "warehouse_layout")
+    return _seed(spark, source_dir, out_dir, w.bins_of_layout(layout))
+
+
+def warehouse_table_load_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Loads the raw exports into the four warehouse tables under ``out_dir``.
+
+    A table is created with its declared column types if it is absent.  Rows
+    that break a rule go to ``<table>_rejects`` with the rule; loaded keys win
+    over new rows, so a repeated load adds nothing.  Returns one row per table
+    with its input, table and rejected rows.
+    """
+    out_dir = out_dir or new_run_dir(spark, "warehouse")
+    counts = []
+    for table, required in w.REQUIRED_COLUMNS.items():
+        path, incoming = f"{out_dir}/{table}", read_source(spark, source_dir, table)
+        _create_from(spark, out_dir, table, spark.createDataFrame([], schema_of(table)))
+        existing = _table(spark, out_dir, table, "warehouse_table_load_job")
+        if table == BALANCES:
+            fresh, rejected = w.split_inventory_load(existing, incoming)
+        else:
+            key = incoming.columns[0]
+            rule = F.when(F.col(key).isNull(), "null_key").when(w.missing_value(required), "not_null")
+            fresh, rejected = w.insert_ignore(existing, incoming, [key], [], rule)
+        write_stage(rejected, f"{path}_rejects")
+        append_stage(fresh, path)
+        loaded = _table(spark, out_dir, table, "warehouse_table_load_job")
+        one = with_totals(
+            incoming.agg(F.count(F.lit(1)).alias("input_rows")), loaded.agg(F.count(F.lit(1)).alias("table_rows"))
+        )
+        counts.append(one.select(F.lit(table).alias("table_name"), "*", (F.col("input_rows") - F.col("table_rows")).alias("rejected_rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def warehouse_constraint_report_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Writes and returns the rules broken in the four warehouse tables."""
+    path = f"{out_dir or new_run_dir(spark, 'warehouse')}/constraint_report"
+    inventory, catalog, locations = _wh(spark, source_dir)
+    write_stage(w.warehouse_constraint_report(locations, catalog, inventory, read_source(spark, source_dir, MOVEMENTS)), path)
+    return read_stage(spark, path, "warehouse_constraint_report_job")
+
+
+def order_stock_allocation_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Reserves stock for every unit on orders not yet shipped, oldest order
+    first; writes and returns the allocation."""
+    path = f"{out_dir or new_run_dir(spark, 'warehouse')}/order_stock_allocation"
+    orders = read_source(spark, source_dir, "shop_orders", ["order_id", "order_status", "order_purchase_timestamp"])
+    waiting = orders.filter(F.col("order_status").isin(*w.OPEN_STATUSES)).dropDuplicates(["order_id"]).drop("order_status")
+    items = read_source(spark, source_dir, "order_items", ["order_id", "order_item_id", "product_id"]).distinct()
+    write_stage(w.allocate_stock(items.join(waiting, "order_id"), pick_list_job(spark, source_dir)), path)
+    return read_stage(spark, path, "order_stock_allocation_job")
+
+
+def sku_replenishment_policy_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Thresholds per SKU from its own sales and lead times, with what to buy
+    now; writes and returns the policy."""
+    path = f"{out_dir or new_run_dir(spark, 'warehouse')}/sku_replenishment_policy"
+    items = v.distinct_items(read_source(spark, source_dir, "order_items", v.ITEM_COLUMNS))
+    orders = v.distinct_order_times(read_source(spark, source_dir, "shop_orders", v.ORDER_TIME_COLUMNS))
+    measures = v.vendor_profile(items, orders, key="product_id").filter(v.is_eligible(key="product_id"))
+    inventory, catalog, _ = _wh(spark, source_dir)
+    profile = v.add_reorder_columns(v.add_safety_stock(measures))
+    write_stage(w.replenishment_policy(catalog, profile, inventory), path)
+    return read_stage(spark, path, "sku_replenishment_policy_job")
+
+
 def _wh(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_source(spark, source_dir, BALANCES),

@@ -82,6 +82,7 @@ _DDL = {
         "location_id STRING, zone STRING, aisle STRING, rack STRING, shelf STRING, "
         "bin STRING, is_active BIGINT"
     ),
+    "warehouse_layout": "warehouse STRING, zone STRING, aisle_count BIGINT, rack_count BIGINT",
     "inventory_levels": (
         "inventory_id BIGINT, product_id STRING, location_id STRING, qty_on_hand BIGINT, "
         "qty_allocated BIGINT, last_updated TIMESTAMP_NTZ"

@@ -11,7 +11,7 @@ import pandas as pd
 SOURCE_TABLES = (
     "shop_orders", "order_items", "order_reviews", "order_payments", "sellers",
     "product_catalog", "category_translation", "retail_prices", "store_demand_daily",
-    "warehouse_locations", "inventory_levels", "inventory_transactions",
+    "warehouse_locations", "warehouse_layout", "inventory_levels", "inventory_transactions",
 )
 
 

@@ -2,6 +2,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from chainlens.operators import demand as d
 from chainlens.plans import demand_jobs
 
@@ -73,3 +75,27 @@ def test_duplicates_count_once(spark):
     out = d.monthly_category_demand(d.distinct_daily_demand(spark.createDataFrame([row, row], SALES))).collect()[0]
     assert (out.total_demand, out.promo_days) == (2, 1)
     assert out.avg_price == pytest.approx(3.0)
+
+
+def test_forecast_beats_the_moving_average_and_ignores_the_backtest_months(spark, data_root):
+    from chainlens.sources.tables import read_source
+
+    daily = read_source(spark, f"{data_root}/sf0.01", "store_demand_daily")
+    rows = d.store_demand_forecast(daily).collect()
+    assert len(rows) == 6 * daily.select("store_id", "product_id").distinct().count()
+    back = [r for r in rows if r.forecast_set == "backtest" and r.total_demand is not None]
+    missed = sum(abs(r.forecast_demand - r.total_demand) for r in back)
+    assert missed <= 0.5 * sum(abs(r.baseline_demand - r.total_demand) for r in back)
+    changed = daily.withColumn("demand", F.when(F.col("date") >= "2024-10-01", 7 * F.col("demand")).otherwise(F.col("demand")))
+    again = {(r.store_id, r.product_id, r.year_month): r for r in d.store_demand_forecast(changed.union(changed.limit(50))).collect()}
+    for r in back:
+        assert abs(again[r.store_id, r.product_id, r.year_month].forecast_demand - r.forecast_demand) < 1e-6
+
+
+def test_forecast_of_a_new_product_is_its_recent_mean(spark):
+    import datetime as dt
+
+    rows = [(dt.date(2024, m, 1), "s", "p", q) for m, q in ((8, 1), (9, 4), (10, 6), (11, 8), (12, 10))]
+    daily = spark.createDataFrame(rows, "date date, store_id string, product_id string, demand long")
+    got = {r.year_month: (r.total_demand, r.baseline_demand, r.forecast_demand) for r in d.store_demand_forecast(daily).collect()}
+    assert got["2024-10"] == (6, 2.5, 2.5) and got["2025-01"] == (None, 8.0, 8.0) and len(got) == 6

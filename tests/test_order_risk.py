@@ -145,3 +145,18 @@ def test_tier_distribution_has_a_total_row_even_when_empty(spark):
     )
     got = {x.risk_tier: (x.members, x.total_exposure_usd) for x in r.tier_distribution(summary).collect()}
     assert got == {"High Risk": (2, 3.0), "Low Risk": (1, 0.5), None: (3, 3.5)}
+
+
+def test_risk_score_ranks_new_orders_and_uses_only_the_past(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    scored = order_risk_chain.order_risk_score_job(spark, src).collect()
+    bad = [x.risk_score for x in scored if x.is_risk_flag]
+    good = [x.risk_score for x in scored if not x.is_risk_flag]
+    assert len(scored) >= 500 and all(0 <= x <= 1 for x in bad + good)
+    wins = sum((a > b) + 0.5 * (a == b) for a in bad for b in good)
+    assert wins >= 0.57 * len(bad) * len(good)
+    flagged, items = order_risk_chain._flags(spark, src), order_risk_chain._items(spark, src)
+    new = {x.order_id for x in scored}
+    turned = flagged.withColumn("is_risk_flag", F.col("is_risk_flag") != F.col("order_id").isin(list(new)))
+    again = {x.order_id: x.risk_score for x in r.score_new_orders(turned, items, r.seller_risk_history(turned, items)).collect()}
+    assert all(abs(again[x.order_id] - x.risk_score) < 1e-9 for x in scored)

@@ -76,6 +76,11 @@ CASES = [
     (warehouse_jobs.movement_daily_summary_report, warehouse.MOVEMENT_DAILY_SUMMARY_SQL),
     (warehouse_jobs.stock_movement_report, warehouse.STOCK_MOVEMENT_SQL),
     (warehouse_jobs.inventory_load_rejects_report, warehouse.INVENTORY_LOAD_REJECTS_SQL),
+    (vendor_chain.safety_stock_by_service_level_report, vendors.SAFETY_STOCK_BY_SERVICE_LEVEL_SQL),
+    (warehouse_jobs.warehouse_constraint_report_job, warehouse.WAREHOUSE_CONSTRAINT_REPORT_SQL),
+    (warehouse_jobs.warehouse_layout_seed_job, warehouse.WAREHOUSE_LAYOUT_SEED_SQL),
+    (warehouse_jobs.order_stock_allocation_job, warehouse.ORDER_STOCK_ALLOCATION_SQL),
+    (pricing_chain.category_price_elasticity_report, pricing.CATEGORY_PRICE_ELASTICITY_SQL),
     (quality_jobs.order_data_quality_report_job, quality.ORDER_DATA_QUALITY_REPORT_SQL),
 ]
 

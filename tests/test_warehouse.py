@@ -239,3 +239,53 @@ def test_receiving_needs_the_loaded_balance_table(spark, data_root, scratch):
 
     with pytest.raises(MissingStageError, match="inventory_load_job"):
         warehouse_jobs.receiving_log_job(spark, f"{data_root}/sf0.001", scratch)
+
+
+def test_constraint_report_names_every_broken_rule(spark):
+    bins = spark.createDataFrame(
+        [("L1", "Z", "A", "R", "S", "B", 1), ("L2", None, None, "R", "S", "B", 1)], schema_of("warehouse_locations")
+    )
+    catalog = _catalog(spark, [("p", *[None] * 4), ("p", *[None] * 4), (None, *[None] * 4)])
+    stock = _inventory(spark, [(1, "p", "L1", 1, 0), (2, "p", "L1", -1, -1), (3, "q", "L9", None, None),
+                               (3, None, None, 1, 1), (4, "p", "L2", 1, 0)])
+    log = spark.createDataFrame([(7, "p", None, None, None, None, None)], schema_of("inventory_transactions"))
+    got = {tuple(r) for r in w.warehouse_constraint_report(bins, catalog, stock, log).collect()}
+    assert got == {
+        ("warehouse_locations", "not_null", "L2", 1),
+        ("product_catalog", "primary_key", "p", 2),
+        ("product_catalog", "primary_key", None, 1),
+        ("inventory_levels", "unique", "1", 1),
+        ("inventory_levels", "unique", "2", 1),
+        ("inventory_levels", "check", "2", 1),
+        ("inventory_levels", "foreign_key", "3", 1),
+        ("inventory_levels", "primary_key", "3", 2),
+        ("inventory_transactions", "not_null", "7", 1),
+    }
+
+
+def test_table_load_is_repeat_safe_and_counts_every_row(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    first = sorted(warehouse_jobs.warehouse_table_load_job(spark, src, scratch).collect())
+    loaded = {r.table_name: r for r in first}
+    assert loaded["inventory_levels"].table_rows == warehouse_jobs.inventory_load_job(spark, src).count()
+    for r in first:
+        assert spark.read.parquet(f"{scratch}/{r.table_name}_rejects").count() == r.rejected_rows
+        assert spark.read.parquet(f"{scratch}/{r.table_name}").schema == schema_of(r.table_name)
+    assert sorted(warehouse_jobs.warehouse_table_load_job(spark, src, scratch).collect()) == first
+
+
+def test_policy_uses_own_sales_or_the_catalog(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    got = {r.product_id: r for r in warehouse_jobs.sku_replenishment_policy_job(spark, src).collect()}
+    catalog = spark.read.parquet(f"{src}/product_catalog.parquet").collect()
+    assert len(got) == len(catalog)
+    kept = [r for r in catalog if got[r.product_id].policy_source == "catalog"]
+    assert 0 < len(kept) < len(catalog)
+    for r in kept:
+        row = got[r.product_id]
+        assert (row.safety_stock, row.reorder_point, row.max_stock) == (r.safety_stock, r.reorder_point, r.max_stock)
+        assert row.avg_daily_demand is None and row.avg_vlt_days is None
+    for row in got.values():
+        if row.policy_source == "computed":
+            during = row.avg_daily_demand * row.avg_vlt_days
+            assert row.reorder_point == round(during + row.safety_stock) and row.max_stock == round(row.reorder_point + during)
