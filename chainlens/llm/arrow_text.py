@@ -7,6 +7,7 @@ content-chosen anchors with NumPy, without a Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -60,6 +61,13 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         row = stop
 
 
+def give_back() -> None:
+    """Returns freed memory to the system; a worker would keep it for its next task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values over the whole range, one to one."""
     values = values ^ (values >> np.uint64(32))

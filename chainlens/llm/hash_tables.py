@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.llm.arrow_text import give_back
 from chainlens.sources.stages import new_run_dir
 
 PACKED = "part int, keys binary, counts binary"
@@ -64,6 +65,8 @@ def counted(streams: Iterator[np.ndarray], bits: int) -> Iterator[pa.RecordBatch
             held, size = [], 0
     if size:
         yield packed(*np.unique(np.concatenate(held), return_counts=True), bits)
+    held.clear()
+    give_back()
 
 
 def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -77,10 +77,15 @@ class Queues:
 def types(text: np.ndarray) -> np.ndarray:
     """True for S suffixes.  The end of the text is less than any byte."""
     small = scratch(len(text), bool)
-    step = np.flatnonzero(text[1:] != text[:-1])
-    small[:] = False
-    if len(step):
-        small[: step[-1] + 1] = np.repeat(text[step] < text[step + 1], np.diff(np.r_[-1, step]))
+    after, kind = -1, False  # the byte that follows, and its suffix's type
+    for end in range(len(text), 0, -CHUNK):
+        part = text[max(0, end - CHUNK) : end]
+        step = np.flatnonzero(part[1:] != part[:-1])
+        # The run at the part's end goes on as what follows it says.
+        last = kind if part[-1] == after else int(part[-1]) < after
+        rises = np.r_[part[step] < part[step + 1], last]
+        small[end - len(part) : end] = np.repeat(rises, np.diff(np.r_[-1, step, len(part) - 1]))
+        after, kind = int(part[0]), bool(small[end - len(part)])
     return small
 
 
@@ -235,7 +240,9 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> Iterator[np.ndarray]:
         order = np.concatenate([x["place"][is_seed[x["place"]]] for x in induce(text, small, tuples, 0)])[::-1]
         tuples["place"] = seeds[by_names(text, seeds, order, depth)]
         places = tuples["place"].astype(np.int64)
-        tuples["shared"][1:] = common_prefix(text, places[:-1], places[1:], depth)
+        for k in range(1, len(places), CHUNK):
+            here = slice(k, k + CHUNK)
+            tuples["shared"][here] = common_prefix(text, places[k - 1 : k - 1 + len(places[here])], places[here], depth)
     yield from induce(text, small, tuples, depth)
 
 
@@ -246,7 +253,12 @@ def by_names(text: np.ndarray, seeds: np.ndarray, order: np.ndarray, depth: int)
     sorted in turn, by pairs of ever longer runs of names.
     """
     ends = np.r_[seeds[1:] + 1, len(text)]
-    name_of = stretch_hashes(text, seeds, ends) ^ (ends - seeds).astype(np.uint64)
+    name_of = np.empty(len(seeds), np.uint64)
+    for k in range(0, len(seeds), CHUNK):
+        here = slice(k, k + CHUNK)
+        first = seeds[k]
+        name_of[here] = stretch_hashes(text[first : ends[here][-1]], seeds[here] - first, ends[here] - first)
+    name_of ^= (ends - seeds).astype(np.uint64)
     at = np.searchsorted(seeds, order)
     name = np.empty(len(seeds), np.int64)
     name[at] = np.cumsum(np.r_[True, name_of[at][1:] != name_of[at][:-1]])

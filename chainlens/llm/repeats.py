@@ -30,8 +30,9 @@ STRETCHES = "key long, doc long, row_key long, start int, size int, content bina
 SPANS = "doc long, row_key long, span long"
 #: Anchors that occur more often get longer keys.
 FREQUENT = 1 << 16
-#: Bytes of stretches that a task compares at once.
-LOT_BYTES = 24 << 20
+#: Bytes of text, and of stretches, that a task handles at once; its arrays take some forty times as much.
+BLOCK_BYTES = 1 << 20
+LOT_BYTES = 8 << 20
 
 
 class Unit(NamedTuple):
@@ -86,7 +87,7 @@ def repeated_stretches(rows: DataFrame, windows: Windows, frequent: int = FREQUE
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for block in arrow_text.blocks(batch["text"]):
+            for block in arrow_text.blocks(batch["text"], BLOCK_BYTES):
                 yield windows.runs(windows.unit(block.data, block.offsets)).anchor
 
     table = hash_tables.build(rows.select("text"), anchors, bits, least=2)
@@ -95,7 +96,7 @@ def repeated_stretches(rows: DataFrame, windows: Windows, frequent: int = FREQUE
         for batch in batches:
             doc = batch["doc"].to_numpy()
             row_key = batch["row_key"].to_numpy()
-            for block in arrow_text.blocks(batch["text"]):
+            for block in arrow_text.blocks(batch["text"], BLOCK_BYTES):
                 unit = windows.unit(block.data, block.offsets)
                 runs = windows.runs(unit)
                 order = np.argsort(runs.anchor)
@@ -127,6 +128,7 @@ def repeated_stretches(rows: DataFrame, windows: Windows, frequent: int = FREQUE
                         ],
                         names=["key", "doc", "row_key", "start", "size", "content"],
                     )
+        arrow_text.give_back()
 
     return rows.mapInArrow(stretches, STRETCHES)
 
@@ -237,6 +239,8 @@ def compared(
             found.clear()
             yield out
         yield from found
+        found.clear()
+        arrow_text.give_back()
 
     return (
         stretches.repartition("key").sortWithinPartitions("key", "doc", "start").mapInArrow(run, SPANS)

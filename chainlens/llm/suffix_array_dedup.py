@@ -136,7 +136,7 @@ def remove_repeated_bytes(
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in arrow_text.blocks(batch["text"]):
+            for block in arrow_text.blocks(batch["text"], repeats.BLOCK_BYTES):
                 gone = repeats.covered(repeats.bytes_of(block.data, block.offsets), block.first, batch["spans"])
                 n = len(block.offsets) - 1
                 before = np.r_[0, np.cumsum(gone)]

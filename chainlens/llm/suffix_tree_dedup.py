@@ -92,7 +92,7 @@ def remove_repeated_passages(
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in arrow_text.blocks(batch["text"]):
+            for block in arrow_text.blocks(batch["text"], repeats.BLOCK_BYTES):
                 unit = repeats.words_of(block.data, block.offsets)
                 gone = repeats.covered(unit, block.first, batch["spans"])
                 n = len(block.offsets) - 1
