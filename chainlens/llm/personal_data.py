@@ -2,8 +2,8 @@
 
 Formats find e-mail and network addresses, card and phone numbers.  They are
 the seeds: the word before a seed is a pattern, the tokens it introduces are
-its instances.  Patterns and instances vouch for each other round by round;
-a pattern that almost only introduces personal data marks its other tokens.
+its instances.  A pattern that almost only introduces personal data marks its
+other tokens, and these vouch for further patterns, until none is added.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ TOKEN = r"(?:(?<![^\x20\x09-\x0D])|\G)[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0
 
 TRUSTED = 0.8
 SEEDS = 3
-ROUNDS = 3
 
 
 def digits(match: Column) -> Column:
@@ -97,27 +96,35 @@ def known_formats(text: Column) -> Column:
     return F.array_sort(F.concat(*parts))
 
 
-def trusted_patterns(instances: DataFrame, trusted: float, seeds: int, rounds: int) -> DataFrame:
+def trusted_patterns(instances: DataFrame, trusted: float, seeds: int) -> DataFrame:
     """Patterns that introduce personal data: before, kind.
 
     ``instances`` has before, token and kind (NULL if no format knows the
-    token).  A pattern's score is the mean trust in its distinct tokens, a
-    token's trust the best score among its patterns; seeds are trusted fully.
-    A pattern needs ``seeds`` different seed tokens to count at all.
+    token).  A token is trusted if a format knows it or a trusted pattern
+    introduces it; a pattern is trusted if it introduces at least ``seeds``
+    different trusted tokens and they are at least the share ``trusted`` of
+    all its tokens.  Its kind is the one that most of them have.  Trust only
+    ever grows, and spreads until no new pattern is trusted.
     """
     pairs = written(instances.where("before != ''").groupBy("before", "token").agg(F.min("kind").alias("kind")), "patterns")
-    able = pairs.groupBy("before").agg(F.count("kind").alias("seeds"), F.mode("kind", True).alias("of_kind")).where(F.col("seeds") >= seeds)
-    pairs = written(pairs.join(able.select("before", "of_kind"), "before"), "patterns")
-    trust = pairs.select("token", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0).alias("trust")).groupBy("token").agg(F.max("trust").alias("trust"))
-    for _ in range(rounds):
-        scores = pairs.join(trust, "token").groupBy("before", "of_kind").agg(F.avg("trust").alias("score"))
-        scores = written(scores, "patterns")
-        trust = (
-            pairs.join(scores.select("before", "score"), "before")
-            .groupBy("token")
-            .agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.when(F.col("score") >= trusted, F.col("score")).otherwise(0.0))).alias("trust"))
+    known = pairs.where("kind is not null").select("token", F.struct(F.lit(0).alias("step"), "kind").alias("sure"))
+    sure, count = known, 0
+    while True:
+        best = sure.groupBy("token").agg(F.min("sure")["kind"].alias("kind"))
+        patterns = written(
+            pairs.drop("kind")
+            .join(best, "token", "left")
+            .groupBy("before")
+            .agg(F.count("kind").alias("sure"), F.count("*").alias("all"), F.mode("kind", True).alias("kind"))
+            .where((F.col("sure") >= seeds) & (F.col("sure") / F.col("all") >= trusted))
+            .select("before", "kind"),
+            "patterns",
         )
-    return scores.where(F.col("score") >= trusted).select("before", F.col("of_kind").alias("kind"))
+        before, count = count, patterns.count()
+        if count == before:
+            return patterns
+        found = pairs.drop("kind").join(patterns, "before")
+        sure = known.unionByName(found.select("token", F.struct(F.lit(1).alias("step"), "kind").alias("sure")))
 
 
 def find_personal_data(
@@ -126,7 +133,6 @@ def find_personal_data(
     text: str = "text",
     trusted: float = TRUSTED,
     seeds: int = SEEDS,
-    rounds: int = ROUNDS,
 ) -> DataFrame:
     """Personal data of every text: doc_id, text_key, base and more.
 
@@ -164,7 +170,7 @@ def find_personal_data(
 
     token = F.explode(F.transform("tokens", instance))
     tokens = scanned.select("text_key", token.alias("t")).select("text_key", "t.*")
-    patterns = trusted_patterns(tokens.select("before", "token", "kind"), trusted, seeds, rounds)
+    patterns = trusted_patterns(tokens.select("before", "token", "kind"), trusted, seeds)
     more = (
         tokens.where("kind is null")
         .drop("kind")

@@ -168,6 +168,20 @@ def test_contexts_find_unseen_identifiers(spark):
     assert more == {50: [(18, 27)]}
 
 
+def test_found_identifiers_vouch_for_further_words(spark):
+    # Made-up numbers: "callback" introduces known formats, "passport" only what "callback" introduces too, and
+    # "visa" only what "passport" does; "box" introduces too much else.
+    rows = [f"callback +1 (555) 010-{1000 + k} today" for k in range(40)]
+    rows += [f"callback AB{k} today" for k in range(4)] + [f"passport AB{k} today" for k in range(4)] + ["passport CD0 today"]
+    rows += [f"visa {token} today" for token in ("AB1", "AB2", "AB3", "CD0", "EF9")]
+    rows += [f"box {token} today" for token in ("AB1", "AB2", "AB3", "7a", "7b", "7c")]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    more = {rows[r.doc_id][s.start : s.stop] + " " + rows[r.doc_id].split()[0] for r in found.collect() for s in r.more}
+    assert {m for m in more if "callback" not in m} == {
+        *(f"AB{k} passport" for k in range(4)), "CD0 passport", *(f"{t} visa" for t in ("AB1", "AB2", "AB3", "CD0", "EF9")),
+    }
+
+
 @pytest.fixture(scope="module")
 def benchmark_items(spark):
     # Made-up benchmark items, one NULL, one too short and one repeated.
