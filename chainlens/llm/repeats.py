@@ -66,9 +66,11 @@ class Windows(NamedTuple):
     within: bool
 
     def runs(self, unit: Unit) -> arrow_text.Runs:
-        return arrow_text.anchor_runs(
+        """Runs of windows with their anchors' hashes mixed anew: least hashes crowd near zero, keys must not."""
+        runs = arrow_text.anchor_runs(
             arrow_text.gram_hashes(unit.symbols, self.anchor), self.size, self.anchor, unit.offsets
         )
+        return runs._replace(anchor=arrow_text.mixed(runs.anchor))
 
 
 def with_row_key(df: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from chainlens.llm import induced_sort
+from chainlens.llm import induced_sort, repeats
 from chainlens.llm.suffix_array_dedup import remove_repeated_bytes
 from chainlens.llm.suffix_tree_dedup import remove_repeated_passages
 
@@ -66,6 +66,14 @@ def test_bytes_equal_a_search_over_all_windows(documents, texts, frequent):
     assert ordered((*r[:4], bytes(r.kept)) for r in got) == ordered(bytes_left(texts, 100))
 
 
+@pytest.mark.parametrize("unit, size, anchor", [(repeats.bytes_of, 100, 24), (repeats.words_of, 13, 4)])
+def test_anchors_fill_all_key_ranges_evenly(unit, size, anchor):
+    text = np.random.default_rng(3).choice(np.frombuffer(b"abcdefgh  ", np.uint8), 400_000)
+    found = repeats.Windows(unit, size, anchor, True).runs(unit(text, np.array([0, len(text)])))
+    share = np.bincount((found.anchor >> np.uint64(61)).astype(np.int64), minlength=8) / len(found.anchor)
+    assert 0.1 < share.min() and share.max() < 0.15
+
+
 def test_no_documents(no_documents):
     assert remove_repeated_passages(no_documents).collect() == []
     assert remove_repeated_bytes(no_documents).collect() == []
