@@ -1,4 +1,4 @@
-"""Suffix order and common prefixes of a text larger than memory, by induced sorting.
+"""Suffix order and common prefixes of a text, by induced sorting with queues on disk.
 
 A suffix is of type L if it is greater than the one that starts a byte later,
 else of type S; an S suffix after an L suffix is a seed.  Once the seeds are
@@ -8,6 +8,7 @@ between the scans live on disk: the byte a suffix starts with is its
 priority, and equals leave in the order they came.  Each tuple holds the
 suffix's place and how many bytes it shares with its neighbour, up to a depth;
 deeper differences do not matter, and suffixes that agree so far are equal.
+The seeds are ordered in memory, at some thirty bytes for each byte of text.
 """
 
 from __future__ import annotations

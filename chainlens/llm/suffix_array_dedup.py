@@ -1,9 +1,11 @@
 """Removing byte strings that stand earlier in the corpus, by external suffix sorting.
 
-Each task writes the stretches that may hold repeats to a shard on its disk
-and sorts the shard's suffixes by induction, with queues on disk, so a shard
-may be far larger than memory.  Neighbours in suffix order that share a whole
-window are its occurrences; all but the earliest are marked.
+Each task writes the stretches that may hold repeats to shards on its disk
+and sorts each shard's suffixes by induction, with queues on disk.  A shard
+closes at a fixed size between two keys, as stretches with different keys need
+no comparison, so memory grows with the largest key at most, not with a task's
+text.  Neighbours in suffix order that share a whole window are its
+occurrences; all but the earliest are marked.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from chainlens.llm import arrow_text, induced_sort, repeats
 
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 24
+#: A shard closes once it holds this much; the order of its seeds takes some thirty times as much memory.
+SHARD_BYTES = 16 << 20
 
 
 def later_copies(lot: repeats.Lot) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +40,7 @@ class Shard:
     def __init__(self) -> None:
         self.file = tempfile.TemporaryFile()
         self.columns: list[tuple[np.ndarray, ...]] = []
+        self.size = 0
 
     def add(self, lot: repeats.Lot) -> None:
         """Adds the stretches whose key has different contents; a lone one repeats nothing."""
@@ -45,6 +50,7 @@ class Shard:
         if table.num_rows:
             block = next(arrow_text.blocks(table["content"].combine_chunks(), 1 << 62))
             self.file.write(block.data.data)
+            self.size += len(block.data)
             columns = (table[c].to_numpy() for c in ("doc", "row_key", "start", "size"))
             self.columns.append(tuple(columns))
 
@@ -102,17 +108,22 @@ def mark_later(
     late[place[(own != own[first]) | (at != at[first])]] = True
 
 
+def settled(lots: Iterator[repeats.Lot], window: int) -> Iterator[pa.RecordBatch]:
+    """Spans of the later copies in lots of whole keys, one shard after the other."""
+    shard = Shard()
+    for lot in lots:
+        shard.add(lot)
+        if shard.size >= SHARD_BYTES:
+            yield from shard.repeats(window)
+            shard = Shard()
+    yield from shard.repeats(window)
+
+
 def removal_spans(rows: DataFrame, window: int = WINDOW_BYTES, frequent: int = repeats.FREQUENT) -> DataFrame:
     """Byte spans covered by a window that also starts earlier in the corpus."""
     windows = repeats.Windows(repeats.bytes_of, window, min(ANCHOR_BYTES, window), within=True)
 
-    def settle(lots: Iterator[repeats.Lot]) -> Iterator[pa.RecordBatch]:
-        shard = Shard()
-        for lot in lots:
-            shard.add(lot)
-        yield from shard.repeats(window)
-
-    return repeats.compared(repeats.repeated_stretches(rows, windows, frequent), later_copies, settle)
+    return repeats.compared(repeats.repeated_stretches(rows, windows, frequent), later_copies, lambda lots: settled(lots, window))
 
 
 def remove_repeated_bytes(

@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from chainlens.llm import induced_sort, repeats
+from chainlens.llm import induced_sort, repeats, suffix_array_dedup
 from chainlens.llm.suffix_array_dedup import remove_repeated_bytes
 from chainlens.llm.suffix_tree_dedup import remove_repeated_passages
 
@@ -74,6 +75,24 @@ def test_anchors_fill_all_key_ranges_evenly(unit, size, anchor):
     assert 0.1 < share.min() and share.max() < 0.15
 
 
+def test_shards_close_at_a_fixed_size(monkeypatch):
+    # Made-up stretches: each key has two different contents with one window in common.
+    rng = np.random.default_rng(4)
+    rows = []
+    for key in range(40):
+        shared = rng.integers(97, 123, 100, np.uint8).tobytes()
+        rows += [(key, 2 * key, 0, 0, 101, b"A" + shared), (key, 2 * key + 1, 0, 0, 101, shared + b"B")]
+    columns = zip(("key", "doc", "row_key", "start", "size", "content"), zip(*rows))
+    batch = pa.RecordBatch.from_pydict({name: list(values) for name, values in columns})
+    lots = [repeats.lot([batch.slice(k, 2)]) for k in range(0, 80, 2)]
+    sizes, sort = [], induced_sort.sorted_suffixes
+    monkeypatch.setattr(induced_sort, "sorted_suffixes", lambda text, depth: sizes.append(len(text)) or sort(text, depth))
+    monkeypatch.setattr(suffix_array_dedup, "SHARD_BYTES", 1000)
+    found = pa.Table.from_batches(suffix_array_dedup.settled(iter(lots), 100))
+    assert sorted(found["doc"].to_pylist()) == list(range(1, 80, 2))
+    assert sum(sizes) == 80 * 101 and max(sizes) < 1000 + 2 * 101
+
+
 def test_no_documents(no_documents):
     assert remove_repeated_passages(no_documents).collect() == []
     assert remove_repeated_bytes(no_documents).collect() == []
