@@ -2,13 +2,14 @@
 
 Spark counts the words and the pairs of words of a corpus.  The model is a set
 of sorted array files in the shared folder: words by hash, pairs by the ranks
-of their words, and for each first word what the smoothing needs.  Workers map
+of their words, and for each word how many different ones stand before and
+after it.  Workers map
 the files into memory to score texts, so the model may be larger than memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm import hash_tables
-from chainlens.llm.arrow_text import ASCII_LOWER, blocks, stretch_hashes, word_spans
+from chainlens.llm.arrow_text import ASCII_LOWER, blocks, mixed, stretch_hashes, word_spans
 
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(0x656E64)
-CONTEXT = np.dtype([("word", "<u4"), ("total", "<u4"), ("rest", "<f8")])
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,12 +47,15 @@ def discounts(tally: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Word counts, pair counts, the number of different words before each word, and the contexts' folder."""
+    """Word counts, pair counts, and the number of different words before and after each word.
+
+    Those after it are counted apart by how often the pair occurs: once, twice, or more.
+    """
 
     words: hash_tables.Lookup
     pairs: hash_tables.Lookup
     before: hash_tables.Lookup
-    contexts: str
+    after: hash_tables.Lookup
 
     @property
     def width(self) -> int:
@@ -72,11 +75,28 @@ def ranks(words: hash_tables.Lookup, hashes: np.ndarray) -> tuple[np.ndarray, np
 
 
 def pair_keys(rank: np.ndarray, bounds: np.ndarray, words: hash_tables.Lookup) -> np.ndarray:
-    """Each word with the one before it as one number whose first bits are the earlier word."""
+    """Each word with the one before it as one number.
+
+    The first bits are the earlier word, shifted by a hash of the later one,
+    so the pairs of a very frequent word spread over all ranges of keys.
+    """
     earlier = np.r_[0, rank[:-1]]
     earlier[bounds[:-1]] = words.distinct
-    width = pair_width(words)
-    return (earlier.astype(np.uint64) << np.uint64(64 - width)) | rank.astype(np.uint64)
+    width = np.uint64(pair_width(words))
+    rest, later = np.uint64(64) - width, rank.astype(np.uint64)
+    return ((earlier.astype(np.uint64) << rest) ^ (mixed(later) >> rest << rest)) | (later << (rest - width))
+
+
+def pair_words(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The earlier and the later word of each key of :func:`pair_keys`."""
+    rest = np.uint64(64 - width)
+    later = (keys << np.uint64(width)) >> rest
+    return (keys ^ mixed(later)) >> rest, later
+
+
+def after_keys(word: np.ndarray, times: np.ndarray, width: int) -> np.ndarray:
+    """Keys of what follows a word once, twice, or three times and more."""
+    return ((word.astype(np.uint64) << np.uint64(2)) | times.astype(np.uint64)) << np.uint64(62 - width)
 
 
 def fit(df: DataFrame, text: str = "text") -> Model:
@@ -98,27 +118,23 @@ def fit(df: DataFrame, text: str = "text") -> Model:
                 yield pair_keys(ranks(words, found)[0], bounds, words)
 
     pairs = hash_tables.build(rows, pairs_of, bits)
-    give_up, width = discounts(pairs.tally), pair_width(words)
+    width = pair_width(words)
+    parts = df.sparkSession.createDataFrame([(p,) for p, n in pairs.sizes.items() if n], "part int")
+    parts = parts.repartition(max(1, len(pairs.sizes)), "part")
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch["part"].to_pylist():
-                keys, counts = pairs.arrays(part)
-                first = (keys >> np.uint64(64 - width)).astype(np.int64)
-                begin = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
-                out = np.empty(len(begin), CONTEXT)
-                out["word"] = first[begin]
-                out["total"] = np.add.reduceat(counts, begin, dtype=np.int64)
-                out["rest"] = np.add.reduceat(give_up[np.minimum(counts, 3)], begin) / out["total"]
-                hash_tables.write_array(pairs.folder, f"contexts-{part}", out)
-                second = (keys << np.uint64(width)) >> np.uint64(width)
-                yield hash_tables.packed(*np.unique(second << np.uint64(64 - width), return_counts=True), bits)
+    def different(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> hash_tables.Lookup:
+        """Counts the keys that ``keys_of`` draws from the different pairs and their counts."""
 
-    parts = df.sparkSession.createDataFrame([(p,) for p, n in pairs.sizes.items() if n], "part int")
-    before = hash_tables.store(
-        parts.repartition(max(1, len(pairs.sizes)), "part").mapInArrow(contexts, hash_tables.PACKED), bits
-    )
-    return Model(words, pairs, before, pairs.folder)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in batch["part"].to_pylist():
+                    yield hash_tables.packed(*np.unique(keys_of(*pairs.arrays(part)), return_counts=True), bits)
+
+        return hash_tables.store(parts.mapInArrow(run, hash_tables.PACKED), bits)
+
+    before = different(lambda keys, counts: pair_words(keys, width)[1] << np.uint64(64 - width))
+    after = different(lambda keys, counts: after_keys(pair_words(keys, width)[0], np.minimum(counts, 3), width))
+    return Model(words, pairs, before, after)
 
 
 class Scorer:
@@ -132,7 +148,7 @@ class Scorer:
         ones, twos = int(seen.tally[0]), int(seen.tally[1])
         spare = self.word_discount @ [0, ones, twos, seen.distinct - ones - twos]
         self.unknown = (spare / seen.total if seen.total else 1.0) / (model.words.distinct + 1)
-        self.open: dict[int, np.ndarray] = {}
+        self.texts = int(model.words.find(np.array([END]))[1][0])
 
     def alone(self, rank: np.ndarray) -> np.ndarray:
         """Probability of sorted words by how many different words they follow; -1 is unknown."""
@@ -142,30 +158,24 @@ class Scorer:
         different[known] = self.model.before.find(keys)[1]
         return (different - self.word_discount[np.minimum(different, 3)]) / max(1, self.model.before.total) + self.unknown
 
-    def context(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Total count and share left over for sorted first words; an unknown one leaves all."""
-        total, rest = np.ones(len(word)), np.ones(len(word))
-        part = (word.astype(np.uint64) << np.uint64(64 - self.model.width)) >> np.uint64(64 - self.model.pairs.bits)
-        for p in np.unique(part[word >= 0]).tolist():
-            if not self.model.pairs.sizes.get(p):
-                continue
-            if p not in self.open:
-                self.open[p] = hash_tables.map_array(self.model.contexts, f"contexts-{p}", CONTEXT)
-            own = np.flatnonzero((part == p) & (word >= 0))
-            at = np.minimum(np.searchsorted(self.open[p]["word"], word[own]), len(self.open[p]) - 1)
-            found = self.open[p][at]
-            hit = found["word"] == word[own]
-            total[own[hit]], rest[own[hit]] = found["total"][hit], found["rest"][hit]
-        return total, rest
-
-    def probabilities(self, rank: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Probability of each word after the one before it."""
-        earlier = np.r_[-1, rank[:-1]]
-        earlier[bounds[:-1]] = self.model.words.distinct
+    def left_over(self, word: np.ndarray) -> np.ndarray:
+        """What the pairs of sorted first words give up, as a count; nothing for an unknown word."""
+        given = np.zeros(len(word))
+        known = word >= 0
+        keys = after_keys(np.repeat(word[known], 3), np.tile([1, 2, 3], int(known.sum())), self.model.width)
+        given[known] = self.model.after.find(keys)[1].reshape(-1, 3) @ self.pair_discount[1:]
+        return given
+
+    def probabilities(self, rank: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Probability of each word after the one before it, from the words' ranks and counts."""
+        earlier, total = np.r_[-1, rank[:-1]], np.r_[0, counts[:-1]]
+        # Every word is followed by one, if only by the end; as many texts start as end.
+        earlier[bounds[:-1]], total[bounds[:-1]] = self.model.words.distinct, self.texts
         distinct, place = np.unique(rank, return_inverse=True)
         lower = self.alone(distinct)[place]
         distinct, place = np.unique(earlier, return_inverse=True)
-        total, rest = (x[place] for x in self.context(distinct))
+        rest = np.where(total > 0, self.left_over(distinct)[place] / np.maximum(total, 1), 1.0)
+        total = np.maximum(total, 1)
         count = np.zeros(len(rank), np.int64)
         both = np.flatnonzero((rank >= 0) & (earlier >= 0))
         keys = pair_keys(np.maximum(rank, 0), bounds, self.model.words)[both]
@@ -191,7 +201,7 @@ def score(df: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text
             for block in blocks(batch["text"]):
                 hashes, bounds = tokens(block.data, block.offsets)
                 rank, count = ranks(model.words, hashes)
-                found = np.log10(scorer.probabilities(rank, bounds))
+                found = np.log10(scorer.probabilities(rank, count, bounds))
                 columns = (np.ones(len(rank), np.int64), (count > 0).astype(np.int64), np.log10(count + 1.0) - floor, found)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(block.first, len(bounds) - 1)]

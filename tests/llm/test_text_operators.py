@@ -12,7 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from chainlens.llm import ngram_model, personal_data, quality_ledger
+from chainlens.llm import hash_tables, ngram_model, personal_data, quality_ledger
 from chainlens.llm.components import components
 from chainlens.llm.decontamination import find_items
 from chainlens.llm.piece_encoding import encode_and_decode
@@ -135,6 +135,17 @@ def test_scores_equal_the_textbook_formula(documents, texts):
     assert rest_of[0] > rest_of[1]
 
 
+def test_pairs_of_a_frequent_word_fill_all_key_ranges():
+    words = hash_tables.Lookup("", {0: 100_000}, 3, 0, np.zeros(4))
+    rank = np.full(100_000, 7)
+    rank[1::2] = np.random.default_rng(2).integers(0, 100_000, 50_000)
+    keys = ngram_model.pair_keys(rank, np.array([0, len(rank)]), words)
+    share = np.bincount((keys[1::2] >> np.uint64(61)).astype(np.int64), minlength=8) / 50_000
+    assert 0.1 < share.min() and share.max() < 0.15
+    earlier, later = ngram_model.pair_words(keys, ngram_model.pair_width(words))
+    assert earlier.tolist() == [100_000, *rank[:-1].tolist()] and later.tolist() == rank.tolist()
+
+
 #: Made-up personal data; none of it belongs to anyone.
 PERSONAL = [
     ("write to ann.lee+x@mail.example.org, or bob@host", "email:9:35"),
