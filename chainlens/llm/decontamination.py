@@ -25,18 +25,20 @@ PASSAGE_BYTES = 100
 EDIT_SHARE = 0.08
 #: Benchmark text that one pass over the documents looks for; more makes more passes.
 BENCHMARK_BYTES = 8 << 20
+#: Starts of passages that are aligned at once.
+STARTS = 1 << 12
 #: Letters are compared in lower case, and every separator counts as a blank.
 FOLDED = np.where(IS_SEPARATOR, 32, ASCII_LOWER).astype(np.uint8)
 
 
-class Passages(NamedTuple):
-    """Stretches of benchmark items to look for: their text, bounds and items, and their q-grams sorted."""
+class Items(NamedTuple):
+    """Benchmark items to look for: their text, bounds and ids, and their q-grams sorted, with item and place."""
 
     data: np.ndarray
     bounds: np.ndarray
     item: np.ndarray
     grams: np.ndarray
-    passage: np.ndarray
+    owner: np.ndarray
     place: np.ndarray
 
 
@@ -52,29 +54,19 @@ def edits(length: np.ndarray | int, share: float) -> np.ndarray | int:
     return np.floor(np.asarray(length) * share).astype(np.int64)
 
 
-def passages(items: list[tuple[int, str]], length: int, share: float) -> Passages:
-    """Cuts items into overlapping passages; an item up to ``length`` bytes is one passage.
-
-    Passages start half a length apart, so any one and a half lengths of an
-    item hold a whole passage.  Items too short to share a q-gram after their
-    edits are looked for without edits.
-    """
-    parts, owner = [], []
-    for item, text in items:
-        folded = FOLDED[np.frombuffer(text.strip().encode(), np.uint8)]
-        last = max(0, len(folded) - length)
-        for start in sorted({*range(0, last, length // 2), last}):
-            if len(folded) >= GRAM:
-                parts.append(folded[start : start + length])
-                owner.append(item)
-    bounds = np.r_[0, np.cumsum([len(p) for p in parts], dtype=np.int64)]
-    data = np.concatenate(parts) if parts else np.zeros(0, np.uint8)
+def indexed(items: list[tuple[int, str]]) -> Items:
+    """Folds items and sorts their q-grams; items shorter than a q-gram are left out."""
+    folded = [(item, FOLDED[np.frombuffer(text.strip().encode(), np.uint8)]) for item, text in items]
+    folded = [(item, part) for item, part in folded if len(part) >= GRAM]
+    bounds = np.r_[0, np.cumsum([len(part) for _, part in folded], dtype=np.int64)]
+    data = np.concatenate([part for _, part in folded]) if folded else np.zeros(0, np.uint8)
     counts = np.diff(bounds) - GRAM + 1
     at = ranges(bounds[:-1], counts)
     grams = eight_bytes(data)[at] if len(at) else np.zeros(0, np.uint64)
-    passage = np.repeat(np.arange(len(parts)), counts)
+    owner = np.repeat(np.arange(len(folded)), counts)
     order = np.argsort(grams, kind="stable")
-    return Passages(data, bounds, np.array(owner, np.int64), grams[order], passage[order], (at - bounds[passage])[order])
+    ids = np.array([item for item, _ in folded], np.int64)
+    return Items(data, bounds, ids, grams[order], owner[order], (at - bounds[owner])[order])
 
 
 def needed(length: np.ndarray, share: float) -> np.ndarray:
@@ -82,16 +74,19 @@ def needed(length: np.ndarray, share: float) -> np.ndarray:
     return np.maximum(1, length - GRAM + 1 - GRAM * edits(length, share))
 
 
-def candidates(data: np.ndarray, offsets: np.ndarray, seek: Passages, share: float) -> tuple[np.ndarray, ...]:
-    """Text, passage and lowest diagonal of each band with enough shared q-grams."""
+def candidates(data: np.ndarray, offsets: np.ndarray, seek: Items, size: np.ndarray, share: float) -> tuple[np.ndarray, ...]:
+    """Bands of diagonals where some passage of an item shares enough q-grams.
+
+    ``size`` is the length of each item's passages.  Returns text, item, lowest
+    diagonal, and the first and last place in the item where such a passage starts.
+    """
     found = eight_bytes(data)
     spread = np.uint64(0x9E3779B97F4A7C15)
     table = np.zeros(1 << 22, bool)
     table[(seek.grams * spread) >> np.uint64(42)] = True
     hit = table[(found * spread) >> np.uint64(42)]
     # Enough q-grams of any passage must stand within one passage length and its edits.
-    length = np.diff(seek.bounds)
-    least, width = int(needed(length, share).min()), int((length + edits(length, share)).max())
+    least, width = int(needed(size, share).min()), int((size + edits(size, share)).max())
     before = np.r_[0, np.cumsum(hit)]
     starts = np.flatnonzero(hit)
     dense = before[np.minimum(starts + width, len(hit))] - before[starts] >= least
@@ -103,46 +98,64 @@ def candidates(data: np.ndarray, offsets: np.ndarray, seek: Passages, share: flo
     entry = ranges(low, high - low)
     at = np.repeat(at, high - low)
     text = np.searchsorted(offsets, at, "right") - 1
-    passage = seek.passage[entry]
-    diagonal = at - offsets[text] - seek.place[entry] + length.max()
-    band = np.maximum(1, edits(length, share))[passage]
+    item, place = seek.owner[entry], seek.place[entry]
+    longest = int(np.diff(seek.bounds).max())
+    band = np.maximum(1, edits(size, share))
     # Bands are twice the budget wide and start one budget apart, so a copy's diagonals share a band.
-    slot = np.r_[diagonal // band, diagonal // band - 1]
-    text, passage = np.r_[text, text], np.r_[passage, passage]
-    pair, of_pair = np.unique(text * len(length) + passage, return_inverse=True)
-    slots = int(slot.max(initial=0)) + 2
-    key, count = np.unique(of_pair * slots + slot + 1, return_counts=True)
-    text, passage = np.divmod(pair[key // slots], len(length))
-    slot = key % slots - 1
-    enough = count >= needed(length, share)[passage]
-    text, passage, slot = text[enough], passage[enough], slot[enough]
-    return text, passage, slot * np.maximum(1, edits(length, share))[passage] - length.max()
-
-
-def best_alignment(text: np.ndarray, passage: np.ndarray, low: int, width: int) -> tuple[int, int]:
-    """Fewest edits that turn the passage into some stretch of the text, and the stretch's end.
-
-    Only places on diagonals ``low`` to ``low + width`` are compared; the
-    stretch may start anywhere on them.
+    slot = (at - offsets[text] - place + longest) // band[item]
+    text, item, place, slot = np.r_[text, text], np.r_[item, item], np.r_[place, place], np.r_[slot, slot - 1]
+    order = np.lexsort((place, slot, item, text))
+    text, item, place, slot = text[order], item[order], place[order], slot[order]
+    new = np.r_[True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(slot) != 0)][: len(text)]
+    group = np.cumsum(new)
+    # A passage has enough if the last of the q-grams it needs, counted from its first, still lies in it.
+    need, reach = needed(size, share)[item], size[item] - GRAM
+    last = np.arange(len(text)) + need - 1
+    inside = np.minimum(last, len(text) - 1)
+    good = np.flatnonzero((last < len(text)) & (group[inside] == group) & (place[inside] - place <= reach))
+    if not len(good):
+        return (np.zeros(0, np.int64),) * 5
+    begin = np.flatnonzero(np.r_[True, np.diff(group[good]) != 0])
+    low = np.minimum.reduceat(np.maximum(0, place[inside[good]] - reach[good]), begin)
+    high = np.maximum.reduceat(np.minimum(place[good], (np.diff(seek.bounds) - size)[item[good]]), begin)
+    one = good[begin]
+    return text[one], item[one], slot[one] * band[item[one]] - longest, low, high
+
+
+def best_alignment(text: np.ndarray, item: np.ndarray, size: int, first: int, last: int, low: int, width: int) -> tuple[int, int]:
+    """Fewest edits that turn a passage of the item into some stretch of the text, and the stretch's end.
+
+    Passages have ``size`` bytes and start from ``first`` to ``last``; only
+    places on diagonals ``low`` to ``low + width`` are compared.
     """
-    first = max(0, low)
-    exact = text[first : max(0, low + width + len(passage))].tobytes().find(passage.tobytes())
-    if exact >= 0:
-        return 0, first + exact + len(passage)
-    cost = np.zeros(width + 1, np.int64)
-    steps = np.arange(width + 1)
-    far = len(passage) + width
-    for row, letter in enumerate(passage):
-        place = row + low + steps
-        inside = (place >= 0) & (place < len(text))
-        same = np.zeros(width + 1, bool)
-        same[inside] = text[place[inside]] == letter
-        diagonal = np.where(inside, cost + ~same, far)
-        above = np.r_[cost[1:] + 1, far]  # a letter of the passage is missing in the text
-        cost = np.minimum(diagonal, above)
-        cost = np.minimum.accumulate(cost - steps) + steps  # letters added in the text
-    best = int(cost.argmin())
-    return int(cost[best]), len(passage) + low + best
+    exact = []
+    for diagonal in range(low, low + width + 1):
+        a, b = max(first, -diagonal), min(last + size, len(text) - diagonal)
+        if b - a >= size:
+            differ = np.r_[-1, np.flatnonzero(text[a + diagonal : b + diagonal] != item[a:b]), b - a]
+            runs = np.flatnonzero(np.diff(differ) > size)
+            exact += [a + diagonal + int(differ[k]) + 1 + size for k in runs[:1]]
+    if exact:
+        return 0, min(exact)
+    steps = np.arange(width + 1, dtype=np.int16)
+    far = size + width
+    best = far, 0
+    for at in range(first, last + 1, STARTS):
+        n = min(STARTS, last + 1 - at)
+        near = np.full(n + size + width, -1, np.int16)  # -1 lies outside the text
+        a, b = max(0, at + low), min(len(text), at + low + len(near))
+        if a < b:
+            near[a - at - low : b - at - low] = text[a:b]
+        letters = np.lib.stride_tricks.sliding_window_view(near, width + 1)
+        cost = np.zeros((n, width + 1), np.int16)
+        for row in range(size):
+            here = letters[row : row + n]
+            moved = np.where(here >= 0, cost + (here != item[at + row : at + row + n, None]), far).astype(np.int16)
+            moved[:, :-1] = np.minimum(moved[:, :-1], cost[:, 1:] + 1)  # a letter of the passage is missing in the text
+            cost = np.minimum.accumulate(moved - steps, axis=1) + steps  # letters added in the text
+        start, step = np.nonzero(cost == cost.min())
+        best = min(best, (int(cost.min()), at + size + low + int((start + step).min())))
+    return best
 
 
 def find_items(
@@ -158,7 +171,7 @@ def find_items(
 ) -> DataFrame:
     """Benchmark items whose passages stand in documents: doc_id, text_key, item_id, edits, stop.
 
-    A passage is ``length`` bytes of an item (a shorter item whole).  It is
+    A passage is any ``length`` bytes of an item (a shorter item whole).  It is
     found if at most ``share`` of its bytes, rounded down, were inserted, deleted or
     replaced; case and the kind of blank do not matter.  One row for each
     document and item, with the fewest edits and where that stretch ends in
@@ -177,32 +190,33 @@ def find_items(
     size = 0
     for item in items.where("item is not null and text is not null").toLocalIterator():
         if piece and size + len(item.text) > benchmark_bytes:
-            result = result.unionByName(scan(rows, passages(piece, length, share), share, schema))
+            result = result.unionByName(scan(rows, indexed(piece), length, share, schema))
             piece, size = [], 0
         piece.append((item.item, item.text))
         size += len(item.text)
     if piece:
-        result = result.unionByName(scan(rows, passages(piece, length, share), share, schema))
+        result = result.unionByName(scan(rows, indexed(piece), length, share, schema))
     return result.groupBy("doc_id", "text_key", "item_id").agg(F.min(F.struct("edits", "stop")).alias("best")).select(
         "doc_id", "text_key", "item_id", "best.edits", "best.stop"
     )
 
 
-def scan(rows: DataFrame, seek: Passages, share: float, schema: str) -> DataFrame:
-    """One pass over the documents for some passages."""
+def scan(rows: DataFrame, seek: Items, length: int, share: float, schema: str) -> DataFrame:
+    """One pass over the documents for some items."""
+    size = np.minimum(np.diff(seek.bounds), length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]) if len(seek.grams) else ():
                 data = FOLDED[block.data]
                 out = []
-                for text, passage, low in zip(*(x.tolist() for x in candidates(data, block.offsets, seek, share))):
-                    wanted = seek.data[seek.bounds[passage] : seek.bounds[passage + 1]]
-                    budget = int(edits(len(wanted), share))
+                for text, k, low, first, last in zip(*(x.tolist() for x in candidates(data, block.offsets, seek, size, share))):
+                    wanted = seek.data[seek.bounds[k] : seek.bounds[k + 1]]
+                    budget = int(edits(size[k], share))
                     own = data[block.offsets[text] : block.offsets[text + 1]]
-                    cost, stop = best_alignment(own, wanted, low, 2 * max(1, budget))
+                    cost, stop = best_alignment(own, wanted, int(size[k]), first, last, low, 2 * max(1, budget))
                     if cost <= budget:
-                        out.append((block.first + text, int(seek.item[passage]), cost, stop))
+                        out.append((block.first + text, int(seek.item[k]), cost, stop))
                 if out:
                     row, item, cost, stop = (np.array(x) for x in zip(*out))
                     yield pa.RecordBatch.from_arrays(

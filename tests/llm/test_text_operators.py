@@ -218,3 +218,16 @@ def test_items_are_found_within_the_edit_budget(spark, documents, benchmark_item
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
     assert find_items(rows, table.where("false")).collect() == []
     assert find_items(rows.where("false"), table).collect() == []
+
+
+def test_any_passage_of_an_item_is_found(spark):
+    # A made-up item; each document has 100 bytes of it from another place on, as they are or with eight letters changed.
+    item = "".join(random.Random(12).choices("abcdefghij klmnop qrstu vwxyz", k=231)).join("xy")
+    rows = []
+    for start in range(134):
+        copy = item[start : start + 100]
+        changed = "".join("#" if k % 12 == 6 and k < 100 else c for k, c in enumerate(copy))
+        rows += [(start, f"before {copy} after"), (1000 + start, f"before {changed} after"), (2000 + start, f"before {copy[:60]} after")]
+    found = find_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    got = {r.doc_id: r.edits for r in found.collect()}
+    assert got == {k: 0 for k in range(134)} | {1000 + k: 8 for k in range(134)}
