@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
@@ -85,10 +85,11 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, counts and places of its personal data."""
     found = personal_data.find_personal_data(read_corpus(spark, source_dir))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, (name, *_) in enumerate(personal_data.KINDS)
-    ]
+
+    def of_kind(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [of_kind(kind).alias(f"n_{name}") for kind, (name, *_) in enumerate(personal_data.KINDS)]
     return found.select(
         "doc_id",
         *counts,
