@@ -1,4 +1,4 @@
-"""Running totals and row numbers in a global order, without one task.
+"""Running totals, row numbers and last seen values in a global order, without one task.
 
 ``Window.orderBy(...)`` with no partition moves every row into a single
 task.  These helpers give the same result in parallel:
@@ -78,4 +78,22 @@ def number_rows(
     """Adds ``name``: the 1-based position of each row in ``order``."""
     numbered = _with_offsets(_placed(df, order, F.lit(1).cast("bigint"), partitions))
     place = F.col(_PLACE).bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.col("_offset") + 1
-    return numbered.withColumn(name, place.cast("int")).select(*df.columns, name)
+    return numbered.withColumn(name, place.cast("bigint")).select(*df.columns, name)
+
+
+def carry_forward(
+    df: DataFrame, order: Sequence[Column], value: Column, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Adds ``name``: the last non-NULL ``value`` in ``order``, the row's own included.
+
+    Each partition's last value is handed to the partitions after it, so a
+    value reaches any number of later rows without a join.  ``order`` should be
+    unique per row.
+    """
+    placed = _placed(df, order, value, partitions).withColumn("_part", _part())
+    ends = placed.groupBy("_part").agg(F.max_by(_VALUE, F.when(F.col(_VALUE).isNotNull(), F.col(_PLACE))).alias("_end"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select("_part", F.last("_end", ignorenulls=True).over(earlier).alias("_handed"))
+    until = Window.partitionBy("_part").orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    seen = F.coalesce(F.last(_VALUE, ignorenulls=True).over(until), F.col("_handed"))
+    return placed.join(F.broadcast(handed), "_part").withColumn(name, seen).select(*df.columns, name)

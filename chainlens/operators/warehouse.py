@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.checks import require_columns
 from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import count_where, round_half_up
-from chainlens.functions.ordering import number_rows, running_total
+from chainlens.functions.ordering import carry_forward, number_rows, running_total
 
 INVENTORY_COLUMNS = (
     "inventory_id",
@@ -306,9 +306,11 @@ def allocate_stock(open_units: DataFrame, stock: DataFrame) -> DataFrame:
 
     ``open_units`` has order_id, order_item_id, product_id and
     order_purchase_timestamp, and queues by time, order and item; ``stock``
-    is a pick list and queues in walking order.  Places in both queues are
-    global running counts less where the product starts, so a product that
-    very many orders want is not queued in one task.
+    is a pick list and queues in walking order.  Unit k of a product takes its
+    k-th piece.  Both queues are merged by that number, with each stock row at
+    its first piece, and the last stock row seen is carried forward to the
+    units: no unit is paired with another row, and a product that very many
+    orders want is spread over many tasks.
     """
     wanted = open_units.filter(F.col("product_id").isNotNull())
     queue = number_rows(
@@ -317,21 +319,31 @@ def allocate_stock(open_units: DataFrame, stock: DataFrame) -> DataFrame:
     pieces = running_total(
         stock, [F.col("product_id"), *[F.col(c) for c in PICK_ORDER if c != "product_id"]], F.col("qty_available"), "_until"
     )
-    first_unit = queue.groupBy("product_id").agg(F.min("_place").alias("_first"))
+    first_unit = queue.groupBy("product_id").agg((F.min("_place") - 1).alias("_start"))
     first_piece = pieces.groupBy("product_id").agg(F.min(F.col("_until") - F.col("qty_available")).alias("_start"))
-    pieces = pieces.join(first_piece, "product_id").select(
-        "product_id", "inventory_id", "location_id",
-        (F.col("_until") - F.col("_start")).alias("_until"),
-        (F.col("_until") - F.col("_start") - F.col("qty_available")).alias("_after"),
-    )
-    queue = queue.join(first_unit, "product_id").withColumn("_place", F.col("_place") - F.col("_first") + 1)
-    served = queue.join(pieces, "product_id").filter(
-        (F.col("_place") > F.col("_after")) & (F.col("_place") <= F.col("_until"))
-    ).select("order_id", "order_item_id", "inventory_id", "location_id")
-    return open_units.join(served, ["order_id", "order_item_id"], "left").select(
+    units = queue.join(first_unit, "product_id").select(
+        "product_id", (F.col("_place") - F.col("_start")).alias("_place"), "order_id", "order_item_id"
+    )
+    until = F.col("_until") - F.col("_start")
+    rows = pieces.join(first_piece, "product_id").select(
+        "product_id",
+        (until - F.col("qty_available") + 1).alias("_place"),
+        F.struct("product_id", until.alias("until"), "inventory_id", "location_id").alias("_row"),
+    )
+    merged = carry_forward(
+        rows.unionByName(units, allowMissingColumns=True),
+        [F.col("product_id"), F.col("_place"), F.col("_row").isNull()],
+        F.col("_row"),
+        "_last",
+    ).filter(F.col("_row").isNull())
+    # A stock row reaches the units of later products too, and those beyond its last piece.
+    meets = (F.col("_last.product_id") == F.col("product_id")) & (F.col("_place") <= F.col("_last.until"))
+    served = merged.select("order_id", "order_item_id", "product_id", F.when(meets, F.col("_last")).alias("_last"))
+    unknown = open_units.filter(F.col("product_id").isNull()).select("order_id", "order_item_id", "product_id")
+    return served.unionByName(unknown, allowMissingColumns=True).select(
         "order_id", "order_item_id", "product_id",
-        F.when(F.col("inventory_id").isNotNull(), "ALLOCATED").otherwise("SHORT").alias("pick_status"),
-        "inventory_id", "location_id",
+        F.when(F.col("_last").isNotNull(), "ALLOCATED").otherwise("SHORT").alias("pick_status"),
+        "_last.inventory_id", "_last.location_id",
     )
 
 
@@ -517,7 +529,7 @@ def replenishment_worklist(alerts: DataFrame, scope: str = "unhealthy") -> DataF
     order = [F.col("total_available").asc(), F.col("product_id").asc()]
     return (
         number_rows(alerts, order, "seq")
-        .select("seq", "product_id", "inventory_health_status", "total_available", "target_po_reorder_qty")
+        .select(F.col("seq").cast("int").alias("seq"), "product_id", "inventory_health_status", "total_available", "target_po_reorder_qty")
         .orderBy("seq")
     )
 

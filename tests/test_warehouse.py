@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.ordering import number_rows, running_total
+from chainlens.functions.ordering import carry_forward, number_rows, running_total
 from chainlens.operators import warehouse as w
 from chainlens.plans import warehouse_jobs
 from chainlens.sources.schemas import schema_of
@@ -289,3 +289,43 @@ def test_policy_uses_own_sales_or_the_catalog(spark, data_root):
         if row.policy_source == "computed":
             during = row.avg_daily_demand * row.avg_vlt_days
             assert row.reorder_point == round(during + row.safety_stock) and row.max_stock == round(row.reorder_point + during)
+
+
+def test_allocation_serves_a_product_that_very_many_orders_want(spark):
+    """100,000 units and 10,000 bins of one product, with too little stock, beside small products."""
+    units = spark.range(100_000).select(
+        F.format_string("o%06d", F.pmod(F.col("id") * 7919, F.lit(100_000))).alias("order_id"),
+        F.lit(1).cast("long").alias("order_item_id"),
+        F.lit("hot").alias("product_id"),
+        F.timestamp_seconds(F.col("id") % 1000).cast("timestamp_ntz").alias("order_purchase_timestamp"),
+    )
+    small = spark.createDataFrame(
+        [("x1", 1, "a", None), ("x1", 2, "a", None), ("x2", 1, None, None), ("x3", 1, "zz", None), ("x4", 1, "hotter", None)], units.schema
+    )
+    bins = spark.range(10_000).select(
+        *[F.format_string(f"{c}%04d", "id").alias(c) for c in ("zone", "aisle", "rack", "shelf", "bin", "location_id")],
+        F.lit("hot").alias("product_id"), F.col("id").alias("inventory_id"), (F.col("id") % 9 + 1).alias("qty_available"),
+    )
+    other = bins.where("inventory_id in (3, 4)").withColumn("product_id", F.when(F.col("inventory_id") == 3, "a").otherwise("b"))
+    other = other.withColumn("inventory_id", F.col("inventory_id") + 20_000).withColumn("qty_available", F.lit(1).cast("long"))
+    got = w.allocate_stock(units.unionByName(small), bins.unionByName(other)).toPandas()
+    assert len(got) == 100_005 and not got.duplicated(["order_id", "order_item_id"]).any()
+    hot = got[got.product_id == "hot"]
+    stock = bins.select("inventory_id", "qty_available").toPandas().set_index("inventory_id").qty_available
+    used = hot[hot.pick_status == "ALLOCATED"].groupby("inventory_id").size()
+    assert (used == stock).all()  # no row serves more than it has, and none is unused while units are short
+    # The oldest units are the ones served, from the first bins on.
+    queue = units.orderBy("order_purchase_timestamp", "order_id").select("order_id").toPandas().order_id
+    want = [row for row, n in stock.sort_index().items() for _ in range(n)]
+    served = hot.set_index("order_id").inventory_id[queue]
+    assert served.head(len(want)).tolist() == want and served.tail(len(queue) - len(want)).isna().all()
+    rest = {(r.order_id, r.order_item_id): (r.pick_status, r.location_id) for r in got[got.product_id != "hot"].itertuples()}
+    assert rest.pop(("x1", 1)) == ("ALLOCATED", "location_id0003")
+    assert {status for status, _ in rest.values()} == {"SHORT"}
+
+
+def test_carry_forward_over_many_partitions(spark):
+    df = spark.createDataFrame([(k, k // 40 if k % 40 == 7 else None) for k in range(400)], "k long, v long")
+    for partitions in (1, 7, 90):
+        got = {r.k: r.seen for r in carry_forward(df, [F.col("k")], F.col("v"), "seen", partitions).collect()}
+        assert got == {k: (k - 7) // 40 if k >= 7 else None for k in range(400)}
