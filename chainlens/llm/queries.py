@@ -17,6 +17,7 @@ from chainlens.llm import (
     simhash_dedup,
     suffix_array_dedup,
     suffix_tree_dedup,
+    token_alignment,
     url_filters,
 )
 from chainlens.sources.tables import table_path
@@ -119,3 +120,15 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the fewest edits for each."""
     found = decontamination.find_items(read_corpus(spark, source_dir), read_corpus(spark, source_dir, "benchmark"))
     return found.select("doc_id", "item_id", "edits", "stop")
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its tokens under two public tokenizers line up and how common the pairings are.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(read_corpus(spark, source_dir), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", *token_alignment.FIGURES, digest.alias("groups_sha256"))
