@@ -22,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from chainlens.llm.arrow_text import blocks, mixed, stretch_hashes, word_spans
+from chainlens.llm.arrow_text import blocks, mixed, ranges, stretch_hashes, word_spans
 from chainlens.llm.components import components, written
+from chainlens.llm.hash_tables import build
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 PLACES = BANDS * BAND_ROWS
+#: Shingles are counted only if the fingerprints agree nearly enough; 0.2 is over five standard deviations.
+MARGIN = 0.2
 #: Texts of one pool that meet in one task, in characters.
 POOL_CHARS = 8_000_000
 
@@ -127,33 +130,40 @@ def similar(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     values, bounds = shingles(data, np.r_[0, np.cumsum([len(t) for t in texts])])
-    sets = [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    rows = signatures(values, bounds).reshape(len(texts), BANDS, BAND_ROWS)
+    marks = signatures(values, bounds)
     keys = np.zeros((len(texts), BANDS), np.uint64)
     for k in range(BAND_ROWS):
-        keys = mixed(keys + rows[:, :, k] + np.arange(1, BANDS + 1, dtype=np.uint64))
+        keys = mixed(keys + marks.reshape(len(texts), BANDS, BAND_ROWS)[:, :, k] + np.arange(1, BANDS + 1, dtype=np.uint64))
     order = np.argsort(keys, axis=None, kind="stable")
     ordered, owner = keys.ravel()[order], order // BANDS
-    waiting_for = np.ones(len(texts), bool)
+
+    sets = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) << 32 | values)
+    starts = np.searchsorted(sets, np.arange(len(texts) + 1) << 32)
+    sizes, sets = np.diff(starts), (sets & 0xFFFFFFFF).astype(np.uint32)
+
+    left = np.ones(len(texts), bool)
     for seed in range(len(texts)):
-        if not waiting_for[seed]:
-            continue
-        waiting_for[seed] = False
-        reached = [seed]
+        reached = [seed] if left[seed] else []
+        left[seed] = False
         while reached:
             one = reached.pop()
             froms, tos = np.searchsorted(ordered, keys[one], "left"), np.searchsorted(ordered, keys[one], "right")
-            near = np.unique(np.concatenate([owner[a:b] for a, b in zip(froms, tos)]))
-            for other in near[waiting_for[near]].tolist():
-                small, large = sorted((sets[one], sets[other]), key=len)
-                if len(small) < SIMILARITY * len(large):
-                    continue
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                shared = int((large[at] == small).sum()) if len(large) else 0
-                if shared >= SIMILARITY * (len(small) + len(large) - shared):
-                    waiting_for[other] = False
-                    reached.append(other)
-                    yield one, other
+            near = np.unique(owner[ranges(froms, tos - froms)])
+            near = near[left[near]]
+            near = near[np.minimum(sizes[near], sizes[one]) >= SIMILARITY * np.maximum(sizes[near], sizes[one])]
+            near = near[(marks[near] == marks[one]).mean(axis=1) > SIMILARITY - MARGIN]
+            if not len(near):
+                continue
+            mine = sets[starts[one] : starts[one + 1]]
+            if len(mine):
+                theirs = sets[ranges(starts[near], sizes[near])]
+                held = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                shared = np.add.reduceat(held, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                near = near[shared >= SIMILARITY * (sizes[near] + sizes[one] - shared)]
+            left[near] = False
+            reached.extend(near.tolist())
+            for other in near.tolist():
+                yield one, other
 
 
 def text_key(text: Column) -> Column:
@@ -162,25 +172,44 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(body, F.hash(body))
 
 
+def rows_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows (node, text) whose node is among ``nodes`` (node).
+
+    Tasks look the nodes up in a table in the shared folder, so no other text is moved.
+    """
+    bits = max(3, int(nodes.count() >> 21).bit_length())
+    table = build(nodes, lambda batches: (batch["node"].to_numpy().view(np.uint64) for batch in batches), bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["node"].to_numpy().view(np.uint64)
+            order, held = np.argsort(keys), np.zeros(len(keys), bool)
+            held[order] = table.find(keys[order])[0] >= 0
+            yield batch.filter(pa.array(held))
+
+    return rows.mapInArrow(run, "node long, text string")
+
+
 def near_duplicate_classes(printed: DataFrame, texts: DataFrame, text: str = "text") -> DataFrame:
     """``printed`` with a column class_id: the least doc_id that similar texts lead to.
 
-    ``printed`` holds doc_id, fingerprint and text_key, one row for each
-    document and better written than computed anew; ``texts`` holds the same
-    documents' texts, of which only those that share a band with another are
-    moved.  Texts are similar if they share 80 % or more of their five-word
+    ``printed`` holds doc_id, fingerprint, text_key and n_chars, one row for
+    each document and better written than computed anew; ``texts`` holds the
+    same documents' texts, of which only those that share a band with another
+    are moved.  Texts are similar if they share 80 % or more of their five-word
     shingles; equal texts always are.  A pair of exactly 80 % is missed with
     probability 1 in 20,000, more similar ones less often.  A NULL id stays
     NULL and is no class's least; NULL and empty texts are one class.
     """
     distinct = printed.groupBy(F.col("text_key").alias("node")).agg(
-        F.min("doc_id").alias("least"), F.first("fingerprint").alias("fingerprint")
+        F.min("doc_id").alias("least"), F.first("fingerprint").alias("fingerprint"), F.max("n_chars").alias("n_chars")
     )
-    pools = written(components(band_links(distinct)).select("node", "component"), "pools")
+    pools = components(band_links(distinct)).join(distinct.select("node", "n_chars"), "node")
+    pools = written(pools, "pools")
+    shares = pools.groupBy("component").agg(F.ceil(F.sum(F.col("n_chars") + 1) / POOL_CHARS).cast("int").alias("parts"))
     body = F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")
     rows = texts.select(text_key(F.col(f"`{text}`")).alias("node"), body)
-    members = written(rows.join(pools, "node").dropDuplicates(["node"]), "pools")
-    shares = members.groupBy("component").agg(F.ceil(F.sum(F.length("text") + 1) / POOL_CHARS).cast("int").alias("parts"))
+    members = rows_of(rows, pools.select("node")).dropDuplicates(["node"]).join(pools.select("node", "component"), "node")
     part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts"))
     met = (
         members.join(shares, "component")
