@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 from chainlens.llm.arrow_text import blocks, give_back, mixed, ranges
 from chainlens.llm.perfect_hashing import PARTIAL, PARTIAL_NAMES, CountTable, count_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
+#: Rows of a batch that are marked with blanks at a time.
+ROWS = 1000
 #: A shard holds the pairs of the first tokenizer's ids that fall to it: at most
 #: (ids of one / SHARDS) times (ids of the other), whatever the corpus.
 SHARDS = 64
@@ -257,18 +259,20 @@ class Documents(NamedTuple):
 
 
 def aligned_blocks(texts: pa.Array, coders: Tokenizers) -> Iterator[Documents]:
-    texts = pc.fill_null(texts, "")
-    marked = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
-    for block in blocks(marked, BLOCK_BYTES):
-        starts = unit_starts(block.data, block.offsets)
-        edges = np.r_[starts, len(block.data)].astype(np.int32)
-        units = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(block.data)])
-        table = units.dictionary_encode()
-        aligned = align(table.dictionary, coders)
-        numbers = table.indices.to_numpy()
-        bounds = np.searchsorted(starts, block.offsets)
-        wrong = np.r_[0, np.cumsum(~aligned.exact[numbers])][bounds]
-        yield Documents(block.first, numbers, bounds, aligned, np.diff(wrong) == 0)
+    """Texts in blocks of bounded size, lined up; one very long text makes a block of its own."""
+    for start in range(0, len(texts), ROWS):
+        some = pc.fill_null(texts.slice(start, ROWS), "")
+        marked = pc.if_else(pc.equal(pc.binary_length(some), 0), "", pc.binary_join_element_wise(" ", some, ""))
+        for block in blocks(marked, BLOCK_BYTES):
+            starts = unit_starts(block.data, block.offsets)
+            edges = np.r_[starts, len(block.data)].astype(np.int32)
+            units = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(block.data)])
+            table = units.dictionary_encode()
+            aligned = align(table.dictionary, coders)
+            numbers = table.indices.to_numpy()
+            bounds = np.searchsorted(starts, block.offsets)
+            wrong = np.r_[0, np.cumsum(~aligned.exact[numbers])][bounds]
+            yield Documents(start + block.first, numbers, bounds, aligned, np.diff(wrong) == 0)
 
 
 def document_pairs(docs: Documents) -> np.ndarray:
