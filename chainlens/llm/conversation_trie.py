@@ -126,9 +126,10 @@ def sums_to_end(arcs: DataFrame, short: int = SHORT_LIST) -> DataFrame:
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        held = list(batches)
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         ids = table["id"].to_numpy()
         order = np.argsort(ids)
         follows = table["next"].fill_null(-1).to_numpy()

@@ -67,7 +67,8 @@ def matches(text: Column, pattern: str, kind: int, holds: Callable[[Column], Col
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         stop = start + F.length(pair["match"])
-        word = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(60)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
+        # Read backwards, the word comes first, so the rest of a long gap is not searched.
+        word = F.lower(F.reverse(F.regexp_extract(F.reverse(pair["gap"]), r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]++)", 1)))
         one = F.struct(
             start.alias("start"),
             F.lit(kind).alias("kind"),

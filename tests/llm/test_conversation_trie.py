@@ -45,7 +45,7 @@ def test_nodes_equal_a_plain_trie(spark, monkeypatch, short, stretch):
         start = rng.choice([common, common[:1], ()])
         conversations[k] = start + tuple((rng.choice(["user", ""]), rng.choice(["", "yes", "no", "a longer answer"])) for _ in range(rng.randrange(5)))
     rows = [(conv, depth, role or None, text or None) for conv, turns in conversations.items() for depth, (role, text) in enumerate(turns, 1)]
-    rows += [(40, None, None, None), (None, 1, "user", "nobody's")]
+    rows += [(conv, None, None, None) for conv, turns in conversations.items() if not turns] + [(None, 1, "user", "nobody's")]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("place", F.lit("clash")).repartition(7)
     got = t.build_trie(df, short).collect()
     assert {(r.conv_id, r.depth): tuple(r)[2:] for r in got} == plain_trie(conversations)
