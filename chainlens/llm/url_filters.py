@@ -48,23 +48,41 @@ def attribute(tag: Column, name: str) -> Column:
     return F.trim(F.regexp_extract(tag, rf"""(?is)\b{name}\s*=\s*["']?([^"'>]*)""", 1))
 
 
+def resolved(target: Column, host: Column, path: Column) -> Column:
+    """The address that a link target names on a page, with ``x`` for a scheme left out.
+
+    A target without a host is taken from the page's host, one that starts with
+    no slash from the page's folder; ``.`` and ``..`` are followed.
+    """
+
+    def step(walked: Column, part: Column) -> Column:
+        back = F.slice(walked, 1, F.greatest(F.size(walked) - 1, F.lit(1)))
+        return F.when(part == "..", back).when(part == ".", walked).otherwise(F.concat(walked, F.array(part)))
+
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    parts = F.split(F.concat(folder, F.regexp_extract(target, r"(?s)^[^?#]*", 0)), "/")
+    inside = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+    return (
+        F.when(target.startswith("//"), F.concat(F.lit("x:"), target))
+        .when(target.startswith("/"), F.concat(F.lit("x://"), host, target))
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.rlike("^[?#]"), F.concat(F.lit("x://"), host, path))
+        .otherwise(F.concat(F.lit("x://"), host, inside))
+    )
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """Links (a, b) from a page's address to the one its canonical link or refresh tag names.
 
-    ``pages`` has host, path and html.  Rooted and scheme-less targets are
-    completed from the page's own; other relative targets give no link.
+    ``pages`` has host, path and html.  A page without a host has no address
+    and gives no link, as its targets may lie anywhere.
     """
     canonical = F.regexp_extract("html", r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     refresh = F.regexp_extract("html", r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
     moved = F.trim(F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'>]*)""", 1))
     target = F.explode(F.array(attribute(canonical, "href"), moved))
-    found = pages.where("html is not null").select("host", "path", target.alias("target")).where("target != ''")
-    url = (
-        F.when(F.col("target").startswith("//"), F.concat(F.lit("x:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("x://"), "host", "target"))
-        .otherwise(F.col("target"))
-    )
-    found = found.withColumn("url", url)
+    found = pages.where("html is not null and host != ''").select("host", "path", target.alias("target")).where("target != ''")
+    found = found.withColumn("url", resolved(F.col("target"), F.col("host"), F.col("path")))
     return found.where(host_of(F.col("url")) != "").select(
         F.concat("host", "path").alias("a"), F.concat(host_of(F.col("url")), path_of(F.col("url"))).alias("b")
     )

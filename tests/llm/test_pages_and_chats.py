@@ -16,6 +16,11 @@ PAGES = [
     (9, "no scheme", "<link rel=canonical href='x'>", "", "", None, "allow"),
     (9, "no scheme", None, "", "", None, "allow"),
     (10, "http://b.net", None, "b.net", "", None, "allow"),
+    # A page without an address never passes on what its link leads to; relative targets start in the page's folder.
+    (11, None, "<link rel=canonical href='http://blocked.net/x'>", "", "", None, "allow"),
+    (12, "http://example.com/fr/a", "<link rel=canonical href='../de/./b?q'>", "example.com", "/fr/a", None, "block"),
+    (13, "http://example.com", "<link rel=canonical href='de/c'>", "example.com", "", None, "block"),
+    (14, "http://example.com/x/y", "<link rel=canonical href='?page=1'>", "example.com", "/x/y", None, "allow"),
 ]
 
 
