@@ -22,29 +22,49 @@ def quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     return quality_ledger.accepted(docs, "web-1")
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """The documents as one column each (row), beside doc_id, text and a hash of the text (key).
+
+    Rows are told apart by id and text, so repeated, clashing and missing ids
+    do no harm, and columns of any name may come along.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return docs.select(row, "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document of least id from each group of near-duplicates; those without an id stay."""
-    copies = simhash_dedup.group_near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates: that of least id, NULL last, ties by text.
+
+    Of several equal rows one stays.
+    """
+    rows = with_text_key(docs)
+    groups = simhash_dedup.group_near_duplicates(rows.select(F.col("key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct()
+    copies = rows.groupBy("doc_id", "key").agg(F.count("*").alias("copies"))
+    chosen = copies.join(groups, "key").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "copies")).alias("first"))
+    chosen = written(chosen.select(F.col("first.doc_id").alias("id"), F.col("first.key").alias("chosen"), "first.copies"), "chosen")
+    kept = rows.join(chosen, (F.col("key") == F.col("chosen")) & F.col("doc_id").eqNullSafe(F.col("id")))
+    once = kept.where("copies > 1").dropDuplicates(["doc_id", "key"])
+    return kept.where("copies = 1").select("row.*").unionByName(once.select("row.*"))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark; those without an id stay."""
-    leaks = decontamination.find_items(docs, read_corpus(spark, source_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without passages of the benchmark, whatever their ids."""
+    rows = with_text_key(docs)
+    leaks = decontamination.find_items(rows.select(F.col("key").alias("doc_id"), "text"), read_corpus(spark, source_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def personal_spans(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with marks in place of personal data and their length brought up to date."""
-    found = personal_data.find_personal_data(docs).select(
-        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.array_sort(F.concat("base", "more")).alias("_spans")
-    )
-    found = found.where(F.size("_spans") > 0).dropDuplicates(["_doc", "_key"])
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    text = F.when(F.col("_spans").isNotNull(), personal_data.masked(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    marked = docs.join(found, same, "left").withColumn("text", text)
-    length = F.when(F.col("_spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return marked.withColumn("n_chars", length).select(docs.columns)
+    rows = with_text_key(docs)
+    found = personal_data.find_personal_data(rows.select(F.col("key").alias("doc_id"), "text"))
+    found = found.select(F.col("text_key").alias("key"), F.array_sort(F.concat("base", "more")).alias("spans"))
+    marked = rows.join(found.where(F.size("spans") > 0).dropDuplicates(["key"]), "key", "left")
+    text = F.when(F.col("spans").isNotNull(), personal_data.masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    length = F.when(F.col("spans").isNotNull(), F.length("new_text").cast("long")).otherwise(F.col("row.n_chars"))
+    changed = {"text": F.col("new_text"), "n_chars": length}
+    return marked.withColumn("new_text", text).select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def encoding(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
