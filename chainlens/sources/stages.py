@@ -79,17 +79,26 @@ def write_report(
 
 
 def load_table(
-    df: DataFrame, name: str, path: str | None = None, mode: str = "ignore"
+    df: DataFrame,
+    name: str,
+    path: str | None = None,
+    mode: str = "ignore",
+    bucket_by: str | None = None,
+    buckets: int = 0,
 ) -> None:
     """Creates a Parquet catalog table from ``df`` (typed by its schema).
 
     ``mode="ignore"`` leaves an existing table untouched, ``"append"`` adds
     rows, ``"overwrite"`` replaces it.  With ``path`` the table's files live
     there (an external table) instead of the session's warehouse folder.
+    ``bucket_by`` deals the rows to ``buckets`` buckets by that column; tables
+    with equal buckets are joined on it without moving rows.
     """
     writer = df.write.format("parquet").mode(mode)
     if path is not None:
         writer = writer.option("path", path)
+    if bucket_by is not None:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     writer.saveAsTable(name)
 
 
