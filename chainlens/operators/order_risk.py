@@ -246,32 +246,38 @@ def risk_tier(rate: F.Column, high: float = 0.20, medium: float = 0.10) -> F.Col
     )
 
 
+def exposure_per_order(allocated: DataFrame, *keys: str) -> DataFrame:
+    """Flag and allocated exposure of each order within its ``keys`` (which include the order)."""
+    return allocated.groupBy(*keys).agg(
+        F.max("is_risk_flag").alias("_flag"),
+        F.sum(F.col("allocated_exposure_usd").cast(EXACT_SUM_TYPE)).alias("_exp"),
+    )
+
+
+def with_risk_rate(totals: DataFrame, *keys: str, high: float = 0.20, medium: float = 0.10) -> DataFrame:
+    """Rounded exposure, risk rate and tier from total_orders, flagged_orders and _exposure."""
+    rate = round_half_even(ratio("flagged_orders", "total_orders"), 4)
+    return totals.select(
+        *keys,
+        "total_orders",
+        round_half_even("_exposure", 2).alias("total_exposure_usd"),
+        "flagged_orders",
+        rate.alias("risk_rate"),
+    ).withColumn("risk_tier", risk_tier(F.col("risk_rate"), high, medium))
+
+
 def exposure_summary(
     allocated: DataFrame, key: str, high: float = 0.20, medium: float = 0.10
 ) -> DataFrame:
     """Per non-NULL ``key``: distinct orders, allocated exposure, distinct
     flagged orders, rounded risk rate and tier."""
-    per_order = (
-        allocated.filter(F.col(key).isNotNull())
-        .groupBy(key, "order_id")
-        .agg(
-            F.max("is_risk_flag").alias("_flag"),
-            F.sum(F.col("allocated_exposure_usd").cast(EXACT_SUM_TYPE)).alias("_exp"),
-        )
-    )
+    per_order = exposure_per_order(allocated.filter(F.col(key).isNotNull()), key, "order_id")
     agg = per_order.groupBy(key).agg(
         F.count("order_id").alias("total_orders"),
         F.coalesce(F.sum("_exp").cast("double"), F.lit(0.0)).alias("_exposure"),
         count_where(F.col("_flag")).alias("flagged_orders"),
     )
-    rate = round_half_even(ratio("flagged_orders", "total_orders"), 4)
-    return agg.select(
-        key,
-        "total_orders",
-        round_half_even("_exposure", 2).alias("total_exposure_usd"),
-        "flagged_orders",
-        rate.alias("risk_rate"),
-    ).withColumn("risk_tier", risk_tier(F.col("risk_rate"), high, medium))
+    return with_risk_rate(agg, key, high=high, medium=medium)
 
 
 def seller_risk_summary(allocated: DataFrame) -> DataFrame:

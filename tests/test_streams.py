@@ -11,6 +11,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens.operators import demand as d
 from chainlens.operators import order_risk as r
@@ -18,6 +19,7 @@ from chainlens.operators import vendors as v
 from chainlens.operators.warehouse import bin_movements
 from chainlens.sources.tables import read_table
 from chainlens.streaming.demand_stream import monthly_demand_stream
+from chainlens.streaming.exposure_stream import FACTS, exposure_summary_stream
 from chainlens.streaming.order_flag_stream import order_flag_stream
 from chainlens.streaming.stock_stream import stock_movement_stream
 from chainlens.streaming.vendor_stream import vendor_lead_time_stream
@@ -96,6 +98,26 @@ def test_order_flag_stream_matches_batch(spark, sf, scratch):
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
 
 
+def test_exposure_summaries_take_back_what_later_rows_change(spark, sf, scratch):
+    folders, files = {}, {}
+    for i, t in enumerate(FACTS):
+        folders[t], files[t] = _chunk(f"{sf}/{t}.parquet", f"{scratch}/{t}", 30 + i)
+    catalog = _batch(spark, f"{sf}/product_catalog.parquet", "product_catalog")
+    # Items come first and reviews last, so flags and shares of known orders change again and again.
+    for released in (["order_items", "shop_orders"], ["order_payments"], ["order_reviews"]):
+        for t in released:
+            _release(files[t][:3])
+        exposure_summary_stream(spark, folders, catalog, f"{scratch}/out", max_files_per_trigger=2)
+    for t in FACTS:
+        _release(files[t][3:])
+    got = exposure_summary_stream(spark, folders, catalog, f"{scratch}/out")
+    flagged = r.order_risk_flags(*(_batch(spark, folders[t], t) for t in ("shop_orders", "order_reviews", "order_payments")))
+    allocated = r.allocate_exposure(flagged, r.distinct_items(_batch(spark, folders["order_items"], "order_items")), catalog)
+    for group, summary in (("seller", r.seller_risk_summary(allocated)), ("category", r.category_risk_summary(allocated))):
+        own = got.filter(F.col("group_type") == group).drop("group_type")
+        assert _rows(own, own.columns) == _rows(summary, summary.columns)
+
+
 def test_vendor_lead_time_stream_matches_batch(spark, sf, scratch):
     orders, order_files = _chunk(f"{sf}/shop_orders.parquet", f"{scratch}/orders", 20)
     items, item_files = _chunk(f"{sf}/order_items.parquet", f"{scratch}/items", 21)
