@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.ordering import number_rows
+from chainlens.operators import lead_time_periods as periods
 from chainlens.operators import vendors as v
 from chainlens.sources.stages import (
     new_run_dir,
@@ -45,6 +46,7 @@ LEAD_TIME = "vendor_lead_time"
 SAFETY = "vendor_safety_stock"
 REORDER = "vendor_reorder_point"
 SUMMARY = "vendor_risk_summary"
+DAILY = "daily_lead_times"
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -187,7 +189,7 @@ def vendor_exposure_report_csv(
     )
     order = [F.col(c).asc() for c in ("_file", "_block", "_line")]
     numbered = number_rows(lines, order, "line_no").drop("_file", "_block", "_line")
-    return numbered.withColumn("line_no", F.col("line_no").cast("bigint"))
+    return numbered
 
 
 def vendor_segment_kpis_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,3 +261,19 @@ def category_lead_time_risk_report(spark: SparkSession, source_dir: str) -> Data
 def vendor_lead_time_quantiles_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and 90th-percentile lead time per eligible seller."""
     return v.vendor_lead_time_quantiles(delivery_lead_times_report(spark, source_dir))
+
+
+def vendor_lead_time_periods_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, ranges: DataFrame | None = None
+) -> DataFrame:
+    """Median and 90th-percentile lead time per seller for ``ranges`` of purchase dates.
+
+    The daily summaries are written once to ``out_dir`` and answer every later
+    call there.  By default the ranges are the three months up to each month.
+    """
+    path = _stage(out_dir or new_run_dir(spark, "lead-times"), DAILY)
+    if not stage_exists(spark, path):
+        items, orders = _inputs(spark, source_dir)
+        write_stage(periods.daily_lead_times(v.delivery_lead_times(items, orders)), path)
+    daily = spark.read.schema(periods.SUMMARY).parquet(path)
+    return periods.lead_time_periods(daily, ranges if ranges is not None else periods.calendar_quarters(daily))
