@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import demand as d
+from chainlens.operators.seasonality import demand_seasonality
 from chainlens.sources.stages import (
     new_run_dir,
     read_stage,
@@ -104,3 +105,10 @@ def store_demand_forecast_job(
     path = f"{out_dir or new_run_dir(spark, 'demand')}/store_demand_forecast"
     write_stage(d.store_demand_forecast(read_source(spark, source_dir, "store_demand_daily")), path)
     return read_stage(spark, path, "store_demand_forecast_job")
+
+
+def demand_seasonality_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns each category's monthly demand as trend, yearly season and rest."""
+    path = f"{out_dir or new_run_dir(spark, 'demand')}/demand_seasonality"
+    write_stage(demand_seasonality(_daily(spark, source_dir)), path)
+    return read_stage(spark, path, "demand_seasonality_job")
