@@ -610,47 +610,91 @@ def normalized_type() -> Column:
     return F.upper(F.trim(F.col("transaction_type")))
 
 
-def bin_movements(transactions: DataFrame, docks: Sequence[str] = DOCKS) -> DataFrame:
-    """Per (product, bin) inbound, outbound and net movement.
+def movements_at_bins(transactions: DataFrame, docks: Sequence[str] = DOCKS) -> DataFrame:
+    """Each movement once for every bin it changes: product_id, location_id,
+    transaction_timestamp and the quantity moved in (_in) and out (_out).
 
     Inbound counts every movement into a bin (a signed CYCLE_COUNT adds its
     quantity); outbound counts PICK and TRANSFER out of a bin.
     """
-    require_columns(
-        transactions,
-        ("product_id", "from_location_id", "to_location_id", "qty_changed", "transaction_type"),
-        "bin_movements",
-    )
 
     def is_bin(c: Column) -> Column:
         return c.isNotNull() & ~c.isin(*docks)
 
-    t = transactions.select(
-        "product_id", "from_location_id", "to_location_id", "qty_changed",
-        normalized_type().alias("_type"),
-    )
+    t = transactions.withColumn("_type", normalized_type())
+    none, moved = F.lit(0).cast("bigint"), F.col("qty_changed")
+    when = [c for c in ("transaction_timestamp",) if c in transactions.columns]
     inbound = t.filter(is_bin(F.col("to_location_id"))).select(
-        "product_id",
-        F.col("to_location_id").alias("location_id"),
-        F.col("qty_changed").alias("_in"),
-        F.lit(0).cast("bigint").alias("_out"),
+        "product_id", F.col("to_location_id").alias("location_id"), *when, moved.alias("_in"), none.alias("_out")
     )
-    outbound = t.filter(
-        is_bin(F.col("from_location_id")) & F.col("_type").isin(*OUTBOUND_TYPES)
-    ).select(
-        "product_id",
-        F.col("from_location_id").alias("location_id"),
-        F.lit(0).cast("bigint").alias("_in"),
-        F.col("qty_changed").alias("_out"),
+    outbound = t.filter(is_bin(F.col("from_location_id")) & F.col("_type").isin(*OUTBOUND_TYPES)).select(
+        "product_id", F.col("from_location_id").alias("location_id"), *when, none.alias("_in"), moved.alias("_out")
+    )
+    return inbound.unionByName(outbound)
+
+
+def bin_movements(transactions: DataFrame, docks: Sequence[str] = DOCKS) -> DataFrame:
+    """Per (product, bin) inbound, outbound and net movement."""
+    require_columns(
+        transactions,
+        ("product_id", "from_location_id", "to_location_id", "qty_changed", "transaction_type"),
+        "bin_movements",
     )
     return (
-        inbound.unionByName(outbound)
+        movements_at_bins(transactions, docks)
         .groupBy("product_id", "location_id")
         .agg(F.sum("_in").alias("inbound"), F.sum("_out").alias("outbound"))
         .withColumn("net_movement", F.col("inbound") - F.col("outbound"))
     )
 
 
+def due_postings(balances: DataFrame, transactions: DataFrame) -> DataFrame:
+    """What the movements since each balance's last update make of it.
+
+    One row per (product, bin) with such movements: the balance's columns
+    (NULL if there is none), qty_before, net_movement, qty_after,
+    posting_status and _latest, the time of the last of these movements.
+    Movements without a time, and balances without one, are never due.
+    ``balances`` has one row per pair.
+    """
+    pair = ["product_id", "location_id"]
+    held = balances.select(*INVENTORY_COLUMNS, F.lit(True).alias("_held"))
+    moves = movements_at_bins(transactions).filter(F.col("transaction_timestamp").isNotNull())
+    # Movements of one time are added up first, so a busy pair meets its balance in few rows.
+    moves = moves.groupBy(*pair, "transaction_timestamp").agg(F.sum(F.col("_in") - F.col("_out")).alias("_net"))
+    due = moves.join(held, pair, "left").filter(
+        F.col("_held").isNull() | (F.col("transaction_timestamp") > F.col("last_updated"))
+    )
+    others = [c for c in INVENTORY_COLUMNS if c not in pair]
+    sums = due.groupBy(*pair).agg(
+        F.sum("_net").alias("net_movement"), F.max("transaction_timestamp").alias("_latest"),
+        F.max("_held").alias("_held"), *[F.max(c).alias(c) for c in others],
+    )
+    before = F.coalesce("qty_on_hand", F.lit(0)).cast("bigint")
+    status = F.when(F.col("qty_after") < 0, "REJECTED").when(F.col("_held"), "UPDATED").otherwise("CREATED")
+    return (
+        sums.withColumn("qty_before", before)
+        .withColumn("qty_after", F.col("qty_before") + F.col("net_movement"))
+        .withColumn("posting_status", status)
+    )
+
+
+def posted_balances(postings: DataFrame, balances: DataFrame) -> DataFrame:
+    """The balance rows that accepted postings leave; new ones get ids above all others."""
+    top = balances.agg(F.coalesce(F.max("inventory_id"), F.lit(0)).alias("_top"))
+    accepted = with_totals(postings.filter(F.col("posting_status") != "REJECTED"), top)
+    new_id = F.col("_top") + 1 + F.monotonically_increasing_id()
+    created = F.col("posting_status") == "CREATED"
+    return accepted.select(
+        F.when(created, new_id).otherwise(F.col("inventory_id")).alias("inventory_id"),
+        "product_id",
+        "location_id",
+        F.col("qty_after").alias("qty_on_hand"),
+        F.when(created, F.lit(0).cast("bigint")).otherwise(F.col("qty_allocated")).alias("qty_allocated"),
+        F.col("_latest").alias("last_updated"),
+    )
+
+
 def stock_ledger_reconciliation(inventory: DataFrame, transactions: DataFrame) -> DataFrame:
     """Recorded on-hand stock against the net of logged movements per bin."""
     on_hand = inventory.groupBy("product_id", "location_id").agg(

@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.frames import with_totals
+from chainlens.operators import companions, picking
 from chainlens.operators import vendors as v
 from chainlens.operators import warehouse as w
+from chainlens.sources.keyed_tables import KeyedTable
 from chainlens.sources.schemas import schema_of
 from chainlens.sources.stages import (
     append_stage,
@@ -196,6 +198,31 @@ def warehouse_table_load_job(
     return reduce(DataFrame.unionByName, counts)
 
 
+def keyed_balances(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The bin balances under ``out_dir`` as a table that is updated in place."""
+    return KeyedTable(spark, f"{out_dir}/posted_{BALANCES}", schema_of(BALANCES), ["product_id", "location_id"])
+
+
+def stock_posting_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Brings on-hand stock up to date with the movements logged since each balance's last update.
+
+    Loads the balances of ``source_dir`` first, keeping those already posted,
+    then rewrites the parts of the balance table that have postings.  Returns
+    one row per product and bin with such movements; posting the same log again
+    returns only what is rejected, because stock cannot fall below zero.
+    """
+    out_dir = out_dir or new_run_dir(spark, "warehouse")
+    table = keyed_balances(spark, out_dir)
+    table.add(read_source(spark, source_dir, BALANCES), lambda existing, rows: w.split_inventory_load(existing, rows)[0])
+    path = new_run_dir(spark, "postings")
+    write_stage(w.due_postings(table.read(), read_source(spark, source_dir, MOVEMENTS)), path)
+    postings = read_stage(spark, path, "stock_posting_job")
+    # Ids of new balances are given once, in the written rows.
+    write_stage(w.posted_balances(postings, table.read()), f"{path}-balances")
+    table.replace(read_stage(spark, f"{path}-balances", "stock_posting_job", schema_of(BALANCES)))
+    return postings.select("product_id", "location_id", "qty_before", "net_movement", "qty_after", "posting_status")
+
+
 def warehouse_constraint_report_job(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -219,6 +246,30 @@ def order_stock_allocation_job(
     return read_stage(spark, path, "order_stock_allocation_job")
 
 
+def pick_trip_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, limit_g: float = picking.LOAD_LIMIT_G
+) -> DataFrame:
+    """Trips of at most ``limit_g`` for the stock reserved for open orders;
+    reserves it first if ``out_dir`` holds no allocation."""
+    out_dir = out_dir or new_run_dir(spark, "warehouse")
+    if not stage_exists(spark, f"{out_dir}/order_stock_allocation"):
+        order_stock_allocation_job(spark, source_dir, out_dir)
+    units = read_stage(spark, f"{out_dir}/order_stock_allocation", "order_stock_allocation_job")
+    _, catalog, locations = _wh(spark, source_dir)
+    route = picking.serpentine_route(units.filter("pick_status = 'ALLOCATED'"), catalog, locations)
+    return picking.pick_trips(route, limit_g)
+
+
+def companion_slotting_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Names one aisle for products that are often ordered together; writes
+    every pair of them to ``product_pairs``."""
+    path = f"{out_dir or new_run_dir(spark, 'warehouse')}/product_pairs"
+    write_stage(companions.product_pairs(read_source(spark, source_dir, "order_items", ["order_id", "product_id"])), path)
+    groups = companions.companion_groups(read_stage(spark, path, "companion_slotting_job"))
+    inventory, catalog, locations = _wh(spark, source_dir)
+    return companions.companion_slots(groups, w.inventory_balances(inventory, catalog, locations), locations)
+
+
 def sku_replenishment_policy_job(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -300,7 +300,8 @@ def test_allocation_serves_a_product_that_very_many_orders_want(spark):
         F.timestamp_seconds(F.col("id") % 1000).cast("timestamp_ntz").alias("order_purchase_timestamp"),
     )
     small = spark.createDataFrame(
-        [("x1", 1, "a", None), ("x1", 2, "a", None), ("x2", 1, None, None), ("x3", 1, "zz", None), ("x4", 1, "hotter", None)], units.schema
+        [("x1", 1, "a", None), ("x1", 2, "a", None), ("x2", 1, None, None), ("x3", 1, "zz", None), ("x4", 1, "hotter", None)],
+        "order_id string, order_item_id long, product_id string, order_purchase_timestamp timestamp_ntz",
     )
     bins = spark.range(10_000).select(
         *[F.format_string(f"{c}%04d", "id").alias(c) for c in ("zone", "aisle", "rack", "shelf", "bin", "location_id")],
