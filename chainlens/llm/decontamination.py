@@ -24,7 +24,9 @@ GRAM = 8
 PASSAGE_BYTES = 100
 EDIT_SHARE = 0.08
 #: Benchmark text that one pass over the documents looks for; more makes more passes.
-BENCHMARK_BYTES = 8 << 20
+BENCHMARK_BYTES = 2 << 20
+#: Pairs of equal q-grams that are sorted at once; a text that repeats common ones is taken in stretches.
+PAIRS = 1 << 21
 #: Starts of passages that are aligned at once.
 STARTS = 1 << 12
 #: Letters are compared in lower case, and every separator counts as a blank.
@@ -95,6 +97,30 @@ def candidates(data: np.ndarray, offsets: np.ndarray, seek: Items, size: np.ndar
     np.add.at(near, np.minimum(starts[dense] + width, len(hit)), -1)
     at = np.flatnonzero(hit & (np.cumsum(near)[:-1] > 0))
     low, high = np.searchsorted(seek.grams, found[at], "left"), np.searchsorted(seek.grams, found[at], "right")
+    parts = [bands(at[i:j], low[i:j], high[i:j], offsets, seek, size, share) for i, j in stretches(at, high - low, width)]
+    return tuple(np.concatenate(columns) for columns in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 5
+
+
+def stretches(at: np.ndarray, pairs: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+    """Runs of hits with about ``PAIRS`` pairs each.
+
+    Neighbouring runs share ``width`` bytes, so a copy of a passage, which is no
+    longer than that, lies in one of them whole.
+    """
+    until, start = np.cumsum(pairs), 0
+    while start < len(at):
+        before = until[start] - pairs[start]
+        stop = max(int(np.searchsorted(until, before + PAIRS, "right")), int(np.searchsorted(at, at[start] + 2 * width, "right")))
+        yield start, stop
+        if stop >= len(at):
+            return
+        start = int(np.searchsorted(at, at[stop] - width, "left"))
+
+
+def bands(
+    at: np.ndarray, low: np.ndarray, high: np.ndarray, offsets: np.ndarray, seek: Items, size: np.ndarray, share: float
+) -> tuple[np.ndarray, ...]:
+    """The bands of one run of hits; ``low`` to ``high`` are each hit's equals among the items' q-grams."""
     entry = ranges(low, high - low)
     at = np.repeat(at, high - low)
     text = np.searchsorted(offsets, at, "right") - 1

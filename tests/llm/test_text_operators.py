@@ -12,7 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from chainlens.llm import hash_tables, ngram_model, personal_data, quality_ledger
+from chainlens.llm import decontamination, hash_tables, ngram_model, personal_data, quality_ledger
 from chainlens.llm.components import components
 from chainlens.llm.decontamination import find_items
 from chainlens.llm.piece_encoding import encode_and_decode
@@ -220,6 +220,30 @@ def test_items_are_found_within_the_edit_budget(spark, documents, benchmark_item
     assert find_items(rows.where("false"), table).collect() == []
 
 
+def test_repetitive_texts_are_taken_in_stretches_without_loss(monkeypatch):
+    # Made-up rows of dashes and repeated words, with copies of two items among them.
+    rng = random.Random(3)
+    items = [(1, "-" * 300), (2, " ".join(rng.choices("ab cd ef".split(), k=90))), (3, " ".join(f"w{rng.randrange(10**6)}" for _ in range(40)))]
+    texts = ["-" * 3000, "ab cd " * 200 + items[1][1] + " ef" * 400, "x " * 500 + items[2][1][40:150] + " y" * 500, "nothing"]
+    seek = decontamination.indexed(items)
+    size = np.minimum(np.diff(seek.bounds), decontamination.PASSAGE_BYTES)
+    data = decontamination.FOLDED[np.frombuffer("".join(texts).encode(), np.uint8)]
+    offsets = np.r_[0, np.cumsum([len(t) for t in texts])]
+
+    def found():
+        best = {}
+        for text, item, low, first, last in zip(*(c.tolist() for c in decontamination.candidates(data, offsets, seek, size, 0.08))):
+            wanted = seek.data[seek.bounds[item] : seek.bounds[item + 1]]
+            cost, _ = decontamination.best_alignment(data[offsets[text] : offsets[text + 1]], wanted, int(size[item]), first, last, low, 16)
+            best[text, item] = min(cost, best.get((text, item), 99))
+        return {pair: cost for pair, cost in best.items() if cost <= 8}
+
+    whole = found()
+    assert {(0, 0): 0, (1, 1): 0, (2, 2): 0}.items() <= whole.items()
+    monkeypatch.setattr(decontamination, "PAIRS", 500)
+    assert found() == whole
+
+
 def test_any_passage_of_an_item_is_found(spark):
     # A made-up item; each document has 100 bytes of it from another place on, as they are or with eight letters changed.
     item = "".join(random.Random(12).choices("abcdefghij klmnop qrstu vwxyz", k=231)).join("xy")
