@@ -159,15 +159,15 @@ def assign_bins(
 ) -> DataFrame:
     """One bin per SKU, chosen by a seeded hash of the product id.
 
-    Bins, a small fixed dimension, are numbered 1..n in location_id order; a SKU goes to bin ``hash(product_id, seed) mod n + 1``.  The
-    choice depends only on the inputs and the seed, so it survives retries
+    Bins are numbered 1..n in location_id order; a SKU goes to bin
+    ``hash(product_id, seed) mod n + 1``.  The choice depends only on the inputs and the seed, so it survives retries
     and repartitioning, and the hash spreads SKUs evenly over bins.
     """
     bins = locations.select("location_id").distinct()
-    numbered = bins.withColumn("_slot", F.row_number().over(Window.orderBy("location_id")))
+    numbered = number_rows(bins, [F.col("location_id")], "_slot")
     n_bins = locations.select("location_id").distinct().agg(F.count(F.lit(1)).alias("_n"))
     skus = with_totals(catalog.select("product_id").filter(F.col("product_id").isNotNull()), n_bins)
-    slot = (F.pmod(F.xxhash64("product_id", F.lit(seed)), F.col("_n")) + 1).cast("int")
+    slot = F.pmod(F.xxhash64("product_id", F.lit(seed)), F.col("_n")) + 1
     assigned = (
         skus.withColumn("_slot", slot)
         .join(numbered, "_slot", "inner")
