@@ -36,6 +36,16 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark reads it from, for readers outside Spark.
+
+    A path without a scheme lies in the cluster's default file system, which
+    need not be the local one.
+    """
+    p, fs = _fs_path(spark, path)
+    return p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists (file or folder)."""
     p, fs = _fs_path(spark, path)

@@ -7,6 +7,7 @@ from chainlens.operators import vendors as v
 from chainlens.operators import warehouse as w
 from chainlens.plans import vendor_chain
 from chainlens.plans.views import VIEWS, register_views
+from chainlens.sources import stages
 from chainlens.sources.schemas import schema_of
 from chainlens.sources.stages import load_table, write_report
 from chainlens.sources.tables import read_table
@@ -105,3 +106,16 @@ def test_missing_columns_are_named(spark):
     items = spark.createDataFrame([("o1", 1, "p", 2.0)], "order_id string, order_item_id long, product_id string, price double")
     with pytest.raises(MissingColumnsError, match="distinct_items needs column\\(s\\) seller_id"):
         v.distinct_items(items)
+
+
+def test_a_path_without_a_scheme_lies_in_the_default_file_system(spark, scratch):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert stages.qualified(spark, scratch) == f"file:{scratch}"
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.viewfs.mounttable.made-up.link./tmp", "file:///tmp")
+    conf.set("fs.defaultFS", "viewfs://made-up/")
+    try:
+        assert stages.qualified(spark, scratch) == f"viewfs://made-up{scratch}"
+        assert stages.qualified(spark, f"file://{scratch}") == f"file:{scratch}"
+    finally:
+        conf.set("fs.defaultFS", before)
