@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.arrow_text import give_back
-from chainlens.sources.stages import new_run_dir
+from chainlens.sources.stages import new_run_dir, qualified
 
 PACKED = "part int, keys binary, counts binary"
 #: Keys that one task gathers before it counts and sends them.
@@ -84,7 +84,7 @@ def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    return fs.FileSystem.from_uri(folder)
 
 
 def write_array(folder: str, name: str, values: np.ndarray) -> None:
@@ -125,7 +125,7 @@ def store(rows: DataFrame, bits: int, least: int = 1) -> Lookup:
     The driver gets a few numbers for each range of keys, some hundred bytes a
     gigabyte of text.
     """
-    folder = new_run_dir(rows.sparkSession, "hash-table")
+    folder = qualified(rows.sparkSession, new_run_dir(rows.sparkSession, "hash-table"))
 
     def write(key, table):
         keys, counts = merged(table)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chainlens.llm.arrow_text import mixed
 from chainlens.llm.components import written
 from chainlens.llm.hash_tables import map_array, write_array
-from chainlens.sources.stages import new_run_dir
+from chainlens.sources.stages import new_run_dir, qualified
 
 #: Rows of one table that meet in a task.
 FAN_IN = 16
@@ -151,7 +151,7 @@ def count_table(rows: DataFrame, shards: int) -> CountTable:
     """
     spark = rows.sparkSession
     rows = written(rows, "partial-counts")
-    folder = new_run_dir(spark, "perfect-hash")
+    folder = qualified(spark, new_run_dir(spark, "perfect-hash"))
 
     def union(shard: int, table: pa.Table) -> tuple[bytes, bytes]:
         return key_sets(table).tobytes(), b""
