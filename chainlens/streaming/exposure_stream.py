@@ -12,13 +12,8 @@ watermark is set and every order keeps its state.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chainlens.operators import order_risk as r
 from chainlens.sources.stages import new_run_dir
@@ -39,7 +34,7 @@ FACTS = {
     "order_payments": "payment_sequential bigint, payment_value double",
     "order_items": "order_item_id bigint, product_id string, seller_id string, price double",
 }
-VERSIONS = "order_id string, change int, source string, fact string"
+CHANGED = "order_id string, facts array<struct<source:string,fact:string,seen:timestamp>>, now timestamp"
 TOTALS = "group_type string, group_id string, orders bigint, flagged bigint, exposure decimal(38,10)"
 
 
@@ -53,14 +48,22 @@ def order_facts(table: str, rows: DataFrame) -> DataFrame:
     return rows.filter("order_id is not null").select("order_id", F.lit(table).alias("source"), fact.alias("fact"))
 
 
-def versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """An order's rows before this batch (change -1) and after it (change 1), if it brings a new one."""
-    known = {tuple(row) for row in json.loads(state.get[0])} if state.exists else set()
-    seen = known.union(*(zip(frame["source"], frame["fact"]) for frame in frames))
-    if len(seen) > len(known):
-        state.update((json.dumps(sorted(seen)),))
-        rows = [(key[0], change, *row) for change, version in ((-1, known), (1, seen)) for row in sorted(version)]
-        yield pd.DataFrame(rows, columns=["order_id", "change", "source", "fact"])
+def changed_orders(facts: DataFrame) -> DataFrame:
+    """Orders that a batch adds a row to, with all their distinct rows and the time of the batch that brought each.
+
+    The current time is one value for a whole batch, also when the batch is run again.
+    """
+    new = facts.dropDuplicates(["order_id", "source", "fact"]).withColumn("seen", F.current_timestamp())
+    return new.groupBy("order_id").agg(F.collect_list(F.struct("source", "fact", "seen")).alias("facts")).withColumn(
+        "now", F.current_timestamp()
+    )
+
+
+def versions(changed: DataFrame) -> DataFrame:
+    """The rows of changed orders before the batch (change -1) and after it (change 1)."""
+    rows = changed.select("order_id", "now", F.inline("facts"))
+    changes = F.when(F.col("seen") == F.col("now"), F.array(F.lit(1))).otherwise(F.array(F.lit(-1), F.lit(1)))
+    return rows.select("order_id", "source", "fact", F.explode(changes).alias("change"))
 
 
 def summary_changes(changed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -113,9 +116,6 @@ def exposure_summary_stream(
     facts = streams[0]
     for other in streams[1:]:
         facts = facts.unionByName(other)
-    changed = facts.groupBy("order_id").applyInPandasWithState(
-        versions, VERSIONS, "facts string", "update", GroupStateTimeout.NoTimeout
-    )
     totals_path = f"{out_dir}/exposure_totals"
     schema = session.createDataFrame([], TOTALS).schema
 
@@ -123,13 +123,13 @@ def exposure_summary_stream(
         own = batch.sparkSession
         orders_path = batch_dir(f"{out_dir}/changed_orders", batch_id)
         batch.write.mode("overwrite").parquet(orders_path)
-        changes = summary_changes(own.read.schema(VERSIONS).parquet(orders_path), catalog)
+        changes = summary_changes(versions(own.read.schema(CHANGED).parquet(orders_path)), catalog)
         totals = previous_snapshot(own, totals_path, batch_id, schema).unionByName(changes).groupBy("group_type", "group_id").agg(
             F.sum("orders").alias("orders"), F.sum("flagged").alias("flagged"), F.sum("exposure").cast("decimal(38,10)").alias("exposure")
         )
         totals.write.mode("overwrite").parquet(batch_dir(totals_path, batch_id))
 
-    run_available(changed.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/_checkpoint/exposure")
+    run_available(changed_orders(facts).writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/_checkpoint/exposure")
     totals = latest_snapshot(spark, totals_path, schema).select(
         "group_type", "group_id", F.col("orders").alias("total_orders"), F.col("flagged").alias("flagged_orders"),
         F.col("exposure").cast("double").alias("_exposure"),
