@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from chainlens.llm.arrow_text import blocks, mixed, ranges, stretch_hashes, word_spans
+from chainlens.llm.arrow_text import blocks, give_back, mixed, ranges, stretch_hashes, word_spans
 from chainlens.llm.components import components, written
 from chainlens.llm.hash_tables import build
 
@@ -34,6 +34,8 @@ PLACES = BANDS * BAND_ROWS
 MARGIN = 0.2
 #: Texts of one pool that meet in one task, in characters.
 POOL_CHARS = 8_000_000
+#: Bytes hashed at a time, which take about 40 times their size, and rows of a batch fingerprinted at a time.
+HASH_BYTES, SLICE_ROWS = 1 << 19, 1024
 
 _random = np.random.default_rng(20_23)
 #: x -> a * x + b modulo 2**32 with odd a: one permutation of the 32-bit numbers for each place.
@@ -74,7 +76,7 @@ def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def text_fingerprints(texts: pa.Array) -> pa.Array:
     """Fingerprints of a string column; texts that occur again are hashed once."""
     table = pc.fill_null(texts, "").dictionary_encode()
-    rows = [signatures(*shingles(b.data, b.offsets)) for b in blocks(table.dictionary)]
+    rows = [signatures(*shingles(b.data, b.offsets)) for b in blocks(table.dictionary, HASH_BYTES)]
     data = np.concatenate(rows) if rows else np.zeros((0, PLACES), np.uint16)
     distinct = pa.Array.from_buffers(pa.binary(2 * PLACES), len(data), [None, pa.py_buffer(data)])
     return distinct.cast(pa.binary()).take(table.indices)
@@ -89,15 +91,18 @@ def with_fingerprints(df: DataFrame, names: dict[str, str]) -> DataFrame:
     """
     kept = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in names.values()])
     schema = StructType([*kept.schema, *[StructField(name, BinaryType()) for name in names.values()]])
-    # The new names may clash with text columns, so these travel on their own.
-    sources = [F.col(f"`{c}`").alias(f"_text_{k}") for k, c in enumerate(names)]
+    # Texts fill the batches, so each is sent once: with its row if it stays, or else on its own and not back.
+    places = [kept.columns.index(c) if c in kept.columns else None for c in names]
+    sources = [F.col(f"`{c}`").alias(f"_text_{k}") for k, c in enumerate(names) if places[k] is None]
     row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept.columns]).alias("_row")
-    fields, added = schema.fieldNames(), len(names)
+    fields = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_fingerprints(batch[f"_text_{k}"]) for k in range(added)]
-            yield pa.RecordBatch.from_arrays([*batch["_row"].flatten()[1:], *found], names=fields)
+        for part in (b.slice(k, SLICE_ROWS) for b in batches for k in range(0, b.num_rows, SLICE_ROWS)):
+            rows = part["_row"].flatten()[1:]
+            found = [text_fingerprints(part[f"_text_{k}"] if at is None else rows[at]) for k, at in enumerate(places)]
+            yield pa.RecordBatch.from_arrays([*rows, *found], names=fields)
+        give_back()
 
     return df.select(row, *sources).mapInArrow(run, schema)
 
@@ -123,13 +128,14 @@ def band_links(texts: DataFrame) -> DataFrame:
     return keyed.join(least, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
 
 
-def similar(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+def similar(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Links that join all texts of a pool whose shingle sets overlap enough and share a band.
 
     A text that was reached leaves the pool, so n similar texts give n - 1 links.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    values, bounds = shingles(data, np.r_[0, np.cumsum([len(t) for t in texts])])
+    hashed = [shingles(b.data, b.offsets) for b in blocks(texts, HASH_BYTES)]
+    values = np.concatenate([found for found, _ in hashed])
+    bounds = np.r_[0, np.cumsum(np.concatenate([np.diff(own) for _, own in hashed]))]
     marks = signatures(values, bounds)
     keys = np.zeros((len(texts), BANDS), np.uint64)
     for k in range(BAND_ROWS):
@@ -220,7 +226,7 @@ def near_duplicate_classes(printed: DataFrame, texts: DataFrame, text: str = "te
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
-        found = np.array(list(similar([t.encode() for t in table["text"].to_pylist()])), np.int64).reshape(-1, 2)
+        found = np.array(list(similar(table["text"].combine_chunks())), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
     links = met.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")

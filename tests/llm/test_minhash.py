@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +69,27 @@ def test_likeness_estimates_the_shared_shingles(spark):
     assert printed.columns == ["a", "b", "extra", "fb"]
     for r in printed.withColumn("near", m.likeness(F.col("extra"), F.col("fb"))).collect():
         assert r.near == pytest.approx(share(shingle_set(r.a), shingle_set(r.b)), abs=0.15)
+
+
+def test_each_text_is_sent_to_the_workers_once(spark, monkeypatch):
+    """A text that stays or gives way to its fingerprint; texts are most of a batch's memory."""
+    df, sent = spark.createDataFrame([(1, "one", "two")], "doc_id long, a string, b string"), []
+    plain = type(df).mapInArrow
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, *args: sent.append(self) or plain(self, *args))
+    printed = m.with_fingerprints(df, {"a": "fa", "b": "b"})
+    assert printed.columns == ["doc_id", "a", "fa", "b"]
+    assert [str(sent[0].first()).count(text) for text in ("one", "two")] == [1, 1]
+    alone = m.with_fingerprints(df.select("b"), {"b": "f"}).first()
+    assert printed.first().b == alone.f
+
+
+def test_large_pools_are_hashed_in_bounded_memory():
+    rng = random.Random(6)
+    text = " ".join(f"{rng.randrange(10**9):x}{'y' * 40}" for _ in range(1000))
+    texts = pa.array([text, f"{text} end"] + [f"{k} {text[k:]}" for k in range(150)])
+    tracemalloc.start()
+    links = list(m.similar(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == len(texts) - 1
+    assert peak < 8 * texts.nbytes
