warehouse_table_load_job: rows with new keys load without a shuffle

Symptom: loading the four warehouse tables shuffled about 25 times as many bytes as it read.
Evidence: on 0.01 GB the job wrote 248 MB of shuffle; every full row was dealt out three times, once to drop copies and twice to find the winner of its key, and all that for the table and again for the rejects.
Fix: insert_ignore counts the keys alone first and writes those that are repeated or already loaded; only rows with such keys are grouped and compared, and all others load as they are.
Effect: at 1 GB of input CPU 523 -> 232 s, shuffle 2.45 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.29 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 219 -> 67 MB; at 6 GB of input CPU 1195 -> 381 s, shuffle 15.46 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 1.74 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB; with hot keys, at 1 GB of input CPU 500 -> 243 s, shuffle 2.45 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.29 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 219 -> 67 MB.

@@ -31,6 +31,7 @@ from chainlens.functions.checks import require_columns
 from chainlens.functions.frames import with_totals
 from chainlens.functions.numeric import count_where, round_half_up
 from chainlens.functions.ordering import carry_forward, number_rows, running_total
+from chainlens.sources.stages import new_run_dir, write_stage
 
 INVENTORY_COLUMNS = (
     "inventory_id",
@@ -126,28 +127,46 @@ def insert_ignore(
     one row per key is taken, the first in ``order_by`` order (NULL last), and
     none whose key ``existing`` already has.  NULL keys never conflict.  Every
     incoming row is in exactly one of the two results, also if it is repeated.
-    The winner per key is a ``min`` over a struct of the row, which combines
-    map-side, so a key repeated very many times is still reduced in parallel.
+
+    Most keys come once and are new, so their rows load as they are.  The other
+    keys are found first, by counting keys alone, and written to the shared
+    folder: their size is then known, and the full rows stay where they are
+    unless such keys are many.  The winner per key is a ``min`` over a struct of
+    the row, which combines map-side, so a key repeated very many times is still
+    reduced in parallel.
     """
-    columns = list(incoming.columns)
+    columns, keys = list(incoming.columns), list(keys)
     rule = F.lit(None).cast("string") if broken is None else broken
     checked = incoming.withColumn("rule", rule)
-    null_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
     valid = checked.filter(F.col("rule").isNull()).drop("rule")
-    keyed = valid.filter(~null_key).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    contested = _contested_keys(existing, valid, keys)
+    alone = valid.join(contested, keys, "left_anti")
+    keyed = valid.join(contested, keys).groupBy(*columns, "_taken").agg(F.count(F.lit(1)).alias("_copies"))
     order = [part for c in (*order_by, *columns) for part in (F.col(c).isNull(), F.col(c))]
     row = F.struct(*[part.alias(f"c{k}") for k, part in enumerate(order)])
     winners = keyed.groupBy(*keys).agg(F.min(row).alias("_first"))
-    taken = existing.select(*keys).distinct().withColumn("_taken", F.lit(True))
-    judged = keyed.join(winners, list(keys)).join(taken, list(keys), "left")
-    loads = F.col("_taken").isNull() & row.eqNullSafe(F.col("_first"))
-    fresh = judged.filter(loads).select(*columns).unionByName(valid.filter(null_key))
+    judged = keyed.join(winners, keys)
+    loads = ~F.col("_taken") & row.eqNullSafe(F.col("_first"))
+    fresh = alone.select(*columns).unionByName(judged.filter(loads).select(*columns))
     skipped = judged.withColumn("_skipped", F.col("_copies").cast("int") - F.when(loads, 1).otherwise(0)).filter("_skipped > 0")
     why = F.when(F.col("_taken") & row.eqNullSafe(F.col("_first")), "existing_key").otherwise("duplicate_key")
     skipped = skipped.select(*columns, F.explode(F.array_repeat(why, F.col("_skipped"))).alias("rule"))
     return fresh, checked.filter(F.col("rule").isNotNull()).unionByName(skipped)
 
 
+def _contested_keys(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that several incoming rows have, or that ``existing`` has (``_taken``), written; none with a NULL."""
+    spark = incoming.sparkSession
+    filled = F.least(*[F.col(k).isNotNull() for k in keys], F.lit(True))
+    counts = incoming.filter(filled).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    held = existing.select(*keys).distinct().withColumn("_held", F.lit(True))
+    found = counts.join(held, keys, "left").withColumn("_taken", F.col("_held").isNotNull())
+    contested = found.filter("_rows > 1 or _taken").select(*keys, "_taken")
+    path = new_run_dir(spark, "contested-keys")
+    write_stage(contested, path)
+    return spark.read.schema(contested.schema).parquet(path)
+
+
 def new_rows_only(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows whose key is not present yet (existing keys win).
     NULL keys never match, so they always count as new."""

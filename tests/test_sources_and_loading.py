@@ -76,6 +76,39 @@ def test_insert_ignore(spark):
     assert again.filter(F.col("k").isNotNull()).count() == 0
 
 
+def test_rows_with_new_keys_load_without_being_moved(spark):
+    existing = spark.createDataFrame([(-1, "a")], "k long, v string")
+    incoming = spark.range(1000).select(F.col("id").alias("k"), F.lit("b").alias("v"))
+    rows, _ = w.insert_ignore(existing, incoming, ["k"], [])
+    assert len(rows.collect()) == 1000
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Final Plan" in plan and "hashpartitioning" not in plan.split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_insert_ignore_with_two_keys_and_copies(spark, broadcast):
+    """Copies, NULL keys and held keys end in the same place whether the keys are few or many."""
+    schema = "a string, b string, v long"
+    existing = spark.createDataFrame([("x", "1", 0), ("x", "1", 0), (None, "2", 0)], schema)
+    incoming = spark.createDataFrame(
+        [("x", "1", 5), ("x", "1", 5), ("x", "1", 6), ("y", "1", 7), ("y", "1", 7), ("y", "1", None), ("z", "1", None),
+         (None, "2", 8), (None, "2", 8), ("x", None, 9)], schema)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        rows, skipped = w.insert_ignore(existing, incoming, ["a", "b"], ["v"])
+        loaded, left = ([tuple(r) for r in df.collect()] for df in (rows, skipped))
+        nothing = [df.count() for df in w.insert_ignore(existing, incoming.limit(0), ["a", "b"], ["v"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(loaded, key=str) == sorted(
+        [("y", "1", 7), ("z", "1", None), (None, "2", 8), (None, "2", 8), ("x", None, 9)], key=str)
+    assert sorted(left, key=str) == sorted(
+        [("x", "1", 5, "existing_key"), ("x", "1", 5, "existing_key"), ("x", "1", 6, "duplicate_key"),
+         ("y", "1", 7, "duplicate_key"), ("y", "1", None, "duplicate_key")], key=str)
+    assert nothing == [0, 0]
+
+
 def test_bin_assignment_preview_limit(spark):
     catalog = spark.createDataFrame([(f"p{i:03d}",) for i in range(50)], "product_id string")
     bins = spark.createDataFrame([(f"L{i}",) for i in range(7)], "location_id string")
