@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from chainlens.llm.arrow_text import blocks, give_back, mixed, ranges, stretch_hashes, word_spans
 from chainlens.llm.components import components, written
-from chainlens.llm.hash_tables import build
+from chainlens.llm.hash_tables import Lookup, build
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -122,10 +122,16 @@ def bands(fingerprint: Column) -> Column:
 
 
 def band_links(texts: DataFrame) -> DataFrame:
-    """Links a, b that tie together all nodes of ``texts`` (node, fingerprint) with a band in common."""
+    """Links a, b that tie together all nodes of ``texts`` (node, fingerprint) with a band in common.
+
+    A node may come several times.  Most bands occur once and link nothing, so
+    all are counted first, and only the others are moved.
+    """
     keyed = texts.select("node", F.explode(bands(F.col("fingerprint"))).alias("key"))
-    least = keyed.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return keyed.join(least, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    repeated = table_of(keyed.select("key"), texts.count() * BANDS, least=2)
+    shared = written(rows_held(keyed, "key", repeated).distinct(), "shared-bands")
+    least = shared.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return shared.join(least, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
 
 
 def similar(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -178,22 +184,31 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(body, F.hash(body))
 
 
-def rows_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows (node, text) whose node is among ``nodes`` (node).
+def table_of(keys: DataFrame, count: int, least: int = 1) -> Lookup:
+    """A lookup table in the shared folder: those of the ``count`` numbers in ``keys`` that occur ``least`` times or more."""
+    bits = max(3, int(count >> 21).bit_length())
+    return build(keys, lambda batches: (batch.column(0).to_numpy().view(np.uint64) for batch in batches), bits, least)
 
-    Tasks look the nodes up in a table in the shared folder, so no other text is moved.
-    """
-    bits = max(3, int(nodes.count() >> 21).bit_length())
-    table = build(nodes, lambda batches: (batch["node"].to_numpy().view(np.uint64) for batch in batches), bits)
+
+def rows_held(rows: DataFrame, column: str, table: Lookup) -> DataFrame:
+    """The rows whose ``column`` is among the keys of ``table``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["node"].to_numpy().view(np.uint64)
+            keys = batch[column].to_numpy().view(np.uint64)
             order, held = np.argsort(keys), np.zeros(len(keys), bool)
             held[order] = table.find(keys[order])[0] >= 0
             yield batch.filter(pa.array(held))
 
-    return rows.mapInArrow(run, "node long, text string")
+    return rows.mapInArrow(run, rows.schema)
+
+
+def rows_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows (node, text) whose node is among ``nodes`` (node).
+
+    Tasks look the nodes up in a table in the shared folder, so no other text is moved.
+    """
+    return rows_held(rows, "node", table_of(nodes, nodes.count()))
 
 
 def near_duplicate_classes(printed: DataFrame, texts: DataFrame, text: str = "text") -> DataFrame:
@@ -208,9 +223,10 @@ def near_duplicate_classes(printed: DataFrame, texts: DataFrame, text: str = "te
     NULL and is no class's least; NULL and empty texts are one class.
     """
     distinct = printed.groupBy(F.col("text_key").alias("node")).agg(
-        F.min("doc_id").alias("least"), F.first("fingerprint").alias("fingerprint"), F.max("n_chars").alias("n_chars")
+        F.min("doc_id").alias("least"), F.max("n_chars").alias("n_chars")
     )
-    pools = components(band_links(distinct)).join(distinct.select("node", "n_chars"), "node")
+    links = band_links(printed.select(F.col("text_key").alias("node"), "fingerprint"))
+    pools = components(links).join(distinct.select("node", "n_chars"), "node")
     pools = written(pools, "pools")
     shares = pools.groupBy("component").agg(F.ceil(F.sum(F.col("n_chars") + 1) / POOL_CHARS).cast("int").alias("parts"))
     body = F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")
@@ -229,8 +245,8 @@ def near_duplicate_classes(printed: DataFrame, texts: DataFrame, text: str = "te
         found = np.array(list(similar(table["text"].combine_chunks())), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
-    links = met.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
-    reach = components(links).withColumnRenamed("component", "class")
+    similar_texts = met.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
+    reach = components(similar_texts).withColumnRenamed("component", "class")
     grouped = distinct.select("node", "least").join(reach, "node", "left").withColumn("class", F.coalesce("class", "node"))
     least = grouped.groupBy("class").agg(F.min("least").alias("class_id"))
     found = grouped.join(least, "class").select(F.col("node").alias("text_key"), "class_id")

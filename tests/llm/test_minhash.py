@@ -53,6 +53,21 @@ def test_classes_equal_all_pairs(spark, documents, texts, monkeypatch, pool):
     assert sorted(((r.doc_id, r.class_id) for r in classes(df).collect()), key=str) == want
 
 
+def test_links_join_only_rows_of_repeated_bands(spark):
+    """Copies of one node are no link, and a band that occurs once is not moved."""
+    rng = random.Random(8)
+    prints = [bytes(rng.randrange(256) for _ in range(2 * m.PLACES)) for _ in range(300)]
+    width = 2 * m.BAND_ROWS
+    near = [prints[0][:width] + prints[k][width:] for k in (1, 2)]  # these share their first band with prints[0]
+    rows = [*enumerate(map(bytearray, prints)), (7, bytearray(prints[7])), (-5, bytearray(near[0])), (400, bytearray(near[1]))]
+    links = m.band_links(spark.createDataFrame(rows, "node long, fingerprint binary"))
+    found = {(r.a, r.b) for r in links.collect()}
+    # -5 and 400 also keep all other bands of 1 and 2.
+    assert found == {(-5, 0), (-5, 400), (-5, 1), (2, 400)}
+    shared = spark.read.parquet(*links.inputFiles())
+    assert shared.count() == 3 + m.BANDS + 2 * 2 * (m.BANDS - 1)
+
+
 def test_empty_table_has_no_classes(documents):
     assert classes(documents.where("false")).collect() == []
 
